@@ -1,0 +1,38 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null matches null, keeping one copy of each key column.
+
+    No broadcast hint is given: Spark broadcasts a side only when its measured
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks at
+    runtime) and otherwise shuffles both sides on the keys.
+    """
+    if not keys:
+        return left.crossJoin(right) if how == "cross" else left.join(right, how=how)
+    lt = left.alias("_l")
+    rt = right.alias("_r")
+    cond = None
+    for k in keys:
+        c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+        cond = c if cond is None else cond & c
+    joined = lt.join(rt, cond, how)
+    key_cols = []
+    for k in keys:
+        if how in ("right", "right_outer"):
+            key_cols.append(F.col(f"_r.{k}").alias(k))
+        elif how in ("full", "outer", "full_outer"):
+            key_cols.append(F.coalesce(F.col(f"_l.{k}"), F.col(f"_r.{k}")).alias(k))
+        else:
+            key_cols.append(F.col(f"_l.{k}").alias(k))
+    rest = [F.col(f"_l.{c}") for c in left.columns if c not in keys]
+    if how not in ("left_semi", "semi", "left_anti", "anti"):
+        rest += [F.col(f"_r.{c}") for c in right.columns if c not in keys]
+    return joined.select(*key_cols, *rest)
