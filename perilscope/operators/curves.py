@@ -29,18 +29,20 @@ from perilscope.functions.columns import round_half_even
 from perilscope.settings import EP_TYPES, RETURN_PERIODS
 
 
-def _rate(k: Column, n_periods: int, decimals: int | None) -> Column:
-    c = k.cast("double") / F.lit(float(n_periods))
+def _rate(k: Column, n_periods: int | str, decimals: int | None, multiply: bool = False) -> Column:
+    n = F.col(n_periods).cast("double") if isinstance(n_periods, str) else F.lit(float(n_periods))
+    c = k.cast("double") * (F.lit(1.0) / n) if multiply else k.cast("double") / n
     return round_half_even(c, decimals) if decimals is not None else c
 
 
 def exceedance_curve(
     periods: DataFrame,
     keys: Sequence[str],
-    n_periods: int,
+    n_periods: int | str,
     rate_decimals: int | None | Mapping[str, int | None] = 6,
     first_tce: str = "null",
     tail_decimals: int | None = None,
+    rate_times_rank: bool = False,
 ) -> DataFrame:
     """Rank, rate, return period and TCE for every row of every curve.
 
@@ -49,12 +51,15 @@ def exceedance_curve(
     ``rate_decimals`` may map a ``Basis`` value to its own rounding.
     ``first_tce`` is ``"null"`` or ``"loss"`` (TCE at rank 1 equals the loss).
     ``tail_decimals`` rounds the tail term ``RP * sum`` (full-curve exports).
+    ``n_periods`` may name a column when curves differ in length of simulation.
+    ``rate_times_rank`` computes ``c`` as ``k * (1/N)`` instead of ``k / N``.
 
-    Output: ``keys..., k, PeriodId, L, c, RP, t, S, TCE``.
+    Output: ``keys..., k, PeriodId, L, c, RP, t, S, tail, TCE``.
     """
     w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("L"), F.asc("PeriodId"))
     k = F.row_number().over(w)
-    df = periods.select(*keys, "PeriodId", "L", k.alias("k"))
+    extra = [n_periods] if isinstance(n_periods, str) and n_periods not in keys else []
+    df = periods.select(*keys, *extra, "PeriodId", "L", k.alias("k"))
     if isinstance(rate_decimals, Mapping):
         c = F.lit(None).cast("double")
         c_next = F.lit(None).cast("double")
@@ -72,9 +77,8 @@ def exceedance_curve(
     s = F.sum("t").over(w.rowsBetween(Window.unboundedPreceding, -1))
     df = df.withColumn("S", s)
     tail = F.col("RP") * F.col("S")
-    if tail_decimals is not None:
-        tail = round_half_even(tail, tail_decimals)
-    tce = F.col("L") + tail
+    df = df.withColumn("tail", round_half_even(tail, tail_decimals) if tail_decimals is not None else tail)
+    tce = F.col("L") + F.col("tail")
     if first_tce == "loss":
         tce = F.when(F.col("k") == 1, F.col("L")).otherwise(tce)
     return df.withColumn("TCE", tce).drop("c_next")
@@ -156,3 +160,32 @@ def emit_ep_rows(selected: DataFrame, keys: Sequence[str], extra: Sequence[str]
         )
     )
     return selected.select(*keys, *extra, "pos", rows.alias("r")).select(*keys, *extra, "pos", "r.EPType", "r.Loss", "r.ReturnPeriod")
+
+
+def exceedance_curve_decimal(periods: DataFrame, keys: Sequence[str], n_periods: int) -> DataFrame:
+    """The unrounded-rate curve in exact decimal arithmetic, TCE at rank 1 equal to the loss.
+
+    With ``c = k/N`` the tail sum telescopes to one division:
+    ``TCE[k] = L[k] + sum_{j<k} (L[j] - L[j+1]) * (2j + 1) / (2k)``, so the
+    numerator is an exact decimal running sum and only ``/ 2k`` rounds (at 15
+    places). ``RP = N/k`` is divided at 31 places. Both are returned as
+    decimal(38,18); ``RP`` also stays a double (``RPd``) for selection.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("L"), F.asc("PeriodId"))
+    df = periods.select(*keys, "PeriodId", F.col("L").cast("decimal(22,2)").alias("L"), F.row_number().over(w).alias("k"))
+    kd = F.col("k").cast("decimal(12,0)")
+    step = (F.col("L") - F.lead("L").over(w)) * (kd * F.lit(2) + F.lit(1)).cast("decimal(12,0)")
+    df = df.withColumn("step", step)
+    num = F.coalesce(F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("decimal(22,2)"))
+    df = df.withColumn("num", num.cast("decimal(22,2)"))
+    tce = F.col("L") + F.col("num") / (kd * F.lit(2)).cast("decimal(12,0)")
+    rp = F.lit(n_periods).cast("decimal(25,18)") / kd
+    return df.select(
+        *keys,
+        "k",
+        "PeriodId",
+        F.col("L").cast("decimal(38,18)").alias("L"),
+        F.try_divide(F.lit(float(n_periods)), F.col("k").cast("double")).alias("RP"),
+        rp.cast("decimal(38,18)").alias("RPd"),
+        tce.cast("decimal(38,18)").alias("TCE"),
+    )
