@@ -6,10 +6,10 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-from perilscope.plans import curve_reports, event_reports, exposure_reports, loss_reports, reconcile_reports
+from perilscope.plans import curve_reports, event_reports, exposure_reports, loss_reports, reconcile_reports, report
 from perilscope.streaming import incremental
 
-QUERY_MODULES = (loss_reports, curve_reports, event_reports, exposure_reports, reconcile_reports, incremental)
+QUERY_MODULES = (loss_reports, curve_reports, event_reports, exposure_reports, reconcile_reports, report, incremental)
 
 
 def query_function(name: str):
