@@ -88,7 +88,15 @@ def _targets_array(targets: Sequence[float]) -> Column:
     return F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.lit(float(t)).alias("T")) for i, t in enumerate(targets)])
 
 
-def nearest_rows(curve: DataFrame, keys: Sequence[str], targets: Sequence[float] = RETURN_PERIODS, carry: Sequence[str] = ("L", "TCE", "PeriodId")) -> DataFrame:
+def nearest_rows(
+    curve: DataFrame,
+    keys: Sequence[str],
+    targets: Sequence[float] = RETURN_PERIODS,
+    carry: Sequence[str] = ("L", "TCE", "PeriodId"),
+    order: Sequence[Column] | None = None,
+    stride: int = 1,
+    only: Column | None = None,
+) -> DataFrame:
     """For each curve and target, the row with the least ``|RP - target|``; ties go to the smaller rank.
 
     Only the rows that bracket a target emit it: the last row above the
@@ -96,16 +104,21 @@ def nearest_rows(curve: DataFrame, keys: Sequence[str], targets: Sequence[float]
     at or below it. A target beyond either end lands on the end row. Rows with
     a null RP are never chosen.
 
+    ``order`` defaults to the rank ``k``; pass the curve's own window order to
+    reuse its sort. With ``stride`` > 1 the curve rows of interest sit every
+    ``stride`` rows (interleaved with other rows) and ``only`` marks them.
+
     Output: ``keys..., pos, Target, k, RP, carry...``.
     """
-    w = Window.partitionBy(*keys).orderBy("k")
-    prev_rp = F.lag("RP").over(w)
-    next_rp = F.lead("RP").over(w)
-    df = curve.select(*keys, "k", "RP", *carry, prev_rp.alias("prev_rp"), next_rp.alias("next_rp"))
-    run_start = F.col("prev_rp").isNull() | (F.col("prev_rp") != F.col("RP"))
+    w = Window.partitionBy(*keys).orderBy(*(order if order is not None else [F.col("k")]))
+    mine = only if only is not None else F.lit(True)
+    prev_rp = F.lag("RP", stride).over(w)
+    next_rp = F.lead("RP", stride).over(w)
+    df = curve.select("*", prev_rp.alias("prev_rp"), next_rp.alias("next_rp"), mine.alias("_mine"))
+    run_start = F.col("_mine") & (F.col("prev_rp").isNull() | (F.col("prev_rp") != F.col("RP")))
     start = F.struct(F.col("k").alias("k"), *[F.col(c).alias(c) for c in carry])
     first_of_run = F.last(F.when(run_start, start), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    df = df.withColumn("run", first_of_run)
+    df = df.withColumn("run", first_of_run).where(F.col("_mine"))
 
     def brackets(x: Column) -> Column:
         t = x["T"]
@@ -138,6 +151,26 @@ def nearest_rows(curve: DataFrame, keys: Sequence[str], targets: Sequence[float]
     return best.select(*keys, "pos", "Target", "best.k", "best.RP", *[F.col("best." + c).alias(c) for c in carry])
 
 
+CURVE_ORDER = (F.desc_nulls_last("L"), F.asc("PeriodId"))
+
+
+def paired_bases(curve: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Put each OEP row next to the AEP row of the same rank.
+
+    With the curve partitioned by ``by`` only (both bases in one partition),
+    a window ordered by rank and basis interleaves AEP and OEP rows; the AEP
+    values at an OEP row's rank are one row back. Returns the curve with
+    ``AEP_L``, ``AEP_TCE`` and ``AEP_RP`` on every row, and the window order.
+    """
+    order = [F.col("k"), F.col("Basis")]
+    w = Window.partitionBy(*by).orderBy(*order)
+    paired = curve.select(
+        *by, "Basis", "k", "PeriodId", "L", "TCE", "RP",
+        F.lag("L").over(w).alias("AEP_L"), F.lag("TCE").over(w).alias("AEP_TCE"), F.lag("RP").over(w).alias("AEP_RP"),
+    )
+    return paired, order
+
+
 def exact_rows(curve: DataFrame, targets: Sequence[float] = RETURN_PERIODS, decimals: int = 8) -> DataFrame:
     """Curve rows whose RP, rounded to ``decimals`` places, equals a target (no row for a missed target)."""
     return curve.where(F.round(F.col("RP"), decimals).isin([float(t) for t in targets]))
