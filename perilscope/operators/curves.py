@@ -56,7 +56,7 @@ def exceedance_curve(
 
     Output: ``keys..., k, PeriodId, L, c, RP, t, S, tail, TCE``.
     """
-    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("L"), F.asc("PeriodId"))
+    w = Window.partitionBy(*keys).orderBy(*curve_order())
     k = F.row_number().over(w)
     extra = [n_periods] if isinstance(n_periods, str) and n_periods not in keys else []
     df = periods.select(*keys, *extra, "PeriodId", "L", k.alias("k"))
@@ -151,7 +151,9 @@ def nearest_rows(
     return best.select(*keys, "pos", "Target", "best.k", "best.RP", *[F.col("best." + c).alias(c) for c in carry])
 
 
-CURVE_ORDER = (F.desc_nulls_last("L"), F.asc("PeriodId"))
+def curve_order() -> list[Column]:
+    """The rank order of a curve: loss descending (nulls last), then period."""
+    return [F.desc_nulls_last("L"), F.asc("PeriodId")]
 
 
 def paired_bases(curve: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[Column]]:

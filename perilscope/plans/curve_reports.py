@@ -228,7 +228,8 @@ def lob_tail_contribution(spark: SparkSession, data_dir: str, s: ReportSettings
     tdf = spark.createDataFrame([(float(t), int(round(s.periods / t))) for t in targets], "ReturnPeriod double, k int")
     chosen = ranked.join(F.broadcast(tdf), F.col("rank") <= F.col("k"))
     tvar = chosen.groupBy("ReturnPeriod", "k").agg((F.coalesce(F.sum("PortLoss"), F.lit(0.0)) / F.col("k")).alias("PortfolioTVaR"))
-    contrib = chosen.select("ReturnPeriod", "k", "PeriodId").join(line_periods, "PeriodId") \
+    # At most sum(N / T) selected periods: a proven bound, so this side is broadcast.
+    contrib = line_periods.join(F.broadcast(chosen.select("ReturnPeriod", "k", "PeriodId")), "PeriodId") \
         .groupBy("ReturnPeriod", "k", "LobName").agg((F.sum("LineLoss") / F.col("k")).alias("Contribution")) \
         .where(F.col("Contribution").isNotNull())
     return contrib.join(tvar, ["ReturnPeriod", "k"]).select("ReturnPeriod", "LobName", "Contribution", "PortfolioTVaR") \

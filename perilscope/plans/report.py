@@ -43,7 +43,6 @@ DEFAULT = ReportSettings()
 PRODUCTS = ("EP", "PLT", "STATS")
 LEVELS = ("Lob", "Portfolio")
 PERSPECTIVES = ("GU", "GR")
-MANIFEST_SCHEMA = "Product string, Level string, Perspective string, RowCount bigint, TotalLoss double, Country string"
 
 
 class ReportInterrupted(RuntimeError):
@@ -148,6 +147,12 @@ def run_report(
     one country is reported as a warning (or an error with ``strict_country``).
     ``stop_after`` stops the run after that many newly written slices (used to
     exercise resumption).
+
+    A slice counts as complete when its folder holds the ``_SUCCESS`` marker
+    that Spark's job commit writes after every file is in place; an
+    incomplete slice is rewritten in overwrite mode, which clears whatever a
+    stopped attempt left there. The manifest is read back from the written
+    slices in one job at the end.
     """
     builder = ReportBuilder(spark, gu_path, gr_path, s)
     if country is None:
@@ -160,39 +165,45 @@ def run_report(
             country = resolve_country(rows, None, strict=False)
             warnings.warn(f"{finding}; using {country!r}", stacklevel=2)
     root = f"{output_folder.rstrip('/')}/{prefix}{country}"
-    manifest_root = f"{root}/_manifest"
     written = 0
     resumed: dict[str, bool] = {}
     try:
         for sl in all_slices():
-            path = f"{root}/{sl.product}/{sl.level}/{sl.perspective}"
-            mpath = f"{manifest_root}/{sl.name}"
-            if _fs_exists(spark, f"{path}/_SUCCESS") and _fs_exists(spark, f"{mpath}/_SUCCESS"):
+            path = slice_path(root, sl)
+            if _fs_exists(spark, f"{path}/_SUCCESS"):
                 resumed[sl.name] = True
                 continue
             if stop_after is not None and written >= stop_after:
                 raise ReportInterrupted(f"stopped after {written} slices")
-            df = builder.frame(sl)
-            _write_slice(df, path, ["LobName"] if (sl.product == "EP" and sl.level == "Lob") else [])
-            back = spark.read.parquet(path)
-            total = F.lit(None).cast("double") if sl.product == "EP" else F.sum("AAL" if sl.product == "STATS" else "Loss")
-            entry = back.agg(F.count("*").alias("RowCount"), total.cast("double").alias("TotalLoss")).select(
-                F.lit(sl.product).alias("Product"), F.lit(sl.level).alias("Level"), F.lit(sl.perspective).alias("Perspective"),
-                "RowCount", "TotalLoss", F.lit(country).alias("Country"),
-            )
-            entry.coalesce(1).write.mode("overwrite").parquet(mpath)
+            _write_slice(builder.frame(sl), path, ["LobName"] if (sl.product == "EP" and sl.level == "Lob") else [])
             resumed[sl.name] = False
             written += 1
             if on_slice:
                 on_slice(sl)
     finally:
         builder.release()
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(*[f"{manifest_root}/{sl.name}" for sl in all_slices()])
-    flags = spark.createDataFrame(
-        [(sl.product, sl.level, sl.perspective, resumed.get(sl.name, False)) for sl in all_slices()],
-        "Product string, Level string, Perspective string, Resumed boolean",
-    )
-    return manifest.join(flags, ["Product", "Level", "Perspective"])
+    return manifest(spark, root, country, resumed)
+
+
+def slice_path(root: str, sl: Slice) -> str:
+    return f"{root}/{sl.product}/{sl.level}/{sl.perspective}"
+
+
+def manifest(spark: SparkSession, root: str, country: str, resumed: dict[str, bool] | None = None) -> DataFrame:
+    """Rows and totals of every written slice (one job over all slices), with ``Resumed`` flags."""
+    parts = []
+    for sl in all_slices():
+        back = spark.read.parquet(slice_path(root, sl))
+        total = F.lit(None).cast("double") if sl.product == "EP" else F.sum("AAL" if sl.product == "STATS" else "Loss")
+        parts.append(back.agg(F.count("*").alias("RowCount"), total.cast("double").alias("TotalLoss")).select(
+            F.lit(sl.product).alias("Product"), F.lit(sl.level).alias("Level"), F.lit(sl.perspective).alias("Perspective"),
+            "RowCount", "TotalLoss", F.lit(country).alias("Country"),
+            F.lit(bool((resumed or {}).get(sl.name, False))).alias("Resumed"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def country_rows_query_from(losses: DataFrame) -> DataFrame:

@@ -60,3 +60,17 @@ def load_shards_to_folders(rows: DataFrame, targets: Sequence[str]) -> int:
     for i in range(n):
         rows.where(F.col("Shard") == i).drop("Shard").write.mode("overwrite").parquet(targets[i])
     return n
+
+
+def write_csv(df: DataFrame, path: str, with_index: bool = False, index_order=None) -> None:
+    """CSV export with a header (curves, event tables, EP tables).
+
+    ``with_index`` adds a 0-based ``index`` column following ``index_order``
+    (the rank order of a curve, say), numbered without a single-task window.
+    """
+    if with_index:
+        from perilscope.operators.ordering import number_rows
+
+        df = number_rows(df, index_order or [F.lit(0)], "index").withColumn("index", F.col("index") - 1)
+        df = df.select("index", *[c for c in df.columns if c != "index"])
+    df.write.mode("overwrite").option("header", True).csv(path)
