@@ -55,7 +55,7 @@ def lob_stats(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -
 def portfolio_stats(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Portfolio AAL per perspective; an empty perspective still gets its row with 0."""
     per = stats_ops.portfolio_stats(tables.both(spark, data_dir), s.periods, ["Perspective"])
-    spine = spark.createDataFrame([("GU",), ("GR",)], "Perspective string")
+    spine = spark.range(1).select(F.explode(F.array(F.lit("GU"), F.lit("GR"))).alias("Perspective"))
     return spine.join(per, "Perspective", "left").select(
         "Perspective", F.coalesce("AAL", F.lit(0.0)).alias("AAL"), "Std", "CV"
     )

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -81,6 +82,7 @@ class ReportBuilder:
 
         self.losses = read_perspectives(spark, gu_path, gr_path)
         self._plt: DataFrame | None = None
+        self._ep: dict[str, DataFrame] = {}
 
     @property
     def plt(self) -> DataFrame:
@@ -88,7 +90,30 @@ class ReportBuilder:
             self._plt = plt_ops.rollup(self.losses, plt_ops.PLT_KEYS, ["Perspective"]).persist(StorageLevel.MEMORY_AND_DISK)
         return self._plt
 
+    def ep(self, level: str) -> DataFrame:
+        """EP table of both perspectives at one level, computed once and kept (48 rows per curve)."""
+        if level not in self._ep:
+            s = self.s
+            if level == "Lob":
+                ep = ep_table(listed_lines(self.plt, s.lob_names), ["Perspective", "LobName"], s.periods, s.return_periods,
+                              dated=True, rate_decimals=s.rate_decimals, selection="shared")
+                ep = ep.select("Perspective", "EPType", "Loss", "ReturnPeriod",
+                               lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName")
+            else:
+                ep = ep_table(self.plt, ["Perspective"], s.periods, s.return_periods, dated=True,
+                              rate_decimals=s.rate_decimals, selection="shared")
+            self._ep[level] = ep.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._ep[level]
+
+    def materialize(self, levels=("Lob", "Portfolio")) -> None:
+        """Fill the persisted rollup and EP tables once, before slice jobs share them."""
+        self.plt.count()
+        for level in levels:
+            self.ep(level).count()
+
     def release(self) -> None:
+        for df in self._ep.values():
+            df.unpersist()
         if self._plt is not None:
             self._plt.unpersist()
 
@@ -105,28 +130,33 @@ class ReportBuilder:
                 return stats_ops.lob_stats(plt, s.periods, (), s.lob_names)
             return stats_ops.portfolio_stats(plt, s.periods)
         # EP: the PLT rows are partial event sums, so summing them per event key gives event losses.
-        if sl.level == "Lob":
-            ep = ep_table(listed_lines(plt, s.lob_names), ["LobName"], s.periods, s.return_periods,
-                          dated=True, rate_decimals=s.rate_decimals, selection="shared")
-            return ep.select("EPType", "Loss", "ReturnPeriod", lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName")
-        return ep_table(plt, [], s.periods, s.return_periods, dated=True, rate_decimals=s.rate_decimals, selection="shared")
+        return self.ep(sl.level).where(F.col("Perspective") == sl.perspective).drop("Perspective")
 
 
 def _write_slice(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    spark = df.sparkSession
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+class _MillisTimestamps:
+    """Store timestamps as Parquet TIMESTAMP_MILLIS for the duration of a run."""
+
     key = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "TIMESTAMP_MILLIS")
-    try:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.key, None)
+        self.spark.conf.set(self.key, "TIMESTAMP_MILLIS")
+
+    def __exit__(self, *exc):
+        if self.before is None:
+            self.spark.conf.unset(self.key)
         else:
-            spark.conf.set(key, before)
+            self.spark.conf.set(self.key, self.before)
 
 
 def run_report(
@@ -140,13 +170,15 @@ def run_report(
     prefix: str = "",
     stop_after: int | None = None,
     on_slice: Callable[[Slice], None] | None = None,
+    parallel_slices: int = 6,
 ) -> DataFrame:
     """Run (or resume) the report and return its manifest with a ``Resumed`` column.
 
     ``country`` overrides the country found in the data. Data naming more than
     one country is reported as a warning (or an error with ``strict_country``).
     ``stop_after`` stops the run after that many newly written slices (used to
-    exercise resumption).
+    exercise resumption); slices are then written one at a time, otherwise
+    up to ``parallel_slices`` slice jobs run at once.
 
     A slice counts as complete when its folder holds the ``_SUCCESS`` marker
     that Spark's job commit writes after every file is in place; an
@@ -165,21 +197,36 @@ def run_report(
             country = resolve_country(rows, None, strict=False)
             warnings.warn(f"{finding}; using {country!r}", stacklevel=2)
     root = f"{output_folder.rstrip('/')}/{prefix}{country}"
-    written = 0
-    resumed: dict[str, bool] = {}
+    resumed = {sl.name: _fs_exists(spark, f"{slice_path(root, sl)}/_SUCCESS") for sl in all_slices()}
+    todo = [sl for sl in all_slices() if not resumed[sl.name]]
+
+    def write(sl: Slice) -> None:
+        _write_slice(builder.frame(sl), slice_path(root, sl), ["LobName"] if (sl.product == "EP" and sl.level == "Lob") else [])
+        if on_slice:
+            on_slice(sl)
+
     try:
-        for sl in all_slices():
-            path = slice_path(root, sl)
-            if _fs_exists(spark, f"{path}/_SUCCESS"):
-                resumed[sl.name] = True
-                continue
-            if stop_after is not None and written >= stop_after:
-                raise ReportInterrupted(f"stopped after {written} slices")
-            _write_slice(builder.frame(sl), path, ["LobName"] if (sl.product == "EP" and sl.level == "Lob") else [])
-            resumed[sl.name] = False
-            written += 1
-            if on_slice:
-                on_slice(sl)
+        with _MillisTimestamps(spark):
+            if todo:
+                builder.materialize(())
+            if stop_after is not None or parallel_slices <= 1:
+                for i, sl in enumerate(todo):
+                    if stop_after is not None and i >= stop_after:
+                        raise ReportInterrupted(f"stopped after {i} slices")
+                    write(sl)
+            else:
+                # One task per product and level: its perspectives share one computed table.
+                groups: dict[tuple[str, str], list[Slice]] = {}
+                for sl in todo:
+                    groups.setdefault((sl.product, sl.level), []).append(sl)
+
+                def write_group(slices: list[Slice]) -> None:
+                    for sl in slices:
+                        write(sl)
+
+                with ThreadPoolExecutor(max_workers=parallel_slices) as pool:
+                    for f in [pool.submit(write_group, g) for g in groups.values()]:
+                        f.result()
     finally:
         builder.release()
     return manifest(spark, root, country, resumed)
