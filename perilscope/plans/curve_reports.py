@@ -272,7 +272,7 @@ def ep_precision_check(spark: SparkSession, data_dir: str, s: ReportSettings = D
                                           F.col("Loss").alias("RLossD"))
     pairs = left.join(right, ["LobName", "EPType", "pos"])
     # The first-rank TCE is null on the left and equal to the loss on the right.
-    pairs = pairs.where(~(F.col("EPType").startswith("TCE") & F.col("Loss").isNull()))
+    pairs = pairs.where(~(F.col("EPType").startswith("TCE") & F.col("Loss").isNull() & F.col("RLoss").isNotNull()))
 
     def rel(lcol: str, rcol: str):
         diff = F.abs(F.col(lcol) - F.col(rcol))
