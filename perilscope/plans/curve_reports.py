@@ -237,7 +237,7 @@ def lob_tail_contribution(spark: SparkSession, data_dir: str, s: ReportSettings
 
 
 def approx_oep_quantiles(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT,
-                         sketch_k: int = 20000, grid_steps: int = 20000) -> DataFrame:
+                         sketch_k: int = 10000, grid_steps: int = 4000) -> DataFrame:
     """Approximate portfolio OEP at the targets from a KLL quantile sketch of period maxima.
 
     One aggregation builds the mergeable sketch (a partial sketch per task,

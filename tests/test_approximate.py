@@ -1,16 +1,22 @@
 """Approximate queries stay within their stated error against brute force."""
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
+
 from perilscope.operators.events import event_losses, period_losses
 from perilscope.plans import tables
 from perilscope.plans.curve_reports import approx_oep_quantiles, ep_precision_check
 from perilscope.plans.event_reports import approx_event_count
 
 
-def test_quantiles_within_rank_bound(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_quantiles_within_rank_bound(spark, folder):
+    small_dir = os.path.join(data_root(), folder)
     periods = period_losses(event_losses(tables.gu(spark, small_dir), [], dated=True)).where(F.col("OEP").isNotNull())
     losses = sorted((r["OEP"] for r in periods.collect()), reverse=True)
     m = len(losses)

@@ -62,3 +62,13 @@ def test_no_python_udf_in_plans(spark, small_dir):
                exposure_reports.coverage_rows(spark, small_dir)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_side_by_side_aligns_on_keys(spark):
+    from perilscope.operators.reconcile import side_by_side
+
+    # Made-up period maxima of two exports; period 3 exists on one side only, a null key matches a null key.
+    a = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 30.0), (None, 5.0)], "PeriodId long, Loss double")
+    b = spark.createDataFrame([(2, 21.0), (1, 10.0), (None, 6.0)], "PeriodId long, Loss double")
+    rows = {r["PeriodId"]: (r["Loss_file1"], r["Loss_file2"]) for r in side_by_side(a, b, ["PeriodId"]).collect()}
+    assert rows == {1: (10.0, 10.0), 2: (20.0, 21.0), 3: (30.0, None), None: (5.0, 6.0)}

@@ -120,3 +120,28 @@ def test_stream_restart_neither_loses_nor_doubles(spark, small_dir, scratch_dir)
     assert_same_rows(final.collect(), plt_by_lob(tables.gu(spark, small_dir)).collect())
     aal = run_streaming_aal(spark, os.path.join(src, "a"), os.path.join(scratch_dir, "aal"))
     assert aal.agg(F.sum("Rows")).first()[0] == gu.count()
+
+
+def test_ingest_split_and_mismatch_tables(spark, small_dir, scratch_dir):
+    from perilscope.operators.quality import flag_losses, write_ingest
+    from perilscope.plans.event_reports import event_loss_table_from, write_event_loss_table
+    from perilscope.plans.reconcile_reports import loss_difference_report, write_mismatches
+
+    flagged = flag_losses(tables.both(spark, small_dir))
+    write_ingest(flagged, os.path.join(scratch_dir, "conformed"), os.path.join(scratch_dir, "quarantine"))
+    clean = spark.read.parquet(os.path.join(scratch_dir, "conformed"))
+    bad = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    assert clean.count() + bad.count() == flagged.count()
+    assert bad.where(F.col("Issue").isNull()).count() == 0 and "Issue" not in clean.columns
+
+    report = loss_difference_report(spark, small_dir)
+    write_mismatches(report, os.path.join(scratch_dir, "mismatch"))
+    mm = spark.read.parquet(os.path.join(scratch_dir, "mismatch"))
+    assert mm.count() == report.where(F.col("Status") != "within").count()
+
+    elt = event_loss_table_from(tables.gu(spark, small_dir))
+    write_event_loss_table(elt, os.path.join(scratch_dir, "elt"), os.path.join(scratch_dir, "elt_csv"))
+    back = spark.read.parquet(os.path.join(scratch_dir, "elt"))
+    assert_same_rows(back.collect(), elt.collect())
+    csv = spark.read.option("header", True).csv(os.path.join(scratch_dir, "elt_csv"))
+    assert csv.columns == elt.columns and csv.count() == elt.count()
