@@ -22,10 +22,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--speriod", type=int, default=50000, help="periods per sample")
     p.add_argument("--samples", type=int, default=5, help="number of samples")
     p.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
+    p.add_argument("--resume", action="store_true", help="continue a stopped run of the same report, keeping finished slices")
     a = p.parse_args(argv)
     spark = build_session(a.master)
     settings = ReportSettings(speriod=a.speriod, samples=a.samples)
-    run_report(spark, a.gu, a.gr, a.out, settings, country=a.country, prefix=a.prefix).orderBy("Product", "Level", "Perspective").show(truncate=False)
+    run_report(spark, a.gu, a.gr, a.out, settings, country=a.country, prefix=a.prefix, resume=a.resume).orderBy("Product", "Level", "Perspective").show(truncate=False)
 
 
 if __name__ == "__main__":

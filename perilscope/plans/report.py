@@ -19,6 +19,7 @@ new output.
 
 from __future__ import annotations
 
+import json
 import uuid
 import warnings
 from concurrent.futures import ThreadPoolExecutor
@@ -171,6 +172,7 @@ def run_report(
     stop_after: int | None = None,
     on_slice: Callable[[Slice], None] | None = None,
     parallel_slices: int = 6,
+    resume: bool = False,
 ) -> DataFrame:
     """Run (or resume) the report and return its manifest with a ``Resumed`` column.
 
@@ -180,11 +182,14 @@ def run_report(
     exercise resumption); slices are then written one at a time, otherwise
     up to ``parallel_slices`` slice jobs run at once.
 
-    A slice counts as complete when its folder holds the ``_SUCCESS`` marker
-    that Spark's job commit writes after every file is in place; an
-    incomplete slice is rewritten in overwrite mode, which clears whatever a
-    stopped attempt left there. The manifest is read back from the written
-    slices in one job at the end.
+    By default every slice is written in overwrite mode, replacing earlier
+    output of the report. With ``resume`` a stopped run is continued: the
+    run's signature (inputs, settings, country) is recorded in
+    ``<root>/_run`` at the start, and when it matches, a slice whose folder
+    holds the ``_SUCCESS`` marker that Spark's job commit writes after every
+    file is in place is kept; any other slice is rewritten in overwrite mode,
+    which clears whatever a stopped attempt left there. The manifest is read
+    back from the written slices in one job at the end.
     """
     builder = ReportBuilder(spark, gu_path, gr_path, s)
     if country is None:
@@ -197,7 +202,11 @@ def run_report(
             country = resolve_country(rows, None, strict=False)
             warnings.warn(f"{finding}; using {country!r}", stacklevel=2)
     root = f"{output_folder.rstrip('/')}/{prefix}{country}"
-    resumed = {sl.name: _fs_exists(spark, f"{slice_path(root, sl)}/_SUCCESS") for sl in all_slices()}
+    signature = json.dumps({"gu": gu_path, "gr": gr_path, "country": country, "settings": repr(s)}, sort_keys=True)
+    same_run = resume and _fs_exists(spark, f"{root}/_run/_SUCCESS") and spark.read.text(f"{root}/_run").first()[0] == signature
+    if not same_run:
+        spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/_run")
+    resumed = {sl.name: same_run and _fs_exists(spark, f"{slice_path(root, sl)}/_SUCCESS") for sl in all_slices()}
     todo = [sl for sl in all_slices() if not resumed[sl.name]]
 
     def write(sl: Slice) -> None:
@@ -274,4 +283,4 @@ def report_restart(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAU
         run_report(spark, gu_path, gr_path, out, s, stop_after=stop_after)
     except ReportInterrupted:
         pass
-    return run_report(spark, gu_path, gr_path, out, s)
+    return run_report(spark, gu_path, gr_path, out, s, resume=True)

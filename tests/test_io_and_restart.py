@@ -89,7 +89,7 @@ def test_report_resumes_without_leftovers(spark, small_dir, scratch_dir):
     stray = os.path.join(out, "NL", "EP", "Portfolio", "GR")
     os.makedirs(stray, exist_ok=True)
     spark.range(3).write.parquet(os.path.join(stray, "_temporary_left"))
-    resumed = run_report(spark, gu, gr, out, country="NL")
+    resumed = run_report(spark, gu, gr, out, country="NL", resume=True)
     flags = {(r["Product"], r["Level"], r["Perspective"]): r["Resumed"] for r in resumed.collect()}
     assert sum(flags.values()) == 4 and len(flags) == 12
     assert_same_rows(resumed.drop("Resumed").collect(), clean.collect())
@@ -145,3 +145,18 @@ def test_ingest_split_and_mismatch_tables(spark, small_dir, scratch_dir):
     assert_same_rows(back.collect(), elt.collect())
     csv = spark.read.option("header", True).csv(os.path.join(scratch_dir, "elt_csv"))
     assert csv.columns == elt.columns and csv.count() == elt.count()
+
+
+def test_report_rerun_overwrites_and_foreign_runs_are_not_resumed(spark, small_dir, scratch_dir):
+    gu, gr = tables.table_path(small_dir, "gu_losses"), tables.table_path(small_dir, "gr_losses")
+    out = os.path.join(scratch_dir, "rep")
+    run_report(spark, gu, gr, out, country="NL")
+    again = run_report(spark, gu, gr, out, country="NL")
+    assert not any(r["Resumed"] for r in again.collect())
+    # A resume with other settings must not keep slices of the earlier run.
+    from perilscope.settings import ReportSettings
+
+    other = run_report(spark, gu, gr, out, ReportSettings(speriod=25000, samples=10), country="NL", resume=True)
+    assert not any(r["Resumed"] for r in other.collect())
+    same = run_report(spark, gu, gr, out, ReportSettings(speriod=25000, samples=10), country="NL", resume=True)
+    assert all(r["Resumed"] for r in same.collect())
