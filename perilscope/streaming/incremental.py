@@ -15,7 +15,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,28 +48,68 @@ def stream_losses(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return conform_losses(raw)
 
 
-def _log_writer(log_path: str):
+def _log_writer(table_path: str, keys: Sequence[str], schema: str, compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_path}/log/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, table_path, keys, schema, upto=batch_id)
 
     return write
 
 
-def start_versioned(agg: DataFrame, table_path: str, trigger_once: bool = True) -> StreamingQuery:
-    """Start an update-mode aggregation that appends changed groups to ``table_path/log``."""
-    w = agg.writeStream.outputMode("update").foreachBatch(_log_writer(f"{table_path}/log")) \
+def start_versioned(agg: DataFrame, table_path: str, keys: Sequence[str], schema: str,
+                    trigger_once: bool = True, compact_every: int | None = 20) -> StreamingQuery:
+    """Start an update-mode aggregation that appends changed groups to ``table_path/log``.
+
+    Every ``compact_every`` batches the current state is written as a
+    snapshot, so reading the table never has to go through the whole log.
+    """
+    w = agg.writeStream.outputMode("update").foreachBatch(_log_writer(table_path, keys, schema, compact_every)) \
         .option("checkpointLocation", f"{table_path}/_checkpoint")
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def current_table(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Latest version of each key in a versioned log table."""
-    log = spark.read.schema(schema + ", _batch bigint").parquet(f"{table_path}/log/batch=*")
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in log.columns if c not in keys and c != "_batch"]), "_batch").alias("v"))
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/snapshot")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def current_table(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str, upto: int | None = None) -> DataFrame:
+    """Latest version of each key: the newest complete snapshot plus the log batches after it.
+
+    ``upto`` limits the log to batches up to and including that id.
+    """
+    snap = _latest_snapshot(spark, table_path)
+    if snap is not None and upto is not None and snap > upto:
+        snap = None
+    log = spark.read.schema(schema + ", batch bigint").parquet(f"{table_path}/log")
+    if snap is not None:
+        log = log.where(F.col("batch") > snap)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+    if snap is not None:
+        base = spark.read.schema(schema).parquet(f"{table_path}/snapshot/upto={snap}").withColumn("batch", F.lit(snap).cast("bigint"))
+        log = base.unionByName(log)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, "v.*")
 
 
+def compact(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str, upto: int) -> None:
+    """Write the state after batch ``upto`` as ``snapshot/upto=<upto>`` (idempotent if replayed)."""
+    current_table(spark, table_path, keys, schema, upto=upto).write.mode("overwrite").parquet(f"{table_path}/snapshot/upto={upto}")
+
+
 def plt_stream(losses: DataFrame) -> DataFrame:
     """Running line PLT of a loss stream (nine keys, ms timestamps, summed Loss)."""
     return losses.groupBy(*PLT_KEYS).agg(F.sum("Loss").alias("Loss"))
@@ -86,9 +126,11 @@ _PLT_SCHEMA = ("PeriodId bigint, EventId bigint, EventDate timestamp, LossDate t
                "Peril string, Weight double, LobId bigint, LobName string, Loss double")
 
 
-def run_streaming_plt(spark: SparkSession, source: str, table_path: str) -> DataFrame:
+def run_streaming_plt(spark: SparkSession, source: str, table_path: str, max_files_per_trigger: int | None = None,
+                      compact_every: int | None = 20) -> DataFrame:
     """Process every available file of ``source`` into the PLT table and return its current state."""
-    q = start_versioned(plt_stream(stream_losses(spark, source)), table_path)
+    q = start_versioned(plt_stream(stream_losses(spark, source, max_files_per_trigger)), table_path, PLT_KEYS, _PLT_SCHEMA,
+                        compact_every=compact_every)
     q.awaitTermination()
     cur = current_table(spark, table_path, PLT_KEYS, _PLT_SCHEMA)
     ids = ("PeriodId", "EventId", "LobId")
@@ -100,10 +142,15 @@ def run_streaming_plt(spark: SparkSession, source: str, table_path: str) -> Data
     return cur.select(*cols)
 
 
-def run_streaming_aal(spark: SparkSession, source: str, table_path: str, s: ReportSettings = DEFAULT) -> DataFrame:
-    q = start_versioned(aal_stream(stream_losses(spark, source), s.periods), table_path)
+_AAL_SCHEMA = "LobName string, AAL double, Rows bigint"
+
+
+def run_streaming_aal(spark: SparkSession, source: str, table_path: str, s: ReportSettings = DEFAULT,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every available file of ``source`` into the running AAL table and return its current state."""
+    q = start_versioned(aal_stream(stream_losses(spark, source, max_files_per_trigger), s.periods), table_path, ["LobName"], _AAL_SCHEMA)
     q.awaitTermination()
-    return current_table(spark, table_path, ["LobName"], "LobName string, AAL double, Rows bigint")
+    return current_table(spark, table_path, ["LobName"], _AAL_SCHEMA)
 
 
 def run_streaming_quarantine(spark: SparkSession, source: str, table_path: str, s: ReportSettings = DEFAULT) -> DataFrame:

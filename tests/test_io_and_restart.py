@@ -160,3 +160,15 @@ def test_report_rerun_overwrites_and_foreign_runs_are_not_resumed(spark, small_d
     assert not any(r["Resumed"] for r in other.collect())
     same = run_report(spark, gu, gr, out, ReportSettings(speriod=25000, samples=10), country="NL", resume=True)
     assert all(r["Resumed"] for r in same.collect())
+
+
+def test_stream_in_small_batches_with_compaction(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    gu = spark.read.parquet(tables.table_path(small_dir, "gu_losses"))
+    gu.repartition(7).write.parquet(src)
+    table = os.path.join(scratch_dir, "plt")
+    got = run_streaming_plt(spark, src, table, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(table, "snapshot"))
+    from perilscope.operators.plt import plt_by_lob
+
+    assert_same_rows(got.collect(), plt_by_lob(tables.gu(spark, small_dir)).collect())
