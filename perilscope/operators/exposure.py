@@ -78,6 +78,11 @@ def specific_defaults(peril: int = 1, currency: str = "USD") -> dict[str, dict[s
     }
 
 
+def _lookup(mapping: dict[str, str], key: Column) -> Column:
+    """``mapping[key]`` as a literal map lookup; null for a missing key."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv]), key)
+
+
 def _in(col: Column, values) -> Column:
     values = list(values)
     return col.isin(values) if values else F.lit(False)
@@ -87,23 +92,17 @@ def target_column_rules(load_columns: DataFrame, peril: int = 1, currency: str =
     """For every target column: the rule that fills it (first match wins) and its value as text."""
     t, c = F.col("table_name"), F.col("column_name")
     defaults = specific_defaults(peril, currency)
-    rule = F.lit(None).cast("string")
-    value = F.lit(None).cast("string")
     branches: list[tuple[Column, str, Column]] = []
     for table in ("loccvg", "eqdet"):
         is_t = t == table
         branches.append((is_t & (c == GENERATED_IDS[table]), "generated", F.lit(None).cast("string")))
-        mapped = MAPPED[table]
-        if mapped:
-            branches.append((is_t & _in(c, mapped), "mapped",
-                             F.try_element_at(F.create_map(*[x for k, v in mapped.items() for x in (F.lit(k), F.lit(v))]), c)))
+        branches.append((is_t & _in(c, MAPPED[table]), "mapped", _lookup(MAPPED[table], c)))
     branches.append((F.col("is_foreign_key"), "skipped", F.lit(None).cast("string")))
     for table in ("loccvg", "eqdet"):
         branches.append(((t == table) & _in(c, BLANK[table]), "blank", F.lit(" ")))
     for table in ("loccvg", "eqdet"):
         d = defaults[table]
-        branches.append(((t == table) & _in(c, d), "default",
-                         F.try_element_at(F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))]), c)))
+        branches.append(((t == table) & _in(c, d), "default", _lookup(d, c)))
     expr_rule = None
     expr_value = None
     for cond, name, val in branches:

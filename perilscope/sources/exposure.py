@@ -19,8 +19,6 @@ def read_locations(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     if fmt is None:
         fmt = "tsv" if path.lower().endswith((".tsv", ".txt", ".csv")) else "parquet"
     if fmt == "tsv":
-        header = spark.read.option("sep", "\t").option("header", True).csv(path).columns
-        require_columns_list(header, "location file")
         df = (
             spark.read.option("sep", "\t")
             .option("header", True)
@@ -34,10 +32,3 @@ def read_locations(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     require_columns(df, LOCATION_REQUIRED, "location file")
     return conform(df, LOCATION_SCHEMA, keep_extra=True)
 
-
-def require_columns_list(columns: list[str], what: str) -> None:
-    from perilscope.sources.common import MissingColumnsError
-
-    missing = [c for c in LOCATION_REQUIRED if c not in columns]
-    if missing:
-        raise MissingColumnsError(f"{what} lacks required column(s): {', '.join(missing)}")
