@@ -64,11 +64,11 @@ def exceedance_curve(
         c = F.lit(None).cast("double")
         c_next = F.lit(None).cast("double")
         for basis, dec in rate_decimals.items():
-            c = F.when(F.col("Basis") == basis, _rate(F.col("k"), n_periods, dec)).otherwise(c)
-            c_next = F.when(F.col("Basis") == basis, _rate(F.col("k") + 1, n_periods, dec)).otherwise(c_next)
+            c = F.when(F.col("Basis") == basis, _rate(F.col("k"), n_periods, dec, rate_times_rank)).otherwise(c)
+            c_next = F.when(F.col("Basis") == basis, _rate(F.col("k") + 1, n_periods, dec, rate_times_rank)).otherwise(c_next)
     else:
-        c = _rate(F.col("k"), n_periods, rate_decimals)
-        c_next = _rate(F.col("k") + 1, n_periods, rate_decimals)
+        c = _rate(F.col("k"), n_periods, rate_decimals, rate_times_rank)
+        c_next = _rate(F.col("k") + 1, n_periods, rate_decimals, rate_times_rank)
     df = df.withColumn("c", c).withColumn("c_next", c_next)
     df = df.withColumn("RP", F.try_divide(F.lit(1.0), F.col("c")))
     t = (F.col("L") - F.lead("L").over(w)) * (F.col("c") + F.col("c_next")) * F.lit(0.5)

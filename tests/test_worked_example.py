@@ -98,3 +98,11 @@ def test_first_rate_rounding_to_zero_is_never_selected(spark):
     assert rows[0]["RP"] is None
     sel = nearest_rows(c, [], [10_000_000, 2], carry=("L",)).collect()
     assert all(r["k"] >= 2 for r in sel)
+
+
+def test_full_curve_rate_is_rank_times_rate(spark):
+    # Made-up curve: cumrate must be k * (1/N) exactly as floating point computes it, not k / N.
+    periods = spark.createDataFrame([(i, float(1000 - i)) for i in range(1, 40)], "PeriodId long, L double")
+    rows = exceedance_curve(periods, [], 250000, rate_decimals=None, rate_times_rank=True).orderBy("k").collect()
+    assert all(r["c"] == r["k"] * (1 / 250000) for r in rows)
+    assert any(r["k"] * (1 / 250000) != r["k"] / 250000 for r in rows)
