@@ -53,3 +53,18 @@ def utc_month(c: str | Column, spark: SparkSession) -> Column:
     if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
         col = F.to_utc_timestamp(col, tz)
     return F.month(col)
+
+
+# Decimal type for order-independent loss sums: losses carry at most a few decimals.
+EXACT = "decimal(38,10)"
+
+
+def exact(c: str | Column = "Loss") -> Column:
+    """A loss as an exact decimal (NaN as null), so sums do not depend on row order or partitioning."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.nanvl(col, F.lit(None).cast("double")).cast(EXACT)
+
+
+def exact_sum(c: str | Column = "Loss") -> Column:
+    """Sum of losses in exact decimal arithmetic (use ``.cast("double")`` on the result for reporting)."""
+    return F.sum(exact(c))

@@ -1,11 +1,11 @@
 -- Outside and ground-up losses side by side per PLT key, beyond one unit marked.
 WITH l AS (
     SELECT LobName, LobId, EventId, PeriodId, Weight, date_trunc('millisecond', EventDate) AS EventDate,
-           date_trunc('millisecond', LossDate) AS LossDate, Region, Peril, sum(Loss) AS Loss_file1
+           date_trunc('millisecond', LossDate) AS LossDate, Region, Peril, sum(CAST(CAST(Loss AS VARCHAR) AS DECIMAL(38, 10))) AS Loss_file1
     FROM (SELECT DISTINCT * FROM ext_event_losses) GROUP BY ALL
 ), r AS (
     SELECT LobName, LobId, EventId, PeriodId, Weight, date_trunc('millisecond', EventDate) AS EventDate,
-           date_trunc('millisecond', LossDate) AS LossDate, Region, Peril, sum(CASE WHEN isnan(Loss) THEN NULL ELSE Loss END) AS Loss_file2
+           date_trunc('millisecond', LossDate) AS LossDate, Region, Peril, sum(CAST(CAST(CASE WHEN isnan(Loss) THEN NULL ELSE Loss END AS VARCHAR) AS DECIMAL(38, 10))) AS Loss_file2
     FROM gu_losses GROUP BY ALL
 ), j AS (
     SELECT coalesce(l.LobName, r.LobName) AS LobName, coalesce(l.LobId, r.LobId) AS LobId, coalesce(l.EventId, r.EventId) AS EventId,
@@ -18,8 +18,9 @@ WITH l AS (
         AND l.Weight IS NOT DISTINCT FROM r.Weight AND l.EventDate IS NOT DISTINCT FROM r.EventDate
         AND l.LossDate IS NOT DISTINCT FROM r.LossDate AND l.Region IS NOT DISTINCT FROM r.Region AND l.Peril IS NOT DISTINCT FROM r.Peril
 )
-SELECT LobName, LobId, EventId, PeriodId, Weight, EventDate, LossDate, Region, Peril, Loss_file1, Loss_file2,
-       CASE WHEN hl AND hr THEN Loss_file1 - Loss_file2 END AS Loss_Difference,
+SELECT LobName, LobId, EventId, PeriodId, Weight, EventDate, LossDate, Region, Peril,
+       CAST(Loss_file1 AS DOUBLE) AS Loss_file1, CAST(Loss_file2 AS DOUBLE) AS Loss_file2,
+       CAST(CASE WHEN hl AND hr THEN Loss_file1 - Loss_file2 END AS DOUBLE) AS Loss_Difference,
        CASE WHEN NOT hr THEN 'left_only' WHEN NOT hl THEN 'right_only'
             WHEN Loss_file1 - Loss_file2 > 1 THEN 'over' WHEN Loss_file1 - Loss_file2 < -1 THEN 'under' ELSE 'within' END AS Status
 FROM j

@@ -1,7 +1,7 @@
 -- Outside event losses against our ground-up line PLT: schema, order, counts, multiset equality.
 WITH r AS (
     SELECT LobName, LobId, EventId, PeriodId, Weight, date_trunc('millisecond', EventDate) AS EventDate,
-           date_trunc('millisecond', LossDate) AS LossDate, Region, Peril, sum(CASE WHEN isnan(Loss) THEN NULL ELSE Loss END) AS Loss
+           date_trunc('millisecond', LossDate) AS LossDate, Region, Peril, CAST(sum(CAST(CAST(CASE WHEN isnan(Loss) THEN NULL ELSE Loss END AS VARCHAR) AS DECIMAL(38, 10))) AS DOUBLE) AS Loss
     FROM gu_losses GROUP BY ALL
 ), s AS (
     SELECT 1 AS side, * FROM ext_event_losses UNION ALL SELECT 2 AS side, * FROM r

@@ -72,3 +72,18 @@ def test_side_by_side_aligns_on_keys(spark):
     b = spark.createDataFrame([(2, 21.0), (1, 10.0), (None, 6.0)], "PeriodId long, Loss double")
     rows = {r["PeriodId"]: (r["Loss_file1"], r["Loss_file2"]) for r in side_by_side(a, b, ["PeriodId"]).collect()}
     assert rows == {1: (10.0, 10.0), 2: (20.0, 21.0), 3: (30.0, None), None: (5.0, 6.0)}
+
+
+def test_difference_of_exactly_one_unit_is_within(spark):
+    from perilscope.functions.columns import exact_sum
+    from perilscope.operators.reconcile import keyed_difference
+
+    # Made-up location losses whose true total is 1234.00; a float sum of them is not exactly 1234.
+    parts = [1233.7, 0.1, 0.2] * 1 + [0.1, -0.1] * 50
+    assert sum(parts) != 1234.0
+    ours = spark.createDataFrame([(1, p) for p in parts], "EventId long, Loss double").repartition(7)
+    ours = ours.groupBy("EventId").agg(exact_sum("Loss").alias("Ours"))
+    outside = spark.createDataFrame([(1, 1235.0), (2, 10.0)], "EventId long, Outside double")
+    rows = {r["EventId"]: r for r in keyed_difference(outside, ours, ["EventId"], "Outside", "Ours").collect()}
+    assert rows[1]["Ours"] == 1234.0 and rows[1]["Difference"] == 1.0 and rows[1]["Status"] == "within"
+    assert rows[2]["Status"] == "left_only"
