@@ -79,7 +79,8 @@ def test_difference_of_exactly_one_unit_is_within(spark):
     from perilscope.operators.reconcile import keyed_difference
 
     # Made-up location losses whose true total is 1234.00; a float sum of them is not exactly 1234.
-    parts = [1233.7, 0.1, 0.2] * 1 + [0.1, -0.1] * 50
+    parts = [18.12, -45.9, -42.26, 22.49, -39.68, -18.3, -23.07, -45.02, -46.88, -36.1, -10.07, 43.37, 13.84, -25.79, 17.96,
+             -22.64, 1.52, -17.82, 44.87, -14.76, 1460.12]
     assert sum(parts) != 1234.0
     ours = spark.createDataFrame([(1, p) for p in parts], "EventId long, Loss double").repartition(7)
     ours = ours.groupBy("EventId").agg(exact_sum("Loss").alias("Ours"))
