@@ -16,6 +16,7 @@ from perilscope.operators.curves import (
     nearest_rows,
 )
 from perilscope.operators.ep import ep_table, loss_curves
+from perilscope.operators.output import sort_bounded
 from perilscope.operators.events import event_losses, listed_lines, period_losses, stack_bases, with_periods
 from perilscope.plans import tables
 from perilscope.plans.loss_reports import ep_by_lob_from, ep_portfolio_from
@@ -49,8 +50,8 @@ def ep_exact_match(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAU
     losses = with_levels(tables.gu(spark, data_dir), s.lob_names)
     ep = ep_table(losses, ["Level", "LobName"], s.periods, s.return_periods, dated=False,
                   rate_decimals=None, selection="exact", keep_pos=True)
-    return ep.select("Level", "EPType", "Loss", "ReturnPeriod", lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName", "pos") \
-        .orderBy("Level", "LobId", ep_type_order(), "pos").drop("pos")
+    out = ep.select("Level", "EPType", "Loss", "ReturnPeriod", lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName", "pos")
+    return sort_bounded(out, "Level", "LobId", ep_type_order(), "pos").drop("pos")
 
 
 def ep_nearest_per_curve(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
@@ -58,8 +59,8 @@ def ep_nearest_per_curve(spark: SparkSession, data_dir: str, s: ReportSettings =
     losses = listed_lines(tables.gu(spark, data_dir), s.lob_names)
     ep = ep_table(losses, ["LobName"], s.periods, s.return_periods, dated=False, rate_decimals=None,
                   selection="per_curve", keep_pos=True)
-    return ep.select("EPType", "Loss", "ReturnPeriod", lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName", "pos") \
-        .orderBy("LobId", ep_type_order(), "pos").drop("pos")
+    out = ep.select("EPType", "Loss", "ReturnPeriod", lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName", "pos")
+    return sort_bounded(out, "LobId", ep_type_order(), "pos").drop("pos")
 
 
 def ep_decimal_from(losses: DataFrame, s: ReportSettings = DEFAULT) -> DataFrame:
@@ -85,9 +86,8 @@ def ep_decimal(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT)
 
     Ordered by line, then EP type, then Loss descending.
     """
-    return ep_decimal_from(tables.gu(spark, data_dir), s).orderBy(
-        "LobId", ep_type_order(), F.desc_nulls_last("Loss"), "pos"
-    ).drop("pos")
+    out = ep_decimal_from(tables.gu(spark, data_dir), s)
+    return sort_bounded(out, "LobId", ep_type_order(), F.desc_nulls_last("Loss"), "pos").drop("pos")
 
 
 def ep_single_lob(spark: SparkSession, data_dir: str, lob: str = "COM", s: ReportSettings = DEFAULT) -> DataFrame:
@@ -95,7 +95,7 @@ def ep_single_lob(spark: SparkSession, data_dir: str, lob: str = "COM", s: Repor
     losses = tables.gu(spark, data_dir).where(F.col("LobName") == lob)
     ep = ep_table(losses, [], s.periods, s.return_periods, dated=True,
                   rate_decimals={"OEP": s.rate_decimals, "AEP": None}, selection="per_curve", keep_pos=True)
-    return ep.orderBy(ep_type_order(), "pos").drop("pos")
+    return sort_bounded(ep, ep_type_order(), "pos").drop("pos")
 
 
 def _full_curve(spark: SparkSession, data_dir: str, basis: str, s: ReportSettings) -> DataFrame:
@@ -143,7 +143,7 @@ def ep_by_sample(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT
     losses = tables.gu(spark, data_dir).withColumn("Sample", sample_of("PeriodId", s)).where(F.col("Sample").isNotNull())
     ep = ep_table(losses, ["Sample"], s.speriod, s.return_periods, dated=True,
                   rate_decimals=s.rate_decimals, selection="shared", keep_pos=True)
-    return ep.where(F.col("EPType").isin("OEP", "AEP")).orderBy("Sample", ep_type_order(), "pos").drop("pos")
+    return sort_bounded(ep.where(F.col("EPType").isin("OEP", "AEP")), "Sample", ep_type_order(), "pos").drop("pos")
 
 
 def ep_convergence(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT,
@@ -167,7 +167,7 @@ def ep_convergence(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAU
     change = F.when(prev.isNull() | (prev == 0), F.lit(None)).otherwise(F.col("L") / prev - 1)
     return sel.select(
         "Samples", "Target", F.col("L").alias("Loss"), F.col("RP").alias("ReturnPeriod"), change.alias("Change")
-    ).orderBy("Samples", F.desc("Target"))
+    ).transform(lambda d: sort_bounded(d, "Samples", F.desc("Target")))
 
 
 def xol_layer_ep(spark: SparkSession, data_dir: str, attachment: float = 1_000_000.0, limit: float = 4_000_000.0,
@@ -193,7 +193,7 @@ def xol_layer_ep(spark: SparkSession, data_dir: str, attachment: float = 1_000_0
         (F.coalesce(F.sum("Loss"), F.lit(0.0)) / F.lit(float(s.periods))).alias("Loss"),
         F.lit(None).cast("double").alias("ReturnPeriod"),
     )
-    return ep_rows.unionByName(aal_row).orderBy("o", "pos").select("EPType", "Loss", "ReturnPeriod")
+    return sort_bounded(ep_rows.unionByName(aal_row), "o", "pos").select("EPType", "Loss", "ReturnPeriod")
 
 
 def lob_diversification(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
@@ -208,7 +208,7 @@ def lob_diversification(spark: SparkSession, data_dir: str, s: ReportSettings =
     return out.select(
         "Perspective", "Target", sol.alias("SumOfLines"), "Portfolio",
         F.when(sol == 0, F.lit(None)).otherwise(F.lit(1.0) - F.col("Portfolio") / sol).alias("Benefit"),
-    ).orderBy("Perspective", F.desc("Target"))
+    ).transform(lambda d: sort_bounded(d, "Perspective", F.desc("Target")))
 
 
 def lob_tail_contribution(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT,

@@ -16,6 +16,7 @@ from perilscope.operators import stats as stats_ops
 from perilscope.operators.curves import ep_type_order
 from perilscope.operators.ep import ep_table
 from perilscope.operators.events import listed_lines
+from perilscope.operators.output import sort_bounded
 from perilscope.plans import tables
 from perilscope.settings import ReportSettings
 
@@ -32,7 +33,7 @@ def ep_by_lob_from(losses: DataFrame, s: ReportSettings = DEFAULT, by: tuple[str
 def ep_by_lob(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Exceedance-probability table per perspective and line (48 rows per line present)."""
     out = ep_by_lob_from(tables.both(spark, data_dir), s)
-    return out.orderBy("Perspective", "LobId", ep_type_order(), "pos").drop("pos")
+    return sort_bounded(out, "Perspective", "LobId", ep_type_order(), "pos").drop("pos")
 
 
 def ep_portfolio_from(losses: DataFrame, s: ReportSettings = DEFAULT, by: tuple[str, ...] = ("Perspective",)) -> DataFrame:
@@ -44,7 +45,7 @@ def ep_portfolio_from(losses: DataFrame, s: ReportSettings = DEFAULT, by: tuple[
 def ep_portfolio(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Portfolio exceedance-probability table per perspective (48 rows each)."""
     out = ep_portfolio_from(tables.both(spark, data_dir), s)
-    return out.orderBy("Perspective", ep_type_order(), "pos").drop("pos")
+    return sort_bounded(out, "Perspective", ep_type_order(), "pos").drop("pos")
 
 
 def lob_stats(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
