@@ -33,7 +33,7 @@ def coverage_rows(locations: DataFrame, peril: int = 1, id_name: str = "LOCCVGID
         raise ValueError(f"unknown peril {peril}; expected one of {sorted(COVERAGE_COLUMNS)}")
     value_cols = COVERAGE_COLUMNS[peril]
     carried = [c for c in locations.columns if c not in value_cols]
-    numbered = number_rows(locations, [F.asc("LOCNUM"), F.rand(17)], "_locrow")
+    numbered = number_rows(locations, [F.asc("LOCNUM")], "_locrow")
     entries = F.array(*[F.struct(F.lit(i + 1).alias("losstype"), F.col(c).cast("double").alias("Value")) for i, c in enumerate(value_cols)])
     long = numbered.select(*carried, "_locrow", F.explode(entries).alias("_e"))
     label = F.try_element_at(F.create_map(*[x for k, v in LOSSTYPE_LABELS.items() for x in (F.lit(k), F.lit(v))]), F.col("_e.losstype"))
@@ -161,7 +161,7 @@ def eqdet_rows(locations: DataFrame, load_columns: DataFrame, peril: int = 1, sh
     """One defaulted earthquake-detail row per location row, ids 1..n in LOCNUM order."""
     if peril != 1:
         raise ValueError("earthquake detail rows exist for peril 1 only")
-    numbered = number_rows(locations.select("LOCNUM"), [F.asc("LOCNUM"), F.rand(23)], "EQDETID")
+    numbered = number_rows(locations.select("LOCNUM"), [F.asc("LOCNUM")], "EQDETID")
     return project_to_target(numbered, resolve_rules(load_columns, "eqdet", peril, currency), "EQDETID", shard_size)
 
 

@@ -20,12 +20,18 @@ from perilscope.session import reliable_checkpoint
 _LOW_BITS = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "RowNo", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` (ties in any order), gap-free across partitions."""
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "RowNo", partitions: int | None = None,
+                seed: int = 17) -> DataFrame:
+    """Add ``name`` = 1..n following ``order`` (ties in any order), gap-free across partitions.
+
+    A random tie-breaker is appended to the order, so the range bounds can
+    split a key that holds many rows over several partitions.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = reliable_checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()))
+    full = [*order, F.col("_tie")]
+    ranged = df.withColumn("_tie", F.rand(seed)).repartitionByRange(n, *full).sortWithinPartitions(*full)
+    tagged = reliable_checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()).drop("_tie"))
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select(
