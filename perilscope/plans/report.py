@@ -1,20 +1,23 @@
 """The whole report run: EP, PLT and STATS at line and portfolio level for both
 perspectives, written as one labelled folder tree, resumable after a stop.
 
-Both loss folders are scanned once. The nine-key rollup (the line PLT) is
-the only aggregation whose size depends on the number of locations; it is
-persisted and every other slice is derived from it, because its keys contain
-those of every other report (event occurrence, line, period).
+Both loss folders are scanned once for the report (plus a one-column scan
+of location names when the country is not given). The nine-key rollup (the
+line PLT) is the only aggregation whose size depends on the number of
+locations; it is persisted and every other slice is derived from it, because
+its keys contain those of every other report (event occurrence, line,
+period). The EP tables of both perspectives are computed once per level and
+kept; slice jobs run concurrently, one task per product and level.
 
 Layout: ``<output>/<prefix><country>/<EP|PLT|STATS>/<Lob|Portfolio>/<GU|GR>/``;
 EP by line is partitioned into one file set per line. Timestamps are stored
 at millisecond precision and ids as decimal(38,0).
 
-A slice is complete when Spark's job commit has written its ``_SUCCESS``
-marker and its manifest row exists. A restart keeps complete slices and
-rewrites the others in overwrite mode, so leftovers of a stopped attempt
-(uncommitted ``_temporary`` files or a half-written folder) never mix with
-new output.
+A run overwrites earlier output of the report. A resumed run (same inputs,
+settings and country, recorded in ``_run``) keeps every slice whose folder
+holds the ``_SUCCESS`` marker Spark's job commit writes last, and rewrites
+the others in overwrite mode, so leftovers of a stopped attempt (uncommitted
+``_temporary`` files or a half-written folder) never mix with new output.
 """
 
 from __future__ import annotations
