@@ -8,9 +8,9 @@ expectation
     TCE[k] = L[k] + RP[k] * sum_{j<k} (L[j] - L[j+1]) * (c[j] + c[j+1]) / 2
 
 which is null at ``k = 1`` by default. A curve holds at most one row per
-simulated period, so its window partition is bounded by ``N`` whatever the
-input size; the heavy lifting (location rows to event losses) happens in the
-aggregations before it.
+simulated period, so a window partition (one group, both bases) is bounded by
+``2N`` rows whatever the input size; the heavy lifting (location rows to event
+losses) happens in the aggregations before it.
 
 Selection picks, for each target return period, the curve row whose RP is
 nearest (ties to the smaller rank), or keeps the rows whose RP equals a
