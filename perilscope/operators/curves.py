@@ -54,12 +54,11 @@ def exceedance_curve(
     ``n_periods`` may name a column when curves differ in length of simulation.
     ``rate_times_rank`` computes ``c`` as ``k * (1/N)`` instead of ``k / N``.
 
-    Output: ``keys..., k, PeriodId, L, c, RP, t, S, tail, TCE``.
+    Output: the input columns plus ``k, c, RP, t, S, tail, TCE``.
     """
     w = Window.partitionBy(*keys).orderBy(*curve_order())
     k = F.row_number().over(w)
-    extra = [n_periods] if isinstance(n_periods, str) and n_periods not in keys else []
-    df = periods.select(*keys, *extra, "PeriodId", "L", k.alias("k"))
+    df = periods.select("*", k.alias("k"))
     if isinstance(rate_decimals, Mapping):
         c = F.lit(None).cast("double")
         c_next = F.lit(None).cast("double")

@@ -282,3 +282,24 @@ def ep_precision_check(spark: SparkSession, data_dir: str, s: ReportSettings = D
         F.count("*").alias("Pairs"),
         F.max(F.greatest(rel("Loss", "RLoss"), rel("ReturnPeriod", "RRP"))).alias("MaxRelDiff"),
     )
+
+
+def event_return_periods(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
+    """The event behind each rank of the ground-up portfolio OEP curve, with its return period.
+
+    Each period's largest event occurrence (dated key; ties to the smallest
+    EventId, then EventDate) is found by a map-side-combined ``min`` per
+    period, so no period's events are gathered into one task; the curve then
+    ranks at most N periods. Periods whose losses are all null rank last with
+    no event.
+    """
+    ev = event_losses(tables.gu(spark, data_dir), [], dated=True)
+    per = ev.groupBy("PeriodId").agg(
+        F.max("Loss").alias("L"),
+        F.min(F.when(F.col("Loss").isNotNull(), F.struct((-F.col("Loss")).alias("neg"), "EventId", "EventDate"))).alias("top"),
+    )
+    curve = exceedance_curve(per.select("PeriodId", "L", "top").repartition(1), [], s.periods, rate_decimals=s.rate_decimals)
+    return curve.select(
+        F.col("k").cast("bigint").alias("Rank"), "PeriodId", F.col("top.EventId").alias("EventId"),
+        F.col("top.EventDate").alias("EventDate"), F.col("L").alias("Loss"), F.col("RP").alias("ReturnPeriod"),
+    )
