@@ -19,10 +19,14 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a Parquet file or a folder of ``*.parquet`` files (or another format)."""
+    """Read a Parquet file or a folder of ``*.parquet`` files (or another format).
+
+    Only ``*.parquet`` leaf files are read, so notes, checksums or exports
+    left in a delivery folder are ignored.
+    """
     reader = spark.read.options(**options)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
     return reader.format(fmt).load(path)
 
 

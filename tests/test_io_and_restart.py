@@ -172,3 +172,14 @@ def test_stream_in_small_batches_with_compaction(spark, small_dir, scratch_dir):
     from perilscope.operators.plt import plt_by_lob
 
     assert_same_rows(got.collect(), plt_by_lob(tables.gu(spark, small_dir)).collect())
+
+
+def test_loss_folder_ignores_stray_files(spark, small_dir, scratch_dir):
+    from perilscope.sources import read_losses
+
+    path = os.path.join(scratch_dir, "delivery")
+    spark.read.parquet(tables.table_path(small_dir, "gu_losses")).repartition(3).write.parquet(path)
+    # A made-up note left in the delivery folder.
+    with open(os.path.join(path, "README.txt"), "w") as f:
+        f.write("delivered with three parts\n")
+    assert read_losses(spark, path).count() == tables.gu(spark, small_dir).count()
