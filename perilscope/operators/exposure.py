@@ -123,16 +123,22 @@ class ColumnRule:
     data_type: str
     rule: str
     value: str | None
+    is_nullable: bool = True
 
 
 def resolve_rules(load_columns: DataFrame, table: str, peril: int = 1, currency: str = "USD") -> list[ColumnRule]:
     """The rules of one target table, read once from the (small, fixed-size) catalog."""
     rules = target_column_rules(load_columns, peril, currency).where(F.col("table_name") == table)
-    types = load_columns.where(F.col("table_name") == table).select("column_name", "data_type")
+    types = load_columns.where(F.col("table_name") == table).select("column_name", "data_type", "is_nullable")
     rows = rules.join(types, "column_name").orderBy("ordinal").collect()
     if not rows:
         raise ValueError(f"target table {table!r} has no columns in the catalog")
-    return [ColumnRule(r["column_name"], r["ordinal"], r["data_type"], r["Rule"], r["Value"]) for r in rows]
+    return [ColumnRule(r["column_name"], r["ordinal"], r["data_type"], r["Rule"], r["Value"], bool(r["is_nullable"])) for r in rows]
+
+
+def not_null_columns(rules: Sequence[ColumnRule]) -> list[str]:
+    """Target columns that reject nulls and that the load writes."""
+    return [r.column_name for r in rules if not r.is_nullable and r.rule != "skipped"]
 
 
 def project_to_target(source: DataFrame, rules: Sequence[ColumnRule], id_source: str, shard_size: int) -> DataFrame:

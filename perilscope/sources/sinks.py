@@ -12,22 +12,44 @@ class TargetCountError(ValueError):
     """Fewer load targets than shards."""
 
 
+class RejectedRowsError(ValueError):
+    """Rows the target would reject (a null in a column that does not accept nulls)."""
+
+
+def check_not_null(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail before loading when any row has a null in a column the target declares NOT NULL.
+
+    One aggregation counts the nulls of every such column; the error names
+    each offending column with its count.
+    """
+    columns = [c for c in columns if c in rows.columns]
+    if not columns:
+        return
+    counts = rows.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns]).first()
+    bad = {c: counts[c] for c in columns if counts[c]}
+    if bad:
+        detail = ", ".join(f"{c}: {n} rows" for c, n in bad.items())
+        raise RejectedRowsError(f"the target rejects nulls in {detail}")
+
+
 def shard_count(rows: DataFrame) -> int:
     """Number of shards (one scalar aggregate)."""
     n = rows.agg(F.max("Shard")).first()[0]
     return 0 if n is None else int(n) + 1
 
 
-def load_shards_parquet(rows: DataFrame, root: str) -> None:
+def load_shards_parquet(rows: DataFrame, root: str, not_null: Sequence[str] = ()) -> None:
     """Replace-load every shard into its own folder ``root/Shard=i`` in one partitioned write.
 
     Overwrite mode deletes the earlier rows of every target before loading.
+    Rows with a null in a ``not_null`` column fail the load before anything is written.
     """
+    check_not_null(rows, not_null)
     rows.write.mode("overwrite").partitionBy("Shard").parquet(root)
 
 
 def load_shards_jdbc(rows: DataFrame, table: str, urls: Sequence[str], properties: dict | None = None,
-                     batch_size: int = 10000) -> None:
+                     batch_size: int = 10000, not_null: Sequence[str] = ()) -> None:
     """Replace-load shard ``i`` into ``table`` of database ``urls[i]``.
 
     Each target is truncated and overwritten by Spark's JDBC writer with
@@ -39,6 +61,7 @@ def load_shards_jdbc(rows: DataFrame, table: str, urls: Sequence[str], propertie
     n = shard_count(rows)
     if n > len(urls):
         raise TargetCountError(f"{n} shards but only {len(urls)} targets")
+    check_not_null(rows, not_null)
     props = dict(properties or {})
     for i in range(n):
         part = rows.where(F.col("Shard") == i).drop("Shard")
@@ -54,9 +77,10 @@ def check_targets(rows: DataFrame, targets: Sequence[str]) -> int:
     return n
 
 
-def load_shards_to_folders(rows: DataFrame, targets: Sequence[str]) -> int:
+def load_shards_to_folders(rows: DataFrame, targets: Sequence[str], not_null: Sequence[str] = ()) -> int:
     """Replace-load shard ``i`` into the Parquet folder ``targets[i]`` (one job per shard)."""
     n = check_targets(rows, targets)
+    check_not_null(rows, not_null)
     for i in range(n):
         rows.where(F.col("Shard") == i).drop("Shard").write.mode("overwrite").parquet(targets[i])
     return n

@@ -183,3 +183,22 @@ def test_loss_folder_ignores_stray_files(spark, small_dir, scratch_dir):
     with open(os.path.join(path, "README.txt"), "w") as f:
         f.write("delivered with three parts\n")
     assert read_losses(spark, path).count() == tables.gu(spark, small_dir).count()
+
+
+def test_load_fails_loudly_on_rows_the_target_rejects(spark, small_dir, scratch_dir):
+    from perilscope.sources.sinks import RejectedRowsError
+
+    loc = tables.locations(spark, small_dir)
+    cat = tables.load_columns(spark, small_dir)
+    rules = exp.resolve_rules(cat, "loccvg")
+    required = exp.not_null_columns(rules)
+    assert "VALUEAMT" in required and "PAYOUTTYPE" not in required
+    rows = exp.loccvg_rows(loc, cat, shard_size=100)
+    if rows.where(F.col("VALUEAMT").isNull()).count() == 0:
+        pytest.skip("no null coverage values in this folder")
+    with pytest.raises(RejectedRowsError, match="VALUEAMT"):
+        load_shards_parquet(rows, os.path.join(scratch_dir, "rejected"), not_null=required)
+    assert not os.path.exists(os.path.join(scratch_dir, "rejected"))
+    clean = rows.where(F.col("VALUEAMT").isNotNull())
+    load_shards_parquet(clean, os.path.join(scratch_dir, "loaded"), not_null=required)
+    assert spark.read.parquet(os.path.join(scratch_dir, "loaded")).count() == clean.count()
