@@ -88,3 +88,31 @@ def test_difference_of_exactly_one_unit_is_within(spark):
     rows = {r["EventId"]: r for r in keyed_difference(outside, ours, ["EventId"], "Outside", "Ours").collect()}
     assert rows[1]["Ours"] == 1234.0 and rows[1]["Difference"] == 1.0 and rows[1]["Status"] == "within"
     assert rows[2]["Status"] == "left_only"
+
+
+def test_multiset_comparison_matches_counter(spark):
+    import math
+    import random
+    from collections import Counter
+
+    from perilscope.operators.reconcile import reconciliation_detail, table_reconciliation
+
+    rnd = random.Random(4)
+    # Made-up rows with repeats, nulls and NaN on both sides.
+    pool = [(k, v) for k in (1, 2, None) for v in (1.0, 2.5, None, float("nan"))]
+    left = [rnd.choice(pool) for _ in range(60)]
+    right = [rnd.choice(pool) for _ in range(55)]
+    schema = "k long, v double"
+    res = table_reconciliation(spark, spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).first()
+
+    def key(r):
+        return (r[0], "nan" if isinstance(r[1], float) and math.isnan(r[1]) else r[1])
+
+    cl, cr = Counter(map(key, left)), Counter(map(key, right))
+    assert res["LeftRows"] == 60 and res["RightRows"] == 55
+    assert res["LeftOnly"] == sum((cl - cr).values()) and res["RightOnly"] == sum((cr - cl).values())
+    assert res["ValuesEqual"] == (cl == cr)
+    detail = reconciliation_detail(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()
+    got = Counter((r["Source"], key(r)) for r in detail)
+    want = Counter({("File1", k): n for k, n in (cl - cr).items()}) + Counter({("File2", k): n for k, n in (cr - cl).items()})
+    assert got == want
