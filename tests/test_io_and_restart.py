@@ -202,3 +202,26 @@ def test_load_fails_loudly_on_rows_the_target_rejects(spark, small_dir, scratch_
     clean = rows.where(F.col("VALUEAMT").isNotNull())
     load_shards_parquet(clean, os.path.join(scratch_dir, "loaded"), not_null=required)
     assert spark.read.parquet(os.path.join(scratch_dir, "loaded")).count() == clean.count()
+
+
+def test_report_layout_and_stored_types(spark, small_dir, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    gu, gr = tables.table_path(small_dir, "gu_losses"), tables.table_path(small_dir, "gr_losses")
+    out = os.path.join(scratch_dir, "layout")
+    run_report(spark, gu, gr, out, prefix="report_")
+    roots = os.listdir(out)
+    assert roots == ["report_NL"]
+    root = os.path.join(out, "report_NL")
+    for product in ("EP", "PLT", "STATS"):
+        for level in ("Lob", "Portfolio"):
+            for persp in ("GU", "GR"):
+                assert os.path.exists(os.path.join(root, product, level, persp, "_SUCCESS"))
+    lines = sorted(d for d in os.listdir(os.path.join(root, "EP", "Lob", "GU")) if d.startswith("LobName="))
+    assert lines and all(d.split("=", 1)[1] in ("AGR", "AUTO", "COM", "IND", "SPER", "FRST", "GLH") for d in lines)
+    part = glob.glob(os.path.join(root, "PLT", "Lob", "GU", "*.parquet"))[0]
+    schema = pq.read_schema(part)
+    assert str(schema.field("EventDate").type).startswith("timestamp[ms")
+    assert str(schema.field("PeriodId").type) == "decimal128(38, 0)"
