@@ -30,11 +30,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     return reader.format(fmt).load(path)
 
 
-def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:
-    """Cast each declared column to its declared type (ids stored as decimals become bigint)."""
+def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False, lenient: bool = False) -> DataFrame:
+    """Cast each declared column to its declared type (ids stored as decimals become bigint).
+
+    ``lenient`` uses ``try_cast``: a value that does not parse (in a text
+    delivery) becomes null instead of failing the job.
+    """
     from pyspark.sql import functions as F
 
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns]
+    cols = [(F.col(f.name).try_cast(f.dataType) if lenient else F.col(f.name).cast(f.dataType)).alias(f.name)
+            for f in schema.fields if f.name in df.columns]
     if keep_extra:
         declared = {f.name for f in schema.fields}
         cols += [F.col(c) for c in df.columns if c not in declared]

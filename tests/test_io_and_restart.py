@@ -225,3 +225,18 @@ def test_report_layout_and_stored_types(spark, small_dir, scratch_dir):
     schema = pq.read_schema(part)
     assert str(schema.field("EventDate").type).startswith("timestamp[ms")
     assert str(schema.field("PeriodId").type) == "decimal128(38, 0)"
+
+
+def test_unparseable_text_values_become_null(spark, scratch_dir):
+    # Made-up tab-separated location file with one malformed coverage value and one malformed LOCNUM.
+    path = os.path.join(scratch_dir, "loc.tsv")
+    header = "LOCNUM\tACCNTNUM\tLOCNAME\tCNTRYCODE\tEQCV1VAL\tEQCV2VAL\tEQCV3VAL\tWSCV1VAL\tWSCV2VAL\tWSCV3VAL"
+    rows = ["1\tA1\tStreet 1\tNL\t100.5\t20\t\t90\t10\t5", "2\tA1\tStreet 2 \tNL\tn/a\t0\t0\t0\t0\t0", "x3\tA2\tStreet 3\tBE\t1\t1\t1\t1\t1"]
+    with open(path, "w") as f:
+        f.write("\n".join([header, *rows]) + "\n")
+    from perilscope.plans.exposure_reports import flag_locations
+
+    got = {r["LOCNAME"]: r for r in flag_locations(read_locations(spark, path, fmt="tsv")).collect()}
+    assert got["Street 1"]["EQCV3VAL"] is None and got["Street 1"]["Issue"] is None
+    assert got["Street 2 "]["EQCV1VAL"] is None and got["Street 2 "]["Issue"] == "no_values"
+    assert got["Street 3"]["LOCNUM"] is None and got["Street 3"]["Issue"] == "no_locnum"
