@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.functions.columns import lob_id_of
+from perilscope.functions.columns import country_of, lob_id_of
 from perilscope.operators import plt as plt_ops
 from perilscope.operators import stats as stats_ops
 from perilscope.operators.ep import ep_table
@@ -69,13 +69,40 @@ def all_slices() -> list[Slice]:
     return [Slice(p, l, v) for p in PRODUCTS for l in LEVELS for v in PERSPECTIVES]
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
+def _read_small_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file on the shared file system, or None when absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def _write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one line to a small file on the shared file system (no Spark job), replacing it."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 class ReportBuilder:
     """Builds every slice of the report from one persisted line PLT."""
 
@@ -86,14 +113,37 @@ class ReportBuilder:
 
         self.losses = read_perspectives(spark, gu_path, gr_path)
         self._plt: DataFrame | None = None
+        self._countries: DataFrame | None = None
         self._ep: dict[str, DataFrame] = {}
 
+    def _build(self) -> None:
+        """One scan: the nine-key rollup with the location's country as an extra key and a row count.
+
+        The country counts and the line PLT both come from it, so the country
+        check needs no scan of its own. The country key is dropped for the PLT
+        (its groups re-aggregated, a no-op for a single-country portfolio).
+        """
+        if self._plt is not None:
+            return
+        with_country = self.losses.withColumn("Country", country_of("LocationName"))
+        rolled = with_country.groupBy("Perspective", *plt_ops.PLT_KEYS, "Country").agg(
+            F.sum("Loss").alias("Loss"), F.count(F.lit(1)).alias("Rows")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        self._countries = rolled.groupBy("Perspective", "Country").agg(F.sum("Rows").alias("Rows"))
+        self._plt = rolled.groupBy("Perspective", *plt_ops.PLT_KEYS).agg(F.sum("Loss").alias("Loss")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        self._rolled = rolled
+
     @property
     def plt(self) -> DataFrame:
-        if self._plt is None:
-            self._plt = plt_ops.rollup(self.losses, plt_ops.PLT_KEYS, ["Perspective"]).persist(StorageLevel.MEMORY_AND_DISK)
+        self._build()
         return self._plt
 
+    def country_rows(self) -> DataFrame:
+        """Rows per perspective and country, from the shared rollup."""
+        self._build()
+        return self._countries
+
     def ep(self, level: str) -> DataFrame:
         """EP table of both perspectives at one level, computed once and kept (48 rows per curve)."""
         if level not in self._ep:
@@ -112,6 +162,7 @@ class ReportBuilder:
     def materialize(self, levels=("Lob", "Portfolio")) -> None:
         """Fill the persisted rollup and EP tables once, before slice jobs share them."""
         self.plt.count()
+        self._rolled.unpersist()
         for level in levels:
             self.ep(level).count()
 
@@ -120,6 +171,7 @@ class ReportBuilder:
             df.unpersist()
         if self._plt is not None:
             self._plt.unpersist()
+            self._rolled.unpersist()
 
     def frame(self, sl: Slice) -> DataFrame:
         plt = self.plt.where(F.col("Perspective") == sl.perspective)
@@ -196,7 +248,7 @@ def run_report(
     """
     builder = ReportBuilder(spark, gu_path, gr_path, s)
     if country is None:
-        rows = country_rows_query_from(builder.losses)
+        rows = builder.country_rows()
         try:
             country = resolve_country(rows, None, strict=True)
         except Exception as finding:  # more than one country: a finding, not a silent pick
@@ -206,9 +258,9 @@ def run_report(
             warnings.warn(f"{finding}; using {country!r}", stacklevel=2)
     root = f"{output_folder.rstrip('/')}/{prefix}{country}"
     signature = json.dumps({"gu": gu_path, "gr": gr_path, "country": country, "settings": repr(s)}, sort_keys=True)
-    same_run = resume and _fs_exists(spark, f"{root}/_run/_SUCCESS") and spark.read.text(f"{root}/_run").first()[0] == signature
+    same_run = resume and _read_small_text(spark, f"{root}/_run") == signature
     if not same_run:
-        spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/_run")
+        _write_small_text(spark, f"{root}/_run", signature)
     resumed = {sl.name: same_run and _fs_exists(spark, f"{slice_path(root, sl)}/_SUCCESS") for sl in all_slices()}
     todo = [sl for sl in all_slices() if not resumed[sl.name]]
 
@@ -265,12 +317,6 @@ def manifest(spark: SparkSession, root: str, country: str, resumed: dict[str, bo
     return out
 
 
-def country_rows_query_from(losses: DataFrame) -> DataFrame:
-    from perilscope.functions.columns import country_of
-
-    return losses.groupBy("Perspective", country_of("LocationName").alias("Country")).agg(F.count("*").alias("Rows"))
-
-
 def report_bundle(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Run the whole report into a fresh folder under the checkpoint folder; return the manifest."""
     out = work_dir(spark, f"report_bundle/{uuid.uuid4().hex}")
