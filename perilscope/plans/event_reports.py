@@ -53,12 +53,13 @@ def aal_summary(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT)
 
 def period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per perspective, line and period: occurrences, largest event loss and total loss."""
-    ev = event_losses(tables.both(spark, data_dir), ["Perspective", "LobName"], dated=True)
-    return ev.groupBy("Perspective", "LobName", "PeriodId").agg(
-        F.count("*").alias("EventCount"),
-        F.max("Loss").alias("MaxEventLoss"),
-        F.sum("Loss").alias("TotalLoss"),
-    )
+    def per_table(t: DataFrame) -> DataFrame:
+        ev = event_losses(t, ["LobName"], dated=True)
+        return ev.groupBy("LobName", "PeriodId").agg(
+            F.count("*").alias("EventCount"), F.max("Loss").alias("MaxEventLoss"), F.sum("Loss").alias("TotalLoss")
+        )
+
+    return tables.per_perspective(spark, data_dir, per_table)
 
 
 def split_date_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ and returns a lazy DataFrame. Perspective GU reads ``gu_losses`` and GR reads
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from perilscope.functions.columns import lob_id_of
 from perilscope.operators import plt as plt_ops
@@ -32,7 +31,7 @@ def ep_by_lob_from(losses: DataFrame, s: ReportSettings = DEFAULT, by: tuple[str
 
 def ep_by_lob(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Exceedance-probability table per perspective and line (48 rows per line present)."""
-    out = ep_by_lob_from(tables.both(spark, data_dir), s)
+    out = tables.per_perspective(spark, data_dir, lambda t: ep_by_lob_from(t, s, by=()))
     return sort_bounded(out, "Perspective", "LobId", ep_type_order(), "pos").drop("pos")
 
 
@@ -44,29 +43,25 @@ def ep_portfolio_from(losses: DataFrame, s: ReportSettings = DEFAULT, by: tuple[
 
 def ep_portfolio(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Portfolio exceedance-probability table per perspective (48 rows each)."""
-    out = ep_portfolio_from(tables.both(spark, data_dir), s)
+    out = tables.per_perspective(spark, data_dir, lambda t: ep_portfolio_from(t, s, by=()))
     return sort_bounded(out, "Perspective", ep_type_order(), "pos").drop("pos")
 
 
 def lob_stats(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """AAL per perspective and line name as written, gross statistics from gross input."""
-    return stats_ops.lob_stats(tables.both(spark, data_dir), s.periods, ["Perspective"], s.lob_names)
+    return tables.per_perspective(spark, data_dir, lambda t: stats_ops.lob_stats(t, s.periods, (), s.lob_names))
 
 
 def portfolio_stats(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Portfolio AAL per perspective; an empty perspective still gets its row with 0."""
-    per = stats_ops.portfolio_stats(tables.both(spark, data_dir), s.periods, ["Perspective"])
-    spine = spark.range(1).select(F.explode(F.array(F.lit("GU"), F.lit("GR"))).alias("Perspective"))
-    return spine.join(per, "Perspective", "left").select(
-        "Perspective", F.coalesce("AAL", F.lit(0.0)).alias("AAL"), "Std", "CV"
-    )
+    return tables.per_perspective(spark, data_dir, lambda t: stats_ops.portfolio_stats(t, s.periods))
 
 
 def plt_by_lob(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Period loss table by line: one row per event occurrence and line, per perspective."""
-    return plt_ops.plt_by_lob(tables.both(spark, data_dir), ["Perspective"])
+    return tables.per_perspective(spark, data_dir, plt_ops.plt_by_lob)
 
 
 def plt_portfolio(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Portfolio period loss table: one row per event occurrence, every line included."""
-    return plt_ops.plt_portfolio(tables.both(spark, data_dir), ["Perspective"])
+    return tables.per_perspective(spark, data_dir, plt_ops.plt_portfolio)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perilscope.sources import (
     read_external_event_losses,
@@ -40,3 +43,13 @@ def external(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_load_columns(spark, table_path(data_dir, "load_columns"))
+
+
+def per_perspective(spark: SparkSession, data_dir: str, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``fn`` to each perspective's losses and stack the results under a leading ``Perspective``.
+
+    For aggregations this keeps the perspective label out of the per-row hash
+    keys: each table is aggregated on its own and only result rows are tagged.
+    """
+    parts = [fn(reader(spark, data_dir)).select(F.lit(p).alias("Perspective"), "*") for p, reader in (("GU", gu), ("GR", gr))]
+    return parts[0].unionByName(parts[1])
