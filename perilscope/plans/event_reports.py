@@ -138,7 +138,7 @@ def location_max_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aal_by_peril_region(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """AAL per perspective, peril and region as written."""
-    return tables.both(spark, data_dir).groupBy("Perspective", "Peril", "Region").agg(_aal("Loss", s).alias("AAL"))
+    return tables.per_perspective(spark, data_dir, lambda t: t.groupBy("Peril", "Region").agg(_aal("Loss", s).alias("AAL")))
 
 
 def gross_to_ground_up(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
@@ -236,15 +236,14 @@ def monthly_event_loss(spark: SparkSession, data_dir: str, s: ReportSettings = D
 
 def late_loss_rows(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Rows booked more than ``days`` after their event, per perspective and line."""
-    both = tables.both(spark, data_dir)
     lag = F.unix_micros("LossDate") - F.unix_micros("EventDate")
     late = lag > F.lit(days * 86400 * 1_000_000)
-    out = both.groupBy("Perspective", "LobName").agg(
+    out = tables.per_perspective(spark, data_dir, lambda t: t.groupBy("LobName").agg(
         F.count(F.when(late, 1)).alias("LateRows"),
         F.sum(F.when(late, F.col("Loss"))).alias("LateLoss"),
         F.max(F.when(late, lag)).alias("MaxLagMicros"),
         F.sum("Loss").alias("Total"),
-    ).where(F.col("LateRows") > 0)
+    )).where(F.col("LateRows") > 0)
     return out.select(
         "Perspective", "LobName", "LateRows", "LateLoss",
         F.floor(F.col("MaxLagMicros") / F.lit(86400 * 1_000_000)).cast("int").alias("MaxLagDays"),
@@ -267,9 +266,11 @@ def approx_event_count(spark: SparkSession, data_dir: str, lg_nom_entries: int =
     The sketch is exact below ``2**lg_nom_entries`` distinct values and has a
     relative standard error of about ``1/sqrt(2**lg_nom_entries)`` above it.
     """
-    both = tables.both(spark, data_dir)
-    sk = both.groupBy("Perspective", "LobName").agg(F.theta_sketch_agg("EventId", lg_nom_entries).alias("sk"))
-    return sk.select("Perspective", "LobName", F.round(F.theta_sketch_estimate("sk")).cast("bigint").alias("Events"))
+    def per_table(t: DataFrame) -> DataFrame:
+        sk = t.groupBy("LobName").agg(F.theta_sketch_agg("EventId", lg_nom_entries).alias("sk"))
+        return sk.select("LobName", F.round(F.theta_sketch_estimate("sk")).cast("bigint").alias("Events"))
+
+    return tables.per_perspective(spark, data_dir, per_table)
 
 
 def loss_step_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +291,10 @@ def loss_step_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries of the loss data (text before the first underscore of LocationName) with row shares."""
-    both = tables.both(spark, data_dir)
-    c = both.groupBy("Perspective", country_of("LocationName").alias("Country")).agg(F.count("*").alias("Rows"))
+    c = tables.per_perspective(
+        spark, data_dir, lambda t: t.groupBy(country_of("LocationName").alias("Country")).agg(F.count("*").alias("Rows"))
+    )
+    # One row per perspective and country: the window runs over that small table.
     share = F.col("Rows") / F.sum("Rows").over(Window.partitionBy("Perspective"))
     return c.select("Perspective", "Country", "Rows", share.alias("Share"))
 

@@ -108,8 +108,8 @@ def account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_loss_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss rows whose LocationId matches no LOCNUM of the exposure file, per location and perspective."""
-    both = tables.both(spark, data_dir).where(F.col("LocationId").isNotNull())
-    per = both.groupBy("Perspective", "LocationId").agg(F.count("*").alias("Rows"), F.sum("Loss").alias("Loss"))
+    per = tables.per_perspective(spark, data_dir, lambda t: t.where(F.col("LocationId").isNotNull())
+                                 .groupBy("LocationId").agg(F.count("*").alias("Rows"), F.sum("Loss").alias("Loss")))
     known = tables.locations(spark, data_dir).select(F.col("LOCNUM").alias("LocationId")).where(F.col("LocationId").isNotNull()).distinct()
     return per.join(known, "LocationId", "left_anti").select("Perspective", "LocationId", "Rows", "Loss")
 

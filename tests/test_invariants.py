@@ -116,3 +116,24 @@ def test_multiset_comparison_matches_counter(spark):
     got = Counter((r["Source"], key(r)) for r in detail)
     want = Counter({("File1", k): n for k, n in (cl - cr).items()}) + Counter({("File2", k): n for k, n in (cr - cl).items()})
     assert got == want
+
+
+def test_orphan_locations_found_when_exposure_lacks_them(spark, small_dir, scratch_dir):
+    import os
+    from collections import Counter
+
+    from perilscope.plans.exposure_reports import orphan_loss_locations
+
+    for name in ("gu_losses", "gr_losses"):
+        spark.read.parquet(tables.table_path(small_dir, name)).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    # Drop every location whose number is below 300 from the exposure copy, so their losses become orphans.
+    spark.read.parquet(tables.table_path(small_dir, "locations")).where(F.col("LOCNUM") >= 300) \
+        .write.parquet(os.path.join(scratch_dir, "locations.parquet"))
+    got = {(r["Perspective"], r["LocationId"]): r["Rows"] for r in orphan_loss_locations(spark, scratch_dir).collect()}
+    known = {r["LOCNUM"] for r in spark.read.parquet(os.path.join(scratch_dir, "locations.parquet")).collect()}
+    want = Counter()
+    for p, name in (("GU", "gu_losses"), ("GR", "gr_losses")):
+        for r in spark.read.parquet(tables.table_path(small_dir, name)).select("LocationId").collect():
+            if r["LocationId"] is not None and r["LocationId"] not in known:
+                want[(p, r["LocationId"])] += 1
+    assert got and got == dict(want)
