@@ -240,3 +240,44 @@ def test_unparseable_text_values_become_null(spark, scratch_dir):
     assert got["Street 1"]["EQCV3VAL"] is None and got["Street 1"]["Issue"] is None
     assert got["Street 2 "]["EQCV1VAL"] is None and got["Street 2 "]["Issue"] == "no_values"
     assert got["Street 3"]["LOCNUM"] is None and got["Street 3"]["Issue"] == "no_locnum"
+
+
+def test_curve_csv_export_with_index(spark, small_dir, scratch_dir):
+    from perilscope.plans.curve_reports import full_oep_curve
+    from perilscope.sources.sinks import write_csv
+
+    curve = full_oep_curve(spark, small_dir)
+    path = os.path.join(scratch_dir, "curve_csv")
+    write_csv(curve, path, with_index=True, index_order=[F.asc("LobName"), F.asc("Rank")])
+    back = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    assert back.columns == ["index", *curve.columns]
+    rows = back.orderBy("index").collect()
+    assert [r["index"] for r in rows] == list(range(curve.count()))
+    keys = [(r["LobName"], r["Rank"]) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_headerless_outside_csv_is_named_by_position(spark, small_dir, scratch_dir):
+    from perilscope.sources import read_external_event_losses
+
+    ext = tables.external(spark, small_dir)
+    path = os.path.join(scratch_dir, "ext.csv")
+    (ext.coalesce(1).write.option("header", False).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path + "_dir"))
+    part = [f for f in os.listdir(path + "_dir") if f.endswith(".csv")][0]
+    shutil.copy(os.path.join(path + "_dir", part), path)
+    back = read_external_event_losses(spark, path)
+    assert back.columns == ext.columns
+    assert_same_rows(back.collect(), ext.collect())
+
+
+def test_country_check(spark, small_dir):
+    from perilscope.plans.event_reports import CountryFinding, report_country, resolve_country
+
+    rows = report_country(spark, small_dir)
+    countries = {r["Country"] for r in rows.collect()}
+    assert resolve_country(rows, "XX") == "XX"
+    if len(countries) > 1:
+        with pytest.raises(CountryFinding):
+            resolve_country(rows)
+    assert resolve_country(rows, strict=False) in countries
