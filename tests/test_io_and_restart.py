@@ -281,3 +281,33 @@ def test_country_check(spark, small_dir):
         with pytest.raises(CountryFinding):
             resolve_country(rows)
     assert resolve_country(rows, strict=False) in countries
+
+
+def test_jdbc_load_checks_targets_before_connecting(spark, small_dir):
+    from perilscope.sources.sinks import load_shards_jdbc
+
+    rows = exp.eqdet_rows(tables.locations(spark, small_dir), tables.load_columns(spark, small_dir), shard_size=40)
+    # Made-up database address; the shard count check fails before any connection is made.
+    with pytest.raises(TargetCountError):
+        load_shards_jdbc(rows, "eqdet", ["jdbc:example://db0"], {})
+
+
+def test_quarantine_stream_restart(spark, small_dir, scratch_dir):
+    from perilscope.operators.quality import flag_losses
+    from perilscope.streaming.incremental import run_streaming_quarantine
+
+    src = os.path.join(scratch_dir, "incoming")
+    gu = spark.read.parquet(tables.table_path(small_dir, "gu_losses"))
+    first, second = gu.randomSplit([0.6, 0.4], seed=3)
+    first.write.parquet(os.path.join(src, "a"))
+    table = os.path.join(scratch_dir, "quarantine")
+    run_streaming_quarantine(spark, os.path.join(src, "a"), table)
+    second.write.parquet(os.path.join(src, "b_tmp"))
+    for f in os.listdir(os.path.join(src, "b_tmp")):
+        if f.endswith(".parquet"):
+            shutil.move(os.path.join(src, "b_tmp", f), os.path.join(src, "a", "b_" + f))
+    got = run_streaming_quarantine(spark, os.path.join(src, "a"), table)
+    want = flag_losses(tables.gu(spark, small_dir)).where(F.col("Issue").isNotNull())
+    assert_same_rows(got.collect(), want.collect())
+    clean = spark.read.parquet(os.path.join(table, "conformed", "batch=*"))
+    assert clean.count() + got.count() == gu.count()
