@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.llm import bpe, language_id, packing, quality_rules, toxicity
+from perilscope.llm import bpe, language_id, near_duplicates, packing, quality_rules, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,11 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document by links of a Jaccard similarity of 0.75 or more over runs of five words."""
+    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether fixed limits and the learned rules keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
