@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.llm import bpe, language_id, near_duplicates, packing, quality_rules, toxicity
+from perilscope.llm import bpe, language_id, near_duplicates, packing, quality_rules, toxicity, url_filter, vector_search
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "com/"),
+    url_filter.Rule("block", "example.com/en/"),
+    url_filter.Rule("allow", "www.example.com/en/"),
+    url_filter.Rule("block", "net/es/"),
+    url_filter.Rule("block", "net/fr/"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +70,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     rows = bpe.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
     return rows.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = table(spark, data_dir, "embeddings")
+    return vector_search.nearest(rows, rows.where("vec_id % 100 = 0"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the url of every page is allowed, by rule or by its lexical features."""
+    judged = url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_score")
