@@ -174,7 +174,7 @@ def pair(a: str, b: str) -> list[Column]:
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4) -> DataFrame:
-    """For each row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id reachable by links) and kept.
+    """For each row of ``docs``: doc_id, text_key, n_shingles, component_id (smallest doc_id reachable by links) and kept.
 
     ``kept`` marks the document whose id is its component's. Rows with a null doc_id belong to the component of their
     set, but keep no other row's place and are never kept unless their component has no id at all.
@@ -206,8 +206,16 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4
     lead = classes.join(roots, "id", "left").select("id", "doc_id", F.coalesce("root", "id").alias("root"))
     lowest = lead.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = lead.join(lowest, "root").select(F.col("id").alias("set_key"), "component_id")
-    out = rows.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left")
+    out = rows.select("doc_id", "text_key", "n_shingles", "set_key").join(found, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
-    result = scratch.save(out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")), "result")
+    result = scratch.save(out.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")), "result")
     scratch.drop("sketches", "classes", "members", "placed", "links", "stars-links", "crossing-links")
     return result
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4) -> DataFrame:
+    """``docs`` with one document of each group: the one that ``kept`` marks, and of rows that repeat it a single one."""
+    kept = group_near_duplicates(docs, percent, miss).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text_key", text_key())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.llm import bpe, language_id, near_duplicates, packing, quality_rules, toxicity, url_filter, vector_search
+from perilscope.llm import bpe, language_id, main_text, near_duplicates, packing, personal_data, quality_rules, toxicity, url_filter, vector_search
 
 
 URL_RULES = [
@@ -41,7 +41,7 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document by links of a Jaccard similarity of 0.75 or more over runs of five words."""
-    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text_key")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the url of every page is allowed, by rule or by its lexical features."""
     judged = url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    text = main_text.extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return text.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the known kinds, and all spans."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written(F.col("known")), 256).alias("base_sha256"), personal_data.written(F.concat("known", "learned")).alias("spans"))
