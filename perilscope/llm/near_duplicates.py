@@ -5,9 +5,11 @@ documents are linked if their sets' Jaccard similarity reaches the threshold.
 
 1. Documents with equal sets form one class; from here on classes stand for their documents.
 2. Classes that agree in one of the signature's bands share a bucket.
-3. Every class is compared with two random members of each of its buckets. The links found join nearly
-   all of a large group, so the second pass has few pairs left: those in one bucket that are not
-   connected yet. No bucket is expanded into all of its pairs, and none is capped.
+3. Every class is compared with two members of each of its buckets: the one that shares buckets with most
+   classes, which lies at the centre of a group, and a random one. The links found join nearly all of a
+   large group. The second pass takes what shares a bucket and is not connected yet: as pairs in buckets of
+   up to ``SMALL`` classes, so that pairs grow with the classes, and in larger ones block against block,
+   where full sets are compared inside a task and only links leave it. No bucket is capped.
 4. A pair's signatures are compared batch by batch; the pair is dropped once the posterior probability
    of reaching the threshold falls below the chosen miss probability. The rest are compared exactly.
 
@@ -33,6 +35,8 @@ RUN = 5
 BANDS, ROWS = 32, 5
 #: Signature values compared before each look at the posterior.
 BATCH = 32
+#: Classes in a bucket up to which its pairs are listed; and set members of one side of a block.
+SMALL, BLOCK = 64, 1_000_000
 
 _random = np.random.default_rng(11)
 _PLACE = _random.integers(0, 2**63, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -154,21 +158,77 @@ class Linker:
     def side(self, name: str, *columns: str) -> DataFrame:
         return self.classes.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
+    def texts(self, ids: DataFrame) -> DataFrame:
+        """``id`` and the text that stands for the class."""
+        texts = self.docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
+        return texts.join(self.classes.join(ids.distinct(), "id").select("id", "doc_id", "text_key"), ["doc_id", "text_key"]).select("id", "text").dropDuplicates(["id"])
+
+    def block_links(self, placed: DataFrame, large: DataFrame, name: str) -> DataFrame:
+        """Links between what is not connected yet in large buckets: ``large`` has bucket, largest (root), members and apart.
+
+        ``members`` and ``apart`` (those outside of the largest root) are sums of set sizes and give the number of blocks.
+        """
+        rows = placed.join(large, "bucket").withColumns({"m": F.ceil(F.col("members") / BLOCK), "q": F.ceil(F.col("apart") / BLOCK)})
+        block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))
+        one = rows.select("bucket", "id", "root", F.lit(False).alias("asks"), block("m").alias("m"), every("q").alias("q"))
+        other = rows.where("root != largest").select("bucket", "id", "root", F.lit(True).alias("asks"), every("m").alias("m"), block("q").alias("q"))
+        sets = self.scratch.save(self.texts(rows.select("id")).select("id", F.arrow_udf(_packed_shingles, "binary")("text").alias("runs")), f"{name}-sets")
+        percent = self.percent
+
+        def compare(table: pa.Table) -> pa.Table:
+            return linked_in_block(table, percent)
+
+        both = one.union(other).join(sets, "id").select("bucket", "m", "q", "id", "root", "asks", "runs")
+        found = self.scratch.save(both.groupBy("bucket", "m", "q").applyInArrow(compare, "a long, b long").distinct(), f"{name}-links")
+        self.scratch.drop(f"{name}-sets")
+        return found
+
     def links(self, pairs: DataFrame, name: str) -> DataFrame:
         """Those of the distinct pairs (a, b) that reach the threshold, as a written table."""
         signed = pairs.join(self.side("a", "signature"), "a").join(self.side("b", "signature"), "b")
         likely = signed.where(may_reach(F.col("signature_a"), F.col("signature_b"), self.percent / 100, self.miss)).select("a", "b")
         likely = self.scratch.save(likely, f"{name}-likely")
-        needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-        texts = self.docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
-        texts = texts.join(self.classes.join(needed, "id").select("id", "doc_id", "text_key"), ["doc_id", "text_key"]).select("id", "text").dropDuplicates(["id"])
-        texts = self.scratch.save(texts, f"{name}-texts")
+        texts = self.scratch.save(self.texts(likely.select(F.col("a").alias("id")).union(likely.select("b"))), f"{name}-texts")
         both = likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("s")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("t")), "b")
         found = self.scratch.save(both.where(reaches(F.col("s"), F.col("t"), self.percent)).select("a", "b"), f"{name}-links")
         self.scratch.drop(f"{name}-texts", f"{name}-likely")
         return found
 
 
+def _packed_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(t.as_py()).tobytes() for t in texts], pa.binary())
+
+
+def linked_in_block(table: pa.Table, percent: int) -> pa.Table:
+    """For each asking row of a block, one link to each other root that it reaches."""
+    ids, roots, asks = (table[c].to_numpy() for c in ("id", "root", "asks"))
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["runs"]]
+    sizes = np.array([len(x) for x in sets])
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # Runs that one row alone has add nothing to an intersection.
+    common = np.bincount(column) > 1
+    keep = common[column]
+    column, row = (np.cumsum(common) - 1)[column[keep]], row[keep]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    width = max(256, 8_000_000 // len(sets))
+    for begin in range(0, int(common.sum()), width):
+        a, b = np.searchsorted(column, (begin, begin + width))
+        part = np.zeros((len(sets), width), np.float32)
+        part[row[a:b], column[a:b] - begin] = 1
+        shared += part[left] @ part[right].T
+    union = sizes[left][:, None] + sizes[right][None, :] - shared
+    x, y = np.nonzero((100 * shared >= percent * union) & (roots[left][:, None] != roots[right][None, :]))
+    x, y = left[x], right[y]
+    _, first = np.unique(np.stack((x, roots[y])), axis=1, return_index=True)
+    a, b = ids[x[first]], ids[y[first]]
+    return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
+
+
 def pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -182,25 +242,30 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     rows = scratch.save(sketches(docs), "sketches")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    grouped = rows.where("set_key is not null").groupBy(F.col("set_key").alias("id")).agg(first, F.first("signature").alias("signature"), F.first("bands").alias("bands"))
-    classes = scratch.save(grouped.select("id", "first.doc_id", "first.text_key", "signature", "bands"), "classes")
+    grouped = rows.where("set_key is not null").groupBy(F.col("set_key").alias("id")).agg(first, F.first("signature").alias("signature"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
+    classes = scratch.save(grouped.select("id", "first.doc_id", "first.text_key", "signature", "bands", "size"), "classes")
 
-    exploded = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    exploded = classes.select("id", "size", F.explode("bands").alias("bucket"))
+    shared = exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = scratch.save(exploded.join(shared, "bucket"), "members")
 
     linker = Linker(docs, classes, scratch, percent, miss)
-    pivots = members.groupBy("bucket").agg(*[F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"].alias(f"p{k}") for k in (1, 2)])
+    company = scratch.save(members.groupBy("id").agg(F.sum("n").alias("company")), "company")
+    central = F.max(F.struct("company", "id"))["id"]
+    other = F.min(F.struct(F.xxhash64("id"), "id"))["id"]
+    pivots = members.join(company, "id").groupBy("bucket").agg(central.alias("p1"), other.alias("p2"))
     stars = members.join(pivots, "bucket").select("id", F.explode(F.array("p1", "p2")).alias("pivot")).where("id != pivot")
     links = linker.links(stars.select(*pair("id", "pivot")).distinct(), "stars")
     roots = connected_components(links, scratch, "stars")
 
-    placed = scratch.save(members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root")), "placed")
-    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("parts")).where("parts > 1").select("bucket", "largest")
-    apart = placed.join(largest, "bucket").where("root != largest").select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    placed = scratch.save(members.join(roots, "id", "left").select("bucket", "id", "size", F.coalesce("root", "id").alias("root")), "placed")
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    open_ = parts.groupBy("bucket").agg(F.max(F.struct("n", "root", "size")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("size").alias("members")).where("parts > 1")
+    open_ = scratch.save(open_.select("bucket", F.col("most.root").alias("largest"), "n", "members", (F.col("members") - F.col("most.size")).alias("apart")), "open")
+    small, large = open_.where(F.col("n") <= SMALL).select("bucket", "largest"), open_.where(F.col("n") > SMALL).drop("n")
+    apart = placed.join(small, "bucket").where("root != largest").select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
     crossing = apart.join(placed, "bucket").where("root != other_root").select(*pair("id", "other")).distinct()
-    links = scratch.save(links.union(linker.links(crossing, "crossing")), "links")
+    links = scratch.save(links.union(linker.links(crossing, "crossing")).union(linker.block_links(placed, large, "blocks")), "links")
     roots = connected_components(links, scratch, "links")
 
     lead = classes.join(roots, "id", "left").select("id", "doc_id", F.coalesce("root", "id").alias("root"))
@@ -209,7 +274,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4
     out = rows.select("doc_id", "text_key", "n_shingles", "set_key").join(found, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     result = scratch.save(out.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")), "result")
-    scratch.drop("sketches", "classes", "members", "placed", "links", "stars-links", "crossing-links")
+    scratch.drop("sketches", "classes", "members", "company", "placed", "open", "links", "stars-links", "crossing-links", "blocks-links")
     return result
 
 
