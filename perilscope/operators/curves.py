@@ -201,19 +201,19 @@ def exceedance_curve_decimal(periods: DataFrame, keys: Sequence[str], n_periods:
 
     With ``c = k/N`` the tail sum telescopes to one division:
     ``TCE[k] = L[k] + sum_{j<k} (L[j] - L[j+1]) * (2j + 1) / (2k)``, so the
-    numerator is an exact decimal running sum and only ``/ 2k`` rounds (at 15
-    places). ``RP = N/k`` is divided at 31 places. Both are returned as
-    decimal(38,18); ``RP`` also stays a double (``RPd``) for selection.
+    numerator is an exact decimal running sum and only ``/ 2k`` rounds (at 18
+    places). ``RP = N/k`` is divided at 27 places. Losses keep ten decimals.
+    Both are returned as decimal(38,18); ``RP`` also stays a double (``RPd``) for selection.
     """
     w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("L"), F.asc("PeriodId"))
-    df = periods.select(*keys, "PeriodId", F.col("L").cast("decimal(22,2)").alias("L"), F.row_number().over(w).alias("k"))
-    kd = F.col("k").cast("decimal(12,0)")
-    step = (F.col("L") - F.lead("L").over(w)) * (kd * F.lit(2) + F.lit(1)).cast("decimal(12,0)")
+    df = periods.select(*keys, "PeriodId", F.col("L").cast("decimal(25,10)").alias("L"), F.row_number().over(w).alias("k"))
+    kd = F.col("k").cast("decimal(11,0)")
+    step = (F.col("L") - F.lead("L").over(w)) * (kd * F.lit(2) + F.lit(1)).cast("decimal(11,0)")
     df = df.withColumn("step", step)
-    num = F.coalesce(F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("decimal(22,2)"))
-    df = df.withColumn("num", num.cast("decimal(22,2)"))
-    tce = F.col("L") + F.col("num") / (kd * F.lit(2)).cast("decimal(12,0)")
-    rp = F.lit(n_periods).cast("decimal(25,18)") / kd
+    num = F.coalesce(F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("decimal(30,10)"))
+    df = df.withColumn("num", num.cast("decimal(30,10)"))
+    tce = F.col("L") + F.col("num") / (kd * F.lit(2)).cast("decimal(11,0)")
+    rp = F.lit(n_periods).cast("decimal(29,18)") / kd
     return df.select(
         *keys,
         "k",

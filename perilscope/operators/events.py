@@ -48,11 +48,12 @@ def period_losses(events: DataFrame, by: Sequence[str] = (), loss: str = "Loss")
     )
 
 
-def stack_bases(periods: DataFrame, by: Sequence[str] = (), bases: Sequence[str] = ("OEP", "AEP")) -> DataFrame:
+def stack_bases(periods: DataFrame, by: Sequence[str] = (), bases: Sequence[str] = ("OEP", "AEP"),
+                kind: str = "double") -> DataFrame:
     """Long form ``(by..., PeriodId, Basis, L)`` so one window ranks both curves.
 
     Built with ``explode`` rather than ``unpivot``: a generator keeps the
     input's hash partitioning, so the curve windows reuse it.
     """
-    pairs = F.array(*[F.struct(F.lit(b).alias("Basis"), F.col(b).cast("double").alias("L")) for b in bases])
+    pairs = F.array(*[F.struct(F.lit(b).alias("Basis"), F.col(b).cast(kind).alias("L")) for b in bases])
     return periods.select(*by, "PeriodId", F.explode(pairs).alias("_b")).select(*by, "PeriodId", "_b.Basis", "_b.L")

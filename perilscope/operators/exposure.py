@@ -19,8 +19,6 @@ from perilscope.schemas import COVERAGE_COLUMNS
 
 # Loss type of each coverage value position, and the label of each loss type.
 LOSSTYPE_LABELS = {1: 7, 2: 8, 3: 9}
-# Coverage mode: 3 for loss type 2 (contents), 0 otherwise.
-COVGMODE_BY_LOSSTYPE = {2: 3}
 
 
 def coverage_rows(locations: DataFrame, peril: int = 1, id_name: str = "LOCCVGID") -> DataFrame:
@@ -33,9 +31,9 @@ def coverage_rows(locations: DataFrame, peril: int = 1, id_name: str = "LOCCVGID
         raise ValueError(f"unknown peril {peril}; expected one of {sorted(COVERAGE_COLUMNS)}")
     value_cols = COVERAGE_COLUMNS[peril]
     carried = [c for c in locations.columns if c not in value_cols]
-    numbered = number_rows(locations, [F.asc("LOCNUM")], "_locrow")
     entries = F.array(*[F.struct(F.lit(i + 1).alias("losstype"), F.col(c).cast("double").alias("Value")) for i, c in enumerate(value_cols)])
-    long = numbered.select(*carried, "_locrow", F.explode(entries).alias("_e"))
+    long = locations.select(*carried, F.explode(entries).alias("_e"))
+    long = number_rows(long, [F.asc("LOCNUM"), F.asc("_e.losstype")], id_name)
     label = F.try_element_at(F.create_map(*[x for k, v in LOSSTYPE_LABELS.items() for x in (F.lit(k), F.lit(v))]), F.col("_e.losstype"))
     mode = F.when(F.col("_e.losstype") == 2, F.lit(3)).otherwise(F.lit(0))
     return long.select(
@@ -44,7 +42,7 @@ def coverage_rows(locations: DataFrame, peril: int = 1, id_name: str = "LOCCVGID
         F.col("_e.Value").alias("Value"),
         mode.cast("int").alias("COVGMODE"),
         label.cast("int").alias("labelid"),
-        ((F.col("_locrow") - 1) * F.lit(len(value_cols)) + F.col("_e.losstype")).cast("bigint").alias(id_name),
+        id_name,
     )
 
 

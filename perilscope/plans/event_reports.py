@@ -306,12 +306,12 @@ class CountryFinding(ValueError):
 def resolve_country(country_rows: DataFrame, country: str | None = None, strict: bool = True) -> str:
     """The report's country: the caller's, else the one with most rows over both perspectives.
 
-    Only the small per-country count table reaches the driver. With more than
-    one country present, ``strict`` raises a :class:`CountryFinding` naming them.
+    The driver receives the ten largest countries. With more than one country
+    present, ``strict`` raises a :class:`CountryFinding` naming these.
     """
     if country is not None:
         return country
-    counts = country_rows.groupBy("Country").agg(F.sum("Rows").alias("n")).orderBy(F.desc("n"), "Country").collect()
+    counts = country_rows.groupBy("Country").agg(F.sum("Rows").alias("n")).where("Country is not null").orderBy(F.desc("n"), "Country").limit(10).collect()
     if not counts:
         raise CountryFinding("no rows to take a country from")
     if len(counts) > 1 and strict:

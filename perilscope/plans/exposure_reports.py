@@ -9,13 +9,14 @@ from perilscope.operators import exposure as exp
 from perilscope.plans import tables
 from perilscope.schemas import COVERAGE_COLUMNS
 from perilscope.settings import ReportSettings
+from perilscope.sources.common import MALFORMED
 
 DEFAULT = ReportSettings()
 _ALL_VALUES = [*COVERAGE_COLUMNS[1], *COVERAGE_COLUMNS[2]]
 
 
 def flag_locations(locations: DataFrame) -> DataFrame:
-    """Every location row with ``Issue``: no_locnum, repeated, no_values or negative_value (first match).
+    """Every location row with ``Issue``: no_locnum, repeated, malformed_value (text deliveries), no_values or negative_value (first match).
 
     Of the rows sharing a LOCNUM exactly one stays unflagged: the one with the
     smallest scan id, found by a (map-side combined) ``min`` per LOCNUM and a
@@ -29,9 +30,11 @@ def flag_locations(locations: DataFrame) -> DataFrame:
     for c in _ALL_VALUES:
         no_values = no_values & (F.col(c).isNull() | (F.col(c) == 0))
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
+    malformed = F.col(MALFORMED).isNotNull() if MALFORMED in locations.columns else F.lit(False)
     issue = (
         F.when(F.col("LOCNUM").isNull(), F.lit("no_locnum"))
         .when(F.col("_rid") != F.col("_keep"), F.lit("repeated"))
+        .when(malformed, F.lit("malformed_value"))
         .when(no_values, F.lit("no_values"))
         .when(negative, F.lit("negative_value"))
     )
@@ -69,8 +72,9 @@ def eqdet_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT)
 
 
 def _unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Rows sharing a LOCNUM are copies of one location; keep one of each.
-    return tables.locations(spark, data_dir).dropDuplicates(["LOCNUM"])
+    # Rows sharing a LOCNUM are copies of one location; keep one of each. Rows without a LOCNUM are no copies.
+    own = F.when(F.col("LOCNUM").isNull(), F.monotonically_increasing_id())
+    return tables.locations(spark, data_dir).withColumn("_own", own).dropDuplicates(["LOCNUM", "_own"]).drop("_own")
 
 
 def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def ratio_training_rows(gu: DataFrame, gr: DataFrame, locations: DataFrame) -> D
     ).where(F.col("LocationId").isNotNull())
     kv = both.groupBy(*keys).agg(F.sum("g").alias("GU"), F.sum("r").alias("GR"))
     kv = kv.where(F.col("GU") > 0)
-    ratio = F.least(F.greatest(F.coalesce(F.col("GR"), F.lit(0.0)) / F.col("GU"), F.lit(0.0)), F.lit(1.0))
+    ratio = F.coalesce(F.col("GR"), F.lit(0.0)) / F.col("GU")
     out = kv.withColumn("Ratio", ratio).join(_location_values(locations), "LocationId", "left")
     return out.withColumn("LossBand", _decade(F.col("GU"))).withColumn(
         "DamageBand", F.coalesce(_decade(F.col("GU") / _peril_value(F.col("Peril")) * F.lit(1000.0)), F.lit(-99))

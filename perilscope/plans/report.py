@@ -22,6 +22,7 @@ the others in overwrite mode, so leftovers of a stopped attempt (uncommitted
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 import warnings
@@ -103,6 +104,16 @@ def _write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def _input_state(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and times of an input's files, so that changed data is another run."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 class ReportBuilder:
     """Builds every slice of the report from one persisted line PLT."""
 
@@ -125,7 +136,8 @@ class ReportBuilder:
         """
         if self._plt is not None:
             return
-        with_country = self.losses.withColumn("Country", country_of("LocationName"))
+        # A name without an underscore names no country; as a key of its own it would keep the rollup from reducing.
+        with_country = self.losses.withColumn("Country", F.when(F.contains("LocationName", F.lit("_")), country_of("LocationName")))
         rolled = with_country.groupBy("Perspective", *plt_ops.PLT_KEYS, "Country").agg(
             F.sum("Loss").alias("Loss"), F.count(F.lit(1)).alias("Rows")
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -238,12 +250,12 @@ def run_report(
     up to ``parallel_slices`` slice jobs run at once.
 
     By default every slice is written in overwrite mode, replacing earlier
-    output of the report. With ``resume`` a stopped run is continued: the
-    run's signature (inputs, settings, country) is recorded in
-    ``<root>/_run`` at the start, and when it matches, a slice whose folder
-    holds the ``_SUCCESS`` marker that Spark's job commit writes after every
-    file is in place is kept; any other slice is rewritten in overwrite mode,
-    which clears whatever a stopped attempt left there. The manifest is read
+    output of the report. With ``resume`` a stopped run is continued: a fresh
+    run records its signature (inputs with their files' sizes and times,
+    settings, country) and a new run id in ``<root>/_run``, and notes every
+    slice that it has finished under that id. When the signature matches,
+    slices noted under the recorded id are kept; any other slice, also one
+    that an earlier run finished, is rewritten in overwrite mode. The manifest is read
     back from the written slices in one job at the end.
     """
     builder = ReportBuilder(spark, gu_path, gr_path, s)
@@ -257,15 +269,20 @@ def run_report(
             country = resolve_country(rows, None, strict=False)
             warnings.warn(f"{finding}; using {country!r}", stacklevel=2)
     root = f"{output_folder.rstrip('/')}/{prefix}{country}"
-    signature = json.dumps({"gu": gu_path, "gr": gr_path, "country": country, "settings": repr(s)}, sort_keys=True)
-    same_run = resume and _read_small_text(spark, f"{root}/_run") == signature
+    inputs = [(path, _input_state(spark, path)) for path in (gu_path, gr_path)]
+    signature = json.dumps({"inputs": inputs, "country": country, "settings": repr(s)}, sort_keys=True)
+    recorded = json.loads(_read_small_text(spark, f"{root}/_run") or "{}") if resume else {}
+    same_run = recorded.get("signature") == signature
+    run_id = recorded["id"] if same_run else uuid.uuid4().hex
     if not same_run:
-        _write_small_text(spark, f"{root}/_run", signature)
-    resumed = {sl.name: same_run and _fs_exists(spark, f"{slice_path(root, sl)}/_SUCCESS") for sl in all_slices()}
+        _write_small_text(spark, f"{root}/_run", json.dumps({"signature": signature, "id": run_id}))
+    finished = {sl.name: f"{root}/_finished/{run_id}/{sl.name}" for sl in all_slices()}
+    resumed = {name: same_run and _fs_exists(spark, path) for name, path in finished.items()}
     todo = [sl for sl in all_slices() if not resumed[sl.name]]
 
     def write(sl: Slice) -> None:
         _write_slice(builder.frame(sl), slice_path(root, sl), ["LobName"] if (sl.product == "EP" and sl.level == "Lob") else [])
+        _write_small_text(spark, finished[sl.name], "")
         if on_slice:
             on_slice(sl)
 

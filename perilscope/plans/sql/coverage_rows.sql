@@ -1,10 +1,10 @@
 -- Earthquake coverage rows with dense ids in LOCNUM order, ties by loss type.
-WITH n AS (SELECT *, row_number() OVER (ORDER BY LOCNUM) AS r FROM locations), long AS (
-    SELECT n.*, u.losstype, u.Value FROM n,
+WITH long AS (
+    SELECT n.*, u.losstype, u.Value FROM locations AS n,
     LATERAL (VALUES (1, EQCV1VAL), (2, EQCV2VAL), (3, EQCV3VAL)) AS u(losstype, Value)
 )
 SELECT LOCNUM, ACCNTNUM, LOCNAME, CNTRYCODE, POSTALCODE, LATITUDE, LONGITUDE, BLDGCLASS, OCCTYPE, YEARBUILT, NUMSTORIES,
        WSCV1VAL, WSCV2VAL, WSCV3VAL, CAST(losstype AS INTEGER) AS losstype, CAST(Value AS DOUBLE) AS Value,
        CAST(CASE WHEN losstype = 2 THEN 3 ELSE 0 END AS INTEGER) AS COVGMODE, CAST(losstype + 6 AS INTEGER) AS labelid,
-       CAST((r - 1) * 3 + losstype AS BIGINT) AS LOCCVGID
+       row_number() OVER (ORDER BY LOCNUM, losstype) AS LOCCVGID
 FROM long

@@ -1,6 +1,6 @@
 -- Earthquake coverage rows on the loccvg columns, 30,000 rows per shard.
-WITH n AS (SELECT *, row_number() OVER (ORDER BY LOCNUM) AS r FROM locations), c AS (
-    SELECT n.LOCNUM, u.losstype, u.Value, (n.r - 1) * 3 + u.losstype AS id FROM n,
+WITH c AS (
+    SELECT n.LOCNUM, u.losstype, u.Value, row_number() OVER (ORDER BY n.LOCNUM, u.losstype) AS id FROM locations AS n,
     LATERAL (VALUES (1, EQCV1VAL), (2, EQCV2VAL), (3, EQCV3VAL)) AS u(losstype, Value)
 )
 SELECT CAST((id - 1) // 30000 AS INTEGER) AS Shard, CAST(id AS BIGINT) AS LOCCVGID, CAST(LOCNUM AS BIGINT) AS LOCID,

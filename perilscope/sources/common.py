@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Column of text deliveries that names the values of a row that did not parse.
+MALFORMED = "MalformedColumns"
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns the job needs."""
 
@@ -34,7 +38,8 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False, lenie
     """Cast each declared column to its declared type (ids stored as decimals become bigint).
 
     ``lenient`` uses ``try_cast``: a value that does not parse (in a text
-    delivery) becomes null instead of failing the job.
+    delivery) becomes null instead of failing the job, and the column
+    ``MalformedColumns`` lists the names of such values (null if there are none).
     """
     from pyspark.sql import functions as F
 
@@ -43,4 +48,8 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False, lenie
     if keep_extra:
         declared = {f.name for f in schema.fields}
         cols += [F.col(c) for c in df.columns if c not in declared]
+    if lenient:
+        lost = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+                for f in schema.fields if f.name in df.columns]
+        cols.append(F.nullif(F.concat_ws(",", *lost), F.lit("")).alias(MALFORMED))
     return df.select(*cols)

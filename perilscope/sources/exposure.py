@@ -30,6 +30,6 @@ def read_locations(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     else:
         df = read_table(spark, path)
     require_columns(df, LOCATION_REQUIRED, "location file")
-    # Text values that do not parse become null (and are flagged by the ingest rules) rather than failing the read.
+    # Text values that do not parse become null and are named in a column of their own, which the ingest rules flag.
     return conform(df, LOCATION_SCHEMA, keep_extra=True, lenient=(fmt == "tsv"))
 
