@@ -36,3 +36,9 @@ def write_ingest(flagged: DataFrame, conformed_path: str, quarantine_path: str)
     """Clean rows to the conformed table, flagged rows to the quarantine table (one pass each)."""
     flagged.where(F.col("Issue").isNull()).drop("Issue").write.mode("overwrite").parquet(conformed_path)
     flagged.where(F.col("Issue").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+
+
+def write_flagged(flagged: DataFrame, folder: str) -> DataFrame:
+    """Write the rows in one pass, clean ones to ``Quarantine=false`` and the rest to ``Quarantine=true``, and read them back."""
+    flagged.withColumn("Quarantine", F.col("Issue").isNotNull()).write.partitionBy("Quarantine").parquet(folder)
+    return flagged.sparkSession.read.schema(flagged.schema).parquet(folder).select(flagged.columns)

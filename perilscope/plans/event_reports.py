@@ -17,7 +17,9 @@ from perilscope.operators.events import event_losses, listed_lines, with_periods
 from perilscope.operators.ordering import number_rows, with_previous
 from perilscope.plans import tables
 from perilscope.plans.curve_reports import sample_of
+from perilscope.session import new_folder
 from perilscope.settings import ReportSettings
+from perilscope.sources.sinks import write_csv
 
 DEFAULT = ReportSettings()
 
@@ -32,8 +34,12 @@ def event_loss_table_from(gu: DataFrame) -> DataFrame:
 
 
 def event_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ground-up event loss table, largest loss first."""
-    return event_loss_table_from(tables.gu(spark, data_dir)).orderBy(F.desc_nulls_last("Sum_Loss"), "EventId", "PeriodId")
+    """Ground-up event loss table, largest loss first, kept as Parquet and as CSV."""
+    folder, table = new_folder(spark, "event_loss_table"), event_loss_table_from(tables.gu(spark, data_dir))
+    write_event_loss_table(table, f"{folder}/parquet")
+    saved = spark.read.schema(table.schema).parquet(f"{folder}/parquet")
+    write_csv(saved, f"{folder}/csv")
+    return saved.orderBy(F.desc_nulls_last("Sum_Loss"), "EventId", "PeriodId")
 
 
 def write_event_loss_table(table: DataFrame, parquet_path: str, csv_path: str | None = None) -> None:

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.operators import exposure as exp
+from perilscope.operators.quality import write_flagged
 from perilscope.plans import tables
 from perilscope.schemas import COVERAGE_COLUMNS
+from perilscope.session import new_folder
 from perilscope.settings import ReportSettings
 from perilscope.sources.common import MALFORMED
+from perilscope.sources.sinks import load_shards_parquet
 
 DEFAULT = ReportSettings()
 _ALL_VALUES = [*COVERAGE_COLUMNS[1], *COVERAGE_COLUMNS[2]]
 
 
 def flag_locations(locations: DataFrame) -> DataFrame:
-    """Every location row with ``Issue``: no_locnum, repeated, malformed_value (text deliveries), no_values or negative_value (first match).
+    """Every location row with ``Issue``: no_locnum, repeated, no_values, negative_value or, in text deliveries, malformed_value (first match).
 
     Of the rows sharing a LOCNUM exactly one stays unflagged: the one with the
     smallest scan id, found by a (map-side combined) ``min`` per LOCNUM and a
@@ -34,16 +37,16 @@ def flag_locations(locations: DataFrame) -> DataFrame:
     issue = (
         F.when(F.col("LOCNUM").isNull(), F.lit("no_locnum"))
         .when(F.col("_rid") != F.col("_keep"), F.lit("repeated"))
-        .when(malformed, F.lit("malformed_value"))
         .when(no_values, F.lit("no_values"))
         .when(negative, F.lit("negative_value"))
+        .when(malformed, F.lit("malformed_value"))
     )
     return joined.select(*locations.columns, issue.alias("Issue"))
 
 
 def exposure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location file with declared types and the first broken rule per row."""
-    return flag_locations(tables.locations(spark, data_dir))
+    """The location file with declared types and the first broken rule per row; flagged rows go to a quarantine."""
+    return write_flagged(flag_locations(tables.locations(spark, data_dir)), new_folder(spark, "exposure_ingest"))
 
 
 def coverage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +64,22 @@ def target_column_rules(spark: SparkSession, data_dir: str, s: ReportSettings =
     return exp.target_column_rules(tables.load_columns(spark, data_dir), peril=1, currency=s.currency)
 
 
+def _loaded(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows after one job has replaced every shard's target below ``folder``; folders take nulls as they are."""
+    load_shards_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def loccvg_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
-    """Earthquake coverage rows mapped onto the ``loccvg`` columns, sharded by 30,000 rows."""
-    return exp.loccvg_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), 1, 30000, s.currency)
+    """Earthquake coverage rows loaded into the ``loccvg`` columns, a target for every 30,000 rows."""
+    rows = exp.loccvg_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), 1, 30000, s.currency)
+    return _loaded(rows, new_folder(spark, "loccvg_load"))
 
 
 def eqdet_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
-    """One defaulted earthquake-detail row per location for ``eqdet``, sharded by 10,000 rows."""
-    return exp.eqdet_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), 1, 10000, s.currency)
+    """One defaulted earthquake-detail row per location loaded into ``eqdet``, a target for every 10,000 rows."""
+    rows = exp.eqdet_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), 1, 10000, s.currency)
+    return _loaded(rows, new_folder(spark, "eqdet_load"))
 
 
 def _unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ reliable checkpoint folder for cutting lineage."""
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder of its own for one run of the job ``name``."""
+    return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)

@@ -22,6 +22,8 @@ def test_tab_separated_locations_round_trip(spark, small_dir, scratch_dir):
     (loc.coalesce(1).write.option("sep", "\t").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = read_locations(spark, path, fmt="tsv")
+    assert back.where("MalformedColumns is not null").isEmpty()
+    back = back.drop("MalformedColumns")
     assert back.schema == loc.schema
     assert_same_rows(back.collect(), loc.collect())
 
