@@ -30,7 +30,7 @@ BUCKETS = 1 << 17
 PARTS = (None, 6, 4)
 WIDTHS = (1, 2, 3)
 #: Embedded words that a worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 EDGES = b"\"'.,;:!?()[]#*$%&|<>"
 
 
