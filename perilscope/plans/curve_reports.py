@@ -92,6 +92,12 @@ def ep_decimal(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT)
     return sort_bounded(out, "LobId", ep_type_order(), F.desc_nulls_last("Loss"), "pos").drop("pos")
 
 
+def ep_decimal_gross(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
+    """The table of :func:`ep_decimal` from gross losses."""
+    out = ep_decimal_from(tables.gr(spark, data_dir), s)
+    return sort_bounded(out, "LobId", ep_type_order(), F.desc_nulls_last("Loss"), "pos").drop("pos")
+
+
 def ep_single_lob(spark: SparkSession, data_dir: str, lob: str = "COM", s: ReportSettings = DEFAULT) -> DataFrame:
     """EP table of one line in portfolio shape: dated events, OEP rate rounded, AEP rate not."""
     losses = tables.gu(spark, data_dir).where(F.col("LobName") == lob)
