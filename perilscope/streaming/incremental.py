@@ -1,24 +1,20 @@
 """Structured Streaming versions of the PLT, AAL and ingest checks.
 
-Losses arrive as Parquet files in a folder. Aggregations keep their running
-state in Spark's state store (no watermark, so no row is ever dropped for
-arriving late) and emit, per micro-batch, only the groups that changed
-(``update`` mode). ``foreachBatch`` appends those rows to a versioned log
-table, one folder per batch id written in overwrite mode: replaying a batch
-after a restart rewrites the same folder, so the checkpoint plus the log
-give exactly-once results. The current table is the latest version per key.
+Losses arrive as Parquet files in a folder, in any order. Sums are additive, so each micro-batch writes its
+own partial sums and the table is their total: no state store is needed, no row is dropped for arriving late,
+and a batch replayed after a restart replaces what it wrote before.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from perilscope.operators.plt import typed_plt
 from perilscope.operators.quality import flag_losses
 from perilscope.schemas import LOSS_SCHEMA, PLT_KEYS
 from perilscope.session import work_dir
@@ -48,109 +44,103 @@ def stream_losses(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return conform_losses(raw)
 
 
-def _log_writer(table_path: str, keys: Sequence[str], schema: str, compact_every: int | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/log/batch={batch_id}")
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(batch.sparkSession, table_path, keys, schema, upto=batch_id)
+def _finished(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The completely written sub-folders ``<name>=<batch>`` of ``folder`` by batch id."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return {}
+    found = [s.getPath() for s in fs.listStatus(path(folder))]
+    return {int(p.getName().split("=")[1]): p.toString() for p in found if fs.exists(path(p, "_SUCCESS"))}
 
-    return write
 
+@dataclass(frozen=True)
+class RunningSums:
+    """A table of sums by key, kept as one merged part and the partial sums of the batches after it.
 
-def start_versioned(agg: DataFrame, table_path: str, keys: Sequence[str], schema: str,
-                    trigger_once: bool = True, compact_every: int | None = 20) -> StreamingQuery:
-    """Start an update-mode aggregation that appends changed groups to ``table_path/log``.
-
-    Every ``compact_every`` batches the current state is written as a
-    snapshot, so reading the table never has to go through the whole log.
+    ``schema`` lists the keys and then the summed columns. The parts are merged once the batches hold more
+    rows than the merged part, so that at most two rows are stored for each row of the table. A batch that
+    is replayed replaces its own folder, or is skipped if a merge already holds it.
     """
-    w = agg.writeStream.outputMode("update").foreachBatch(_log_writer(table_path, keys, schema, compact_every)) \
-        .option("checkpointLocation", f"{table_path}/_checkpoint")
-    w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="30 seconds")
-    return w.start()
-
-
-def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/snapshot")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return max(done) if done else None
-
-
-def current_table(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str, upto: int | None = None) -> DataFrame:
-    """Latest version of each key: the newest complete snapshot plus the log batches after it.
-
-    ``upto`` limits the log to batches up to and including that id.
-    """
-    snap = _latest_snapshot(spark, table_path)
-    if snap is not None and upto is not None and snap > upto:
-        snap = None
-    log = spark.read.schema(schema + ", batch bigint").parquet(f"{table_path}/log")
-    if snap is not None:
-        log = log.where(F.col("batch") > snap)
-    if upto is not None:
-        log = log.where(F.col("batch") <= upto)
-    if snap is not None:
-        base = spark.read.schema(schema).parquet(f"{table_path}/snapshot/upto={snap}").withColumn("batch", F.lit(snap).cast("bigint"))
-        log = base.unionByName(log)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-    return latest.select(*keys, "v.*")
-
-
-def compact(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str, upto: int) -> None:
-    """Write the state after batch ``upto`` as ``snapshot/upto=<upto>`` (idempotent if replayed)."""
-    current_table(spark, table_path, keys, schema, upto=upto).write.mode("overwrite").parquet(f"{table_path}/snapshot/upto={upto}")
 
-
-def plt_stream(losses: DataFrame) -> DataFrame:
-    """Running line PLT of a loss stream (nine keys, ms timestamps, summed Loss)."""
-    return losses.groupBy(*PLT_KEYS).agg(F.sum("Loss").alias("Loss"))
-
-
-def aal_stream(losses: DataFrame, n_periods: int) -> DataFrame:
-    """Running AAL and row count per line name of a loss stream."""
-    return losses.groupBy("LobName").agg(
-        (F.coalesce(F.sum("Loss"), F.lit(0.0)) / F.lit(float(n_periods))).alias("AAL"), F.count("*").alias("Rows")
-    )
-
-
-_PLT_SCHEMA = ("PeriodId bigint, EventId bigint, EventDate timestamp, LossDate timestamp, Region string, "
-               "Peril string, Weight double, LobId bigint, LobName string, Loss double")
-
-
-def run_streaming_plt(spark: SparkSession, source: str, table_path: str, max_files_per_trigger: int | None = None,
-                      compact_every: int | None = 20) -> DataFrame:
-    """Process every available file of ``source`` into the PLT table and return its current state."""
-    q = start_versioned(plt_stream(stream_losses(spark, source, max_files_per_trigger)), table_path, PLT_KEYS, _PLT_SCHEMA,
-                        compact_every=compact_every)
-    q.awaitTermination()
-    cur = current_table(spark, table_path, PLT_KEYS, _PLT_SCHEMA)
-    ids = ("PeriodId", "EventId", "LobId")
-    cols = []
-    for k in PLT_KEYS:
-        cols.append(F.col(k).cast("decimal(38,0)").alias(k) if k in ids else F.col(k))
-        if k == "LossDate":
-            cols.append(F.col("Loss"))
-    return cur.select(*cols)
-
-
-_AAL_SCHEMA = "LobName string, AAL double, Rows bigint"
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+
+    def parts(self, spark: SparkSession) -> tuple[int, list[str], list[str]]:
+        """The last merged batch (-1: none), the merged folder and the folders of later batches."""
+        merged = _finished(spark, f"{self.path}/merged")
+        last = max(merged, default=-1)
+        return last, [merged[last]] if merged else [], [f for b, f in _finished(spark, f"{self.path}/batches").items() if b > last]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last finished batch."""
+        _, merged, batches = self.parts(spark)
+        if not merged + batches:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*merged, *batches)
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in self.keys])
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """``batch`` and ``rows``: how many rows the table was stored in after each batch."""
+        return spark.read.schema("batch bigint, rows bigint").parquet(f"{self.path}/stored")
+
+    def run(self, losses: DataFrame, *sums: Column) -> None:
+        """Add all that the stream ``losses`` has to offer; a later run goes on where this one ends."""
+        own: list[str] = []
+
+        def count(spark: SparkSession, folders: list[str]) -> int:
+            return spark.read.schema(self.schema).parquet(*folders).count() if folders else 0
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            if batch_id <= self.parts(spark)[0]:
+                return
+            batch.groupBy(*self.keys).agg(*sums).write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch_id}")
+            own.append(f"{self.path}/batches/batch={batch_id}")
+            _, merged, batches = self.parts(spark)
+            base, later = count(spark, merged), count(spark, batches)
+            if later > base:
+                target = f"{self.path}/merged/upto={batch_id}"
+                self.read(spark).write.mode("overwrite").parquet(target)
+                base, later = count(spark, [target]), 0
+                # What this run wrote before is in the merged part; leftovers of earlier runs are ignored from here on.
+                for folder in own:
+                    _delete(spark, folder)
+                own[:] = [target]
+            stored = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(base + later).cast("bigint").alias("rows"))
+            stored.write.mode("overwrite").parquet(f"{self.path}/stored/n={batch_id}")
+
+        query = losses.writeStream.foreachBatch(add).option("checkpointLocation", f"{self.path}/_checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def plt_sums(table_path: str) -> RunningSums:
+    """The line PLT (nine keys, summed Loss) kept below ``table_path``."""
+    schema = ("PeriodId bigint, EventId bigint, EventDate timestamp, LossDate timestamp, Region string, "
+              "Peril string, Weight double, LobId bigint, LobName string, Loss double")
+    return RunningSums(table_path, schema, tuple(PLT_KEYS))
+
+
+def run_streaming_plt(spark: SparkSession, source: str, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add every new file of ``source`` to the PLT below ``table_path`` and return the table."""
+    table = plt_sums(table_path)
+    table.run(stream_losses(spark, source, max_files_per_trigger), F.sum("Loss").alias("Loss"))
+    return typed_plt(table.read(spark), PLT_KEYS)
 
 
 def run_streaming_aal(spark: SparkSession, source: str, table_path: str, s: ReportSettings = DEFAULT,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every available file of ``source`` into the running AAL table and return its current state."""
-    q = start_versioned(aal_stream(stream_losses(spark, source, max_files_per_trigger), s.periods), table_path, ["LobName"], _AAL_SCHEMA)
-    q.awaitTermination()
-    return current_table(spark, table_path, ["LobName"], _AAL_SCHEMA)
+    """Add every new file of ``source`` to the loss totals below ``table_path``; return AAL and row count per line name."""
+    table = RunningSums(table_path, "LobName string, Loss double, Rows bigint", ("LobName",))
+    table.run(stream_losses(spark, source, max_files_per_trigger), F.sum("Loss").alias("Loss"), F.count("*").alias("Rows"))
+    aal = F.coalesce("Loss", F.lit(0.0)) / F.lit(float(s.periods))
+    return table.read(spark).select("LobName", aal.alias("AAL"), "Rows")
 
 
 def run_streaming_quarantine(spark: SparkSession, source: str, table_path: str, s: ReportSettings = DEFAULT) -> DataFrame:

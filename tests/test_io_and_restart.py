@@ -1,5 +1,6 @@
 """Readers, sinks, report resumption and stream restarts."""
 
+import glob
 import os
 import shutil
 
@@ -12,7 +13,7 @@ from perilscope.plans.report import ReportInterrupted, run_report
 from perilscope.sources import read_locations
 from perilscope.sources.common import MissingColumnsError
 from perilscope.sources.sinks import TargetCountError, load_shards_parquet, load_shards_to_folders
-from perilscope.streaming.incremental import run_streaming_aal, run_streaming_plt
+from perilscope.streaming.incremental import plt_sums, run_streaming_aal, run_streaming_plt
 from tests.helpers import assert_same_rows
 
 
@@ -164,16 +165,30 @@ def test_report_rerun_overwrites_and_foreign_runs_are_not_resumed(spark, small_d
     assert all(r["Resumed"] for r in same.collect())
 
 
-def test_stream_in_small_batches_with_compaction(spark, small_dir, scratch_dir):
+def test_stream_stores_at_most_two_rows_for_each_row_of_the_table(spark, small_dir, scratch_dir):
+    from perilscope.operators.plt import plt_by_lob
+
     src = os.path.join(scratch_dir, "incoming")
     gu = spark.read.parquet(tables.table_path(small_dir, "gu_losses"))
     gu.repartition(7).write.parquet(src)
     table = os.path.join(scratch_dir, "plt")
-    got = run_streaming_plt(spark, src, table, max_files_per_trigger=1, compact_every=2)
-    assert os.path.isdir(os.path.join(table, "snapshot"))
-    from perilscope.operators.plt import plt_by_lob
-
+    got = run_streaming_plt(spark, src, table, max_files_per_trigger=1)
     assert_same_rows(got.collect(), plt_by_lob(tables.gu(spark, small_dir)).collect())
+    stored = plt_sums(table).stored_rows(spark).orderBy("batch").collect()
+    assert len(stored) == 7 and stored[-1]["rows"] <= 2 * got.count()
+    assert sum(spark.read.parquet(f).count() for f in glob.glob(os.path.join(table, "merged", "*")) + glob.glob(os.path.join(table, "batches", "*"))) == stored[-1]["rows"]
+
+
+def test_replayed_batch_is_not_counted_twice(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    spark.read.parquet(tables.table_path(small_dir, "gu_losses")).repartition(3).write.parquet(src)
+    table = os.path.join(scratch_dir, "plt")
+    first = run_streaming_plt(spark, src, table, max_files_per_trigger=1).collect()
+    # As if the run had stopped after writing its last batch and before committing it.
+    commits = os.path.join(table, "_checkpoint", "commits")
+    for name in ("2", ".2.crc"):
+        shutil.move(os.path.join(commits, name), os.path.join(scratch_dir, name))
+    assert_same_rows(run_streaming_plt(spark, src, table, max_files_per_trigger=1).collect(), first)
 
 
 def test_loss_folder_ignores_stray_files(spark, small_dir, scratch_dir):
