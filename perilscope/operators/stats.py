@@ -38,3 +38,15 @@ def portfolio_stats(losses: DataFrame, n_periods: int, by: Sequence[str] = ()) -
     return aal(losses, by, n_periods).select(
         *by, "AAL", F.lit(None).cast("double").alias("Std"), F.lit(None).cast("double").alias("CV")
     )
+
+
+def annual_volatility(annual: DataFrame, by: Sequence[str], n_periods: int) -> DataFrame:
+    """AAL, Std and CV of the annual losses ``L``, of which years without loss have no row.
+
+    The spread of the years present and the distance of their mean from the AAL add up to the spread of all
+    years, without subtracting large squares. CV is null where the AAL is 0.
+    """
+    share = F.count("L") / F.lit(float(n_periods))
+    mean, spread = F.coalesce(F.avg("L"), F.lit(0.0)), F.coalesce(F.var_pop("L"), F.lit(0.0))
+    out = annual.groupBy(*by).agg((mean * share).alias("AAL"), F.sqrt(share * (spread + mean * mean * (1 - share))).alias("Std"))
+    return out.withColumn("CV", F.when(F.col("AAL") != 0, F.col("Std") / F.col("AAL")))

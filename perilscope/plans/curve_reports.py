@@ -19,7 +19,6 @@ from perilscope.operators.ep import ep_table
 from perilscope.operators.events import event_keys, event_losses, listed_lines, period_losses, stack_bases, with_periods
 from perilscope.operators.output import sort_bounded
 from perilscope.plans import tables
-from perilscope.plans.loss_reports import ep_by_lob_from, ep_portfolio_from
 from perilscope.settings import ReportSettings
 
 DEFAULT = ReportSettings()
@@ -28,7 +27,7 @@ DEFAULT = ReportSettings()
 def with_levels(losses: DataFrame, lob_names) -> DataFrame:
     """Each row once at ``Level`` Portfolio (LobName null) and, for listed lines, once at Lob.
 
-    One scan feeds both levels; partial aggregation folds the copies map-side.
+    One scan feeds both levels; pass event losses by line, so that the copies are few.
     """
     levels = F.filter(
         F.array(
@@ -47,8 +46,8 @@ def ep_exact_match(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAU
 
     Undated events, unrounded rate; a target that no rank hits gives no rows.
     """
-    losses = with_levels(tables.gu(spark, data_dir), s.lob_names)
-    ep = ep_table(losses, ["Level", "LobName"], s.periods, s.return_periods, dated=False,
+    events = event_losses(tables.gu(spark, data_dir), ["LobName"], dated=False)
+    ep = ep_table(with_levels(events, s.lob_names), ["Level", "LobName"], s.periods, s.return_periods, dated=False,
                   rate_decimals=None, selection="exact", keep_pos=True)
     out = ep.select("Level", "EPType", "Loss", "ReturnPeriod", lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName", "pos")
     return sort_bounded(out, "Level", "LobId", ep_type_order(), "pos").drop("pos")
@@ -206,17 +205,20 @@ def xol_layer_ep(spark: SparkSession, data_dir: str, attachment: float = 1_000_0
 
 def lob_diversification(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Diversification benefit per perspective and target: 1 - portfolio OEP / sum of line OEPs."""
-    losses = tables.both(spark, data_dir)
-    lines = ep_by_lob_from(losses, s).where(F.col("EPType") == "OEP") \
-        .groupBy("Perspective", "pos").agg(F.coalesce(F.sum("Loss"), F.lit(0.0)).alias("SumOfLines"))
-    port = ep_portfolio_from(losses, s).where(F.col("EPType") == "OEP").select("Perspective", "pos", F.col("Loss").alias("Portfolio"))
-    targets = spark.createDataFrame([(i + 1, float(t)) for i, t in enumerate(s.return_periods)], "pos int, Target double")
-    out = port.join(lines, ["Perspective", "pos"], "left").join(F.broadcast(targets), "pos")
-    sol = F.coalesce(F.col("SumOfLines"), F.lit(0.0))
-    return out.select(
-        "Perspective", "Target", sol.alias("SumOfLines"), "Portfolio",
-        F.when(sol == 0, F.lit(None)).otherwise(F.lit(1.0) - F.col("Portfolio") / sol).alias("Benefit"),
-    ).transform(lambda d: sort_bounded(d, "Perspective", F.desc("Target")))
+    def levels(losses: DataFrame) -> DataFrame:
+        events = with_levels(event_losses(losses, ["LobName"], dated=True), s.lob_names)
+        ep = ep_table(events, ["Level", "LobName"], s.periods, s.return_periods, dated=True,
+                      rate_decimals=s.rate_decimals, selection="shared", keep_pos=True).where(F.col("EPType") == "OEP")
+        line = F.col("Level") == "Lob"
+        return ep.groupBy("pos").agg(F.coalesce(F.sum(F.when(line, F.col("Loss"))), F.lit(0.0)).alias("SumOfLines"),
+                                     F.max(F.when(~line, F.col("Loss"))).alias("Portfolio"))
+
+    target = F.element_at(F.array(*[F.lit(float(t)) for t in s.return_periods]), F.col("pos"))
+    sol = F.col("SumOfLines")
+    out = tables.per_perspective(spark, data_dir, levels).select(
+        "Perspective", target.alias("Target"), "SumOfLines", "Portfolio",
+        F.when(sol == 0, F.lit(None)).otherwise(F.lit(1.0) - F.col("Portfolio") / sol).alias("Benefit"))
+    return sort_bounded(out, "Perspective", F.desc("Target"))
 
 
 def lob_tail_contribution(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT,
@@ -311,3 +313,35 @@ def event_return_periods(spark: SparkSession, data_dir: str, s: ReportSettings =
         F.col("k").cast("bigint").alias("Rank"), "PeriodId", F.col("top.EventId").alias("EventId"),
         F.col("top.EventDate").alias("EventDate"), F.col("L").alias("Loss"), F.col("RP").alias("ReturnPeriod"),
     )
+
+
+def renewal_terms_report(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2024, 2025), s: ReportSettings = DEFAULT) -> DataFrame:
+    """Gross AAL, OEP and AEP of the portfolio under the policy terms of each year, to judge a renewal.
+
+    A loss row counts for a year if its location has terms in it: the deductible comes off first, then the
+    limit applies, then the share. Missing terms values mean no deductible, no limit and the whole share.
+    Loss rows are joined once with their location's terms and summed into events with a column for each year.
+    """
+    plain = lambda c: F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c)
+    terms = spark.read.parquet(tables.table_path(data_dir, "policy_terms")).where(F.col("TermsYear").isin(list(years)))
+    terms = terms.select(F.col("LOCNUM").alias("LocationId"), "TermsYear", plain("Deductible"), plain("LimitAmount"), plain("Share")).distinct()
+    own = terms.groupBy("LocationId").agg(F.collect_list(F.struct("TermsYear", "Deductible", "LimitAmount", "Share")).alias("terms"))
+
+    def gross(year: int):
+        def add(total, t):
+            over = F.greatest(F.col("Loss") - F.coalesce(t["Deductible"], F.lit(0.0)), F.lit(0.0))
+            return F.coalesce(total, F.lit(0.0)) + F.least(over, t["LimitAmount"]) * F.coalesce(t["Share"], F.lit(1.0))
+
+        return F.aggregate(F.filter("terms", lambda t: t["TermsYear"] == year), F.lit(None).cast("double"), add)
+
+    losses = tables.gu(spark, data_dir).where(F.col("Loss").isNotNull()).join(own, "LocationId")
+    events = losses.groupBy(*event_keys()).agg(*[F.sum(gross(y)).alias(str(y)) for y in years])
+    each = F.explode(F.array(*[F.struct(F.lit(y).alias("TermsYear"), F.col(str(y)).alias("Loss")) for y in years])).alias("y")
+    aal = events.agg(*[F.coalesce(F.sum(str(y)), F.lit(0.0)).alias(str(y)) for y in years]).select(each).select(
+        "y.TermsYear", F.lit("AAL").alias("EPType"), (F.col("y.Loss") / F.lit(float(s.periods))).alias("Loss"), F.lit(None).cast("double").alias("ReturnPeriod"))
+    yearly = events.select(*event_keys(), each).select(*event_keys(), "y.*").where(F.col("Loss").isNotNull())
+    periods = period_losses(with_periods(yearly), ["TermsYear"])
+    curve = exceedance_curve(stack_bases(periods, ["TermsYear"]), ["TermsYear", "Basis"], s.periods, rate_decimals=None)
+    ep = nearest_rows(curve, ["TermsYear", "Basis"], s.return_periods, carry=("L",))
+    ep = ep.select("TermsYear", F.col("Basis").alias("EPType"), F.col("L").alias("Loss"), F.col("RP").alias("ReturnPeriod"))
+    return sort_bounded(aal.unionByName(ep), "TermsYear", F.array_position(F.array(*map(F.lit, ("AAL", "OEP", "AEP"))), F.col("EPType")), F.desc("ReturnPeriod"))

@@ -159,9 +159,10 @@ def gross_to_ground_up(spark: SparkSession, data_dir: str, s: ReportSettings = D
 
 def event_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: rows, distinct locations, lines and event dates hit, and total loss."""
-    gu = tables.gu(spark, data_dir)
-    return gu.groupBy("EventId").agg(
-        F.count("*").alias("Rows"),
+    # Distinct counts copy their input once for each column, so the rows are summed first.
+    hits = tables.gu(spark, data_dir).groupBy("EventId", "LocationName", "LobName", "EventDate").agg(F.count("*").alias("Rows"), F.sum("Loss").alias("Loss"))
+    return hits.groupBy("EventId").agg(
+        F.sum("Rows").alias("Rows"),
         F.countDistinct("LocationName").alias("Locations"),
         F.countDistinct("LobName").alias("Lines"),
         F.countDistinct("EventDate").alias("Dates"),

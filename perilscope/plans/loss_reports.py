@@ -8,6 +8,7 @@ and returns a lazy DataFrame. Perspective GU reads ``gu_losses`` and GR reads
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perilscope.functions.columns import lob_id_of
 from perilscope.operators import plt as plt_ops
@@ -65,3 +66,17 @@ def plt_by_lob(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT)
 def plt_portfolio(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Portfolio period loss table: one row per event occurrence, every line included."""
     return tables.per_perspective(spark, data_dir, plt_ops.plt_portfolio)
+
+
+def annual_loss_volatility(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
+    """Mean, standard deviation and coefficient of variation of the annual loss, by line name as written and for the portfolio.
+
+    All simulated years count, those without loss as 0; rows outside of them are left out.
+    """
+    def levels(losses: DataFrame) -> DataFrame:
+        years = losses.where(F.col("PeriodId").between(1, s.periods)).groupBy("LobName", "PeriodId").agg(F.coalesce(F.sum("Loss"), F.lit(0.0)).alias("L"))
+        line = stats_ops.annual_volatility(years, ["LobName"], s.periods).select(F.lit("Lob").alias("Level"), "LobName", "AAL", "Std", "CV")
+        total = stats_ops.annual_volatility(years.groupBy("PeriodId").agg(F.sum("L").alias("L")), [], s.periods)
+        return line.unionByName(total.select(F.lit("Portfolio").alias("Level"), F.lit(None).cast("string").alias("LobName"), "AAL", "Std", "CV"))
+
+    return tables.per_perspective(spark, data_dir, levels)
