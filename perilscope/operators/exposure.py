@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from perilscope.operators.ordering import number_rows
 from perilscope.schemas import COVERAGE_COLUMNS
+from perilscope.sources.common import MALFORMED
+from perilscope.sources.sinks import RejectedRowsError, TargetCountError, load_shards_parquet, shard_count
 
 # Loss type of each coverage value position, and the label of each loss type.
 LOSSTYPE_LABELS = {1: 7, 2: 8, 3: 9}
@@ -173,3 +175,39 @@ def loccvg_rows(locations: DataFrame, load_columns: DataFrame, peril: int = 1, s
     """Coverage rows of the peril mapped onto the ``loccvg`` target columns."""
     cov = coverage_rows(locations, peril)
     return project_to_target(cov, resolve_rules(load_columns, "loccvg", peril, currency), "LOCCVGID", shard_size)
+
+
+def caller_rules(load_rules: DataFrame, table: str) -> list[ColumnRule]:
+    """How the caller wants the columns of any target ``table`` filled, in the target's order.
+
+    ``load_rules`` has a row for each target column. The first rule that fits counts: the generated id (named after
+    the table), the source column, none for a foreign key, the caller's null, blank and zero lists, a default, 0.
+    """
+    rule = (F.when(F.col("column_name") == table.upper() + "ID", "generated").when(F.col("source_column").isNotNull(), "mapped")
+            .when(F.col("is_foreign_key"), "skipped").when(F.col("in_null_list"), "null").when(F.col("in_blank_list"), "blank").when(F.col("in_zero_list"), "zero")
+            .when(F.col("specific_default").isNotNull(), "default").otherwise("zero"))
+    value = F.when(F.col("rule") == "mapped", F.col("source_column")).when(F.col("rule") == "blank", " ") \
+        .when(F.col("rule") == "zero", "0").when(F.col("rule") == "default", F.col("specific_default"))
+    rows = load_rules.where(F.col("table_name") == table).withColumn("rule", rule).withColumn("value", value).orderBy("ordinal").collect()
+    if not rows:
+        raise ValueError(f"no rules for target table {table!r}")
+    return [ColumnRule(r["column_name"], r["ordinal"], r["data_type"], r["rule"], r["value"], bool(r["is_nullable"])) for r in rows]
+
+
+def load_target(locations: DataFrame, load_rules: DataFrame, table: str, root: str, targets: int, shard_size: int = 10000) -> DataFrame:
+    """Load every location row into ``table`` by the caller's rules and return what was loaded.
+
+    Rows are numbered in LOCNUM order; shard ``i`` replaces the rows of target ``root/Shard=i``. Nothing is written
+    if there are fewer targets than shards, or if a row has a value that did not parse or a null that the table rejects.
+    """
+    rules = caller_rules(load_rules, table)
+    if MALFORMED in locations.columns:
+        bad = locations.where(F.col(MALFORMED).isNotNull()).select(MALFORMED).first()
+        if bad:
+            raise RejectedRowsError(f"the location file has values that do not parse, such as in {bad[0]}")
+    number = f"{table.upper()}ID"
+    rows = project_to_target(number_rows(locations, [F.asc("LOCNUM")], number), rules, number, shard_size)
+    if shard_count(rows) > targets:
+        raise TargetCountError(f"{shard_count(rows)} shards but only {targets} targets")
+    load_shards_parquet(rows, root, not_null_columns(rules))
+    return rows.sparkSession.read.schema(rows.schema).parquet(root).select(rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.operators import exposure as exp
+from perilscope.operators.accumulation import accumulate
 from perilscope.operators.quality import write_flagged
 from perilscope.plans import tables
 from perilscope.schemas import COVERAGE_COLUMNS
@@ -136,3 +137,9 @@ def exposure_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return loc.groupBy("LOCNUM").agg(
         F.count("*").alias("Copies"), (F.countDistinct(row) == 1).alias("Identical")
     ).where(F.col("Copies") >= 2)
+
+
+def exposure_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earthquake value insured within 500 metres of every location, which one fire or explosion could destroy."""
+    value = sum((F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in COVERAGE_COLUMNS[1]), F.lit(0.0))
+    return accumulate(tables.locations(spark, data_dir).distinct().select("LOCNUM", "LATITUDE", "LONGITUDE", value.alias("TIV")))
