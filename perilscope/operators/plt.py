@@ -38,8 +38,6 @@ def plt_portfolio(losses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return typed_plt(rollup(losses, PLT_PORTFOLIO_KEYS, by), PLT_PORTFOLIO_KEYS, by)
 
 
-def plt_portfolio_from_lob(plt_lob: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The portfolio table re-aggregated from an already rolled-up line table (saves a raw scan)."""
-    return plt_lob.groupBy(*by, *PLT_PORTFOLIO_KEYS).agg(F.sum("Loss").alias("Loss")).select(
-        *by, *PLT_PORTFOLIO_KEYS[:4], "Loss", *PLT_PORTFOLIO_KEYS[4:]
-    )
+def with_plain_ids(plt: DataFrame) -> DataFrame:
+    """A written PLT with its ids as bigint again, to be aggregated like losses."""
+    return plt.withColumns({c: F.col(c).cast("bigint") for c in _ID_COLUMNS if c in plt.columns})

@@ -307,7 +307,11 @@ def report_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class CountryFinding(ValueError):
-    """The loss data names more than one country."""
+    """The loss data names no country, or more than one, of which ``largest`` has most rows."""
+
+    def __init__(self, message: str, largest: str | None = None):
+        super().__init__(message)
+        self.largest = largest
 
 
 def resolve_country(country_rows: DataFrame, country: str | None = None, strict: bool = True) -> str:
@@ -323,5 +327,5 @@ def resolve_country(country_rows: DataFrame, country: str | None = None, strict:
         raise CountryFinding("no rows to take a country from")
     if len(counts) > 1 and strict:
         found = ", ".join(f"{r['Country']!r}: {r['n']}" for r in counts)
-        raise CountryFinding(f"loss data spans more than one country ({found}); pass the country explicitly")
+        raise CountryFinding(f"loss data spans more than one country ({found}); pass the country explicitly", counts[0]["Country"])
     return counts[0]["Country"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from perilscope.operators.events import with_periods
 from perilscope.plans import tables
 from perilscope.schemas import COVERAGE_COLUMNS
+from perilscope.session import new_folder
 from perilscope.settings import ReportSettings
 
 DEFAULT = ReportSettings()
@@ -123,7 +124,8 @@ def predict_ratio(model: dict, rows: DataFrame) -> DataFrame:
     """Add ``PredictedRatio`` and ``EstimatedGR`` to location-event rows with GU and attributes."""
     m = float(model["prior_weight"])
     out = rows.crossJoin(F.broadcast(model["global"]))
-    out = out.join(model["coarse"], ["Peril", "LobName", "LossBand"], "left")
+    # One row for each peril, line and decade of loss: small whatever the number of losses.
+    out = out.join(F.broadcast(model["coarse"]), ["Peril", "LobName", "LossBand"], "left")
     out = out.join(model["cell"], ["Peril", "LobName", "LossBand", "DamageBand", "BLDGCLASS"], "left")
     out = out.join(model["location"], ["LocationId", "Peril", "LossBand"], "left")
     c = (F.coalesce(F.col("c_sum"), F.lit(0.0)) + m * F.col("g_mean")) / (F.coalesce(F.col("c_n"), F.lit(0)) + m)
@@ -133,7 +135,34 @@ def predict_ratio(model: dict, rows: DataFrame) -> DataFrame:
     return out.drop("g_mean", "c_sum", "c_n", "a_sum", "a_n", "l_sum", "l_n")
 
 
-def gross_ratio_model(spark: SparkSession, data_dir: str, holdout: float = 0.3, seed: int = 7) -> DataFrame:
+def location_event_ratios(spark: SparkSession, gu: DataFrame, gr: DataFrame, locations: DataFrame) -> DataFrame:
+    """:func:`ratio_training_rows` with ``EventHasGross``, written once because fitting and estimating read them often."""
+    events = gr.select("EventId").distinct().withColumn("_gross", F.lit(True))
+    rows = ratio_training_rows(gu, gr, locations).join(events, "EventId", "left")
+    rows = rows.withColumn("EventHasGross", F.col("_gross").isNotNull()).drop("_gross")
+    folder = new_folder(spark, "location_event_ratios")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def estimate_missing_gross(spark: SparkSession, gu: DataFrame, gr: DataFrame, locations: DataFrame) -> DataFrame:
+    """Estimated gross loss of every location, line and occurrence of the events that have no gross output.
+
+    The ratios are learned from the events that have some; a location without
+    a gross row in these has a gross loss of 0. Without any gross output the
+    estimates are null.
+    """
+    rows = location_event_ratios(spark, gu, gr, locations)
+    found = predict_ratio(fit_ratio_model(rows.where("EventHasGross")), rows.where("not EventHasGross"))
+    return found.select("LocationId", "EventId", "PeriodId", "EventDate", "LobName", "Peril", F.col("GU").alias("GroundUpLoss"), "PredictedRatio", F.col("EstimatedGR").alias("EstimatedGrossLoss"))
+
+
+def gross_ratio_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the gross losses of events that the gross table lacks."""
+    return estimate_missing_gross(spark, tables.gu(spark, data_dir), tables.gr(spark, data_dir), tables.locations(spark, data_dir))
+
+
+def gross_ratio_accuracy(spark: SparkSession, data_dir: str, holdout: float = 0.3, seed: int = 7) -> DataFrame:
     """Held-out accuracy of the gross-ratio model per line, against a global-mean baseline.
 
     Events are split by a hash of EventId, so test rows are events the model
@@ -141,7 +170,7 @@ def gross_ratio_model(spark: SparkSession, data_dir: str, holdout: float = 0.3,
     for some events). Reports rows, actual and estimated gross totals, and
     mean absolute ratio error of the model and of the baseline.
     """
-    rows = ratio_training_rows(tables.gu(spark, data_dir), tables.gr(spark, data_dir), tables.locations(spark, data_dir))
+    rows = location_event_ratios(spark, tables.gu(spark, data_dir), tables.gr(spark, data_dir), tables.locations(spark, data_dir))
     test_flag = uniform_hash(F.col("EventId"), seed=seed) < F.lit(holdout)
     train = rows.where(~test_flag)
     test = rows.where(test_flag)

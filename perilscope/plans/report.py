@@ -1,23 +1,22 @@
 """The whole report run: EP, PLT and STATS at line and portfolio level for both
 perspectives, written as one labelled folder tree, resumable after a stop.
 
-Both loss folders are scanned once for the report (plus a one-column scan
-of location names when the country is not given). The nine-key rollup (the
-line PLT) is the only aggregation whose size depends on the number of
-locations; it is persisted and every other slice is derived from it, because
-its keys contain those of every other report (event occurrence, line,
-period). The EP tables of both perspectives are computed once per level and
-kept; slice jobs run concurrently, one task per product and level.
+Each loss folder is scanned once, for its line PLT (plus a one-column scan of
+location names when the country is not given). The line PLT's keys contain
+those of every other report (event occurrence, line, period), so every other
+slice is derived from the written line PLT; nothing is kept on executors.
+Row counts and totals are observed while a slice is written.
 
 Layout: ``<output>/<prefix><country>/<EP|PLT|STATS>/<Lob|Portfolio>/<GU|GR>/``;
 EP by line is partitioned into one file set per line. Timestamps are stored
 at millisecond precision and ids as decimal(38,0).
 
 A run overwrites earlier output of the report. A resumed run (same inputs,
-settings and country, recorded in ``_run``) keeps every slice whose folder
-holds the ``_SUCCESS`` marker Spark's job commit writes last, and rewrites
-the others in overwrite mode, so leftovers of a stopped attempt (uncommitted
-``_temporary`` files or a half-written folder) never mix with new output.
+settings and country, recorded in ``_run``) keeps every slice that the stopped
+run noted as finished and rewrites the others in overwrite mode, so leftovers
+of a stopped attempt (uncommitted ``_temporary`` files or a half-written
+folder) never mix with new output. With the line PLT finished, it reads no raw
+losses.
 """
 
 from __future__ import annotations
@@ -30,25 +29,24 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.functions.columns import country_of, lob_id_of
+from perilscope.functions.columns import country_of
 from perilscope.operators import plt as plt_ops
 from perilscope.operators import stats as stats_ops
-from perilscope.operators.ep import ep_table
-from perilscope.operators.events import listed_lines
-from perilscope.plans import tables
-from perilscope.plans.event_reports import resolve_country
-from perilscope.schemas import PLT_PORTFOLIO_KEYS
+from perilscope.plans import loss_reports, tables
+from perilscope.plans.event_reports import CountryFinding, resolve_country
 from perilscope.session import work_dir
 from perilscope.settings import ReportSettings
+from perilscope.sources import read_losses, read_perspectives
 
 DEFAULT = ReportSettings()
-PRODUCTS = ("EP", "PLT", "STATS")
+#: The PLT comes first: the other products of a perspective are derived from its line PLT.
+PRODUCTS = ("PLT", "EP", "STATS")
 LEVELS = ("Lob", "Portfolio")
 PERSPECTIVES = ("GU", "GR")
+MANIFEST = "Product string, Level string, Perspective string, RowCount bigint, TotalLoss double, Country string, Resumed boolean"
 
 
 class ReportInterrupted(RuntimeError):
@@ -67,7 +65,8 @@ class Slice:
 
 
 def all_slices() -> list[Slice]:
-    return [Slice(p, l, v) for p in PRODUCTS for l in LEVELS for v in PERSPECTIVES]
+    """Every slice, in an order in which each follows the line PLT that it is derived from."""
+    return [Slice(p, l, v) for l in LEVELS for v in PERSPECTIVES for p in PRODUCTS]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,11 +75,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _read_small_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small text file on the shared file system, or None when absent."""
     fs, p = _fs(spark, path)
@@ -114,98 +108,42 @@ def _input_state(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
-class ReportBuilder:
-    """Builds every slice of the report from one persisted line PLT."""
-
-    def __init__(self, spark: SparkSession, gu_path: str, gr_path: str, s: ReportSettings = DEFAULT):
-        self.spark = spark
-        self.s = s
-        from perilscope.sources import read_perspectives
-
-        self.losses = read_perspectives(spark, gu_path, gr_path)
-        self._plt: DataFrame | None = None
-        self._countries: DataFrame | None = None
-        self._ep: dict[str, DataFrame] = {}
-
-    def _build(self) -> None:
-        """One scan: the nine-key rollup with the location's country as an extra key and a row count.
-
-        The country counts and the line PLT both come from it, so the country
-        check needs no scan of its own. The country key is dropped for the PLT
-        (its groups re-aggregated, a no-op for a single-country portfolio).
-        """
-        if self._plt is not None:
-            return
-        # A name without an underscore names no country; as a key of its own it would keep the rollup from reducing.
-        with_country = self.losses.withColumn("Country", F.when(F.contains("LocationName", F.lit("_")), country_of("LocationName")))
-        rolled = with_country.groupBy("Perspective", *plt_ops.PLT_KEYS, "Country").agg(
-            F.sum("Loss").alias("Loss"), F.count(F.lit(1)).alias("Rows")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        self._countries = rolled.groupBy("Perspective", "Country").agg(F.sum("Rows").alias("Rows"))
-        self._plt = rolled.groupBy("Perspective", *plt_ops.PLT_KEYS).agg(F.sum("Loss").alias("Loss")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        self._rolled = rolled
-
-    @property
-    def plt(self) -> DataFrame:
-        self._build()
-        return self._plt
-
-    def country_rows(self) -> DataFrame:
-        """Rows per perspective and country, from the shared rollup."""
-        self._build()
-        return self._countries
-
-    def ep(self, level: str) -> DataFrame:
-        """EP table of both perspectives at one level, computed once and kept (48 rows per curve)."""
-        if level not in self._ep:
-            s = self.s
-            if level == "Lob":
-                ep = ep_table(listed_lines(self.plt, s.lob_names), ["Perspective", "LobName"], s.periods, s.return_periods,
-                              dated=True, rate_decimals=s.rate_decimals, selection="shared")
-                ep = ep.select("Perspective", "EPType", "Loss", "ReturnPeriod",
-                               lob_id_of("LobName", s.lob_names).alias("LobId"), "LobName")
-            else:
-                ep = ep_table(self.plt, ["Perspective"], s.periods, s.return_periods, dated=True,
-                              rate_decimals=s.rate_decimals, selection="shared")
-            self._ep[level] = ep.persist(StorageLevel.MEMORY_AND_DISK)
-        return self._ep[level]
-
-    def materialize(self, levels=("Lob", "Portfolio")) -> None:
-        """Fill the persisted rollup and EP tables once, before slice jobs share them."""
-        self.plt.count()
-        self._rolled.unpersist()
-        for level in levels:
-            self.ep(level).count()
-
-    def release(self) -> None:
-        for df in self._ep.values():
-            df.unpersist()
-        if self._plt is not None:
-            self._plt.unpersist()
-            self._rolled.unpersist()
-
-    def frame(self, sl: Slice) -> DataFrame:
-        plt = self.plt.where(F.col("Perspective") == sl.perspective)
-        s = self.s
-        if sl.product == "PLT":
-            if sl.level == "Lob":
-                return plt_ops.typed_plt(plt, plt_ops.PLT_KEYS)
-            port = plt.groupBy(*PLT_PORTFOLIO_KEYS).agg(F.sum("Loss").alias("Loss"))
-            return plt_ops.typed_plt(port, PLT_PORTFOLIO_KEYS)
-        if sl.product == "STATS":
-            if sl.level == "Lob":
-                return stats_ops.lob_stats(plt, s.periods, (), s.lob_names)
-            return stats_ops.portfolio_stats(plt, s.periods)
-        # EP: the PLT rows are partial event sums, so summing them per event key gives event losses.
-        return self.ep(sl.level).where(F.col("Perspective") == sl.perspective).drop("Perspective")
-
-
-def _write_slice(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def slice_rows(spark: SparkSession, sl: Slice, losses_path: str, root: str, s: ReportSettings = DEFAULT) -> DataFrame:
+    """Rows of one slice: the line PLT from the raw losses, any other slice from the line PLT written below ``root``."""
+    line_plt = Slice("PLT", "Lob", sl.perspective)
+    if sl == line_plt:
+        return plt_ops.plt_by_lob(read_losses(spark, losses_path))
+    plt = plt_ops.with_plain_ids(spark.read.parquet(slice_path(root, line_plt)))
+    if sl.product == "PLT":
+        return plt_ops.plt_portfolio(plt)
+    if sl.product == "STATS":
+        return stats_ops.lob_stats(plt, s.periods, (), s.lob_names) if sl.level == "Lob" else stats_ops.portfolio_stats(plt, s.periods)
+    # The PLT rows are partial event sums, so summing them per event key gives event losses.
+    ep = loss_reports.ep_by_lob_from if sl.level == "Lob" else loss_reports.ep_portfolio_from
+    return ep(plt, s, by=()).drop("pos")
+
+
+def write_slice(rows: DataFrame, path: str, sl: Slice) -> dict:
+    """Replace the slice's folder; return its RowCount and TotalLoss, observed during the write."""
+    seen = Observation()
+    total = F.max(F.lit(None)) if sl.product == "EP" else F.sum("AAL" if sl.product == "STATS" else "Loss")
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("RowCount"), total.cast("double").alias("TotalLoss")).write.mode("overwrite")
+    if sl.product == "EP" and sl.level == "Lob":
+        writer = writer.partitionBy("LobName")
+    writer.parquet(path)
+    return seen.get
+
+
+def find_country(spark: SparkSession, gu_path: str, gr_path: str, strict: bool) -> str:
+    """The country that most location names begin with; several countries give a warning, or an error if ``strict``."""
+    named = read_perspectives(spark, gu_path, gr_path).where(F.contains("LocationName", F.lit("_")))
+    try:
+        return resolve_country(named.groupBy(country_of("LocationName").alias("Country")).agg(F.count("*").alias("Rows")))
+    except CountryFinding as finding:
+        if strict or finding.largest is None:
+            raise
+        warnings.warn(f"{finding}; using {finding.largest!r}", stacklevel=3)
+        return finding.largest
 
 
 class _MillisTimestamps:
@@ -253,87 +191,57 @@ def run_report(
     output of the report. With ``resume`` a stopped run is continued: a fresh
     run records its signature (inputs with their files' sizes and times,
     settings, country) and a new run id in ``<root>/_run``, and notes every
-    slice that it has finished under that id. When the signature matches,
-    slices noted under the recorded id are kept; any other slice, also one
-    that an earlier run finished, is rewritten in overwrite mode. The manifest is read
-    back from the written slices in one job at the end.
+    slice that it has finished, with its totals, under that id. When the
+    signature matches, slices noted under the recorded id are kept; any other
+    slice, also one that an earlier run finished, is rewritten in overwrite mode.
     """
-    builder = ReportBuilder(spark, gu_path, gr_path, s)
+    output = f"{output_folder.rstrip('/')}/{prefix}"
+    paths = dict(zip(PERSPECTIVES, (gu_path, gr_path)))
+    inputs = [(path, _input_state(spark, path)) for path in paths.values()]
     if country is None:
-        rows = builder.country_rows()
-        try:
-            country = resolve_country(rows, None, strict=True)
-        except Exception as finding:  # more than one country: a finding, not a silent pick
-            if strict_country:
-                raise
-            country = resolve_country(rows, None, strict=False)
-            warnings.warn(f"{finding}; using {country!r}", stacklevel=2)
-    root = f"{output_folder.rstrip('/')}/{prefix}{country}"
-    inputs = [(path, _input_state(spark, path)) for path in (gu_path, gr_path)]
+        noted = f"{output}_countries/{hashlib.sha256(json.dumps(inputs).encode()).hexdigest()}"
+        country = _read_small_text(spark, noted) if resume and not strict_country else None
+        if country is None:
+            country = find_country(spark, gu_path, gr_path, strict_country)
+            _write_small_text(spark, noted, country)
+    root = f"{output}{country}"
     signature = json.dumps({"inputs": inputs, "country": country, "settings": repr(s)}, sort_keys=True)
     recorded = json.loads(_read_small_text(spark, f"{root}/_run") or "{}") if resume else {}
     same_run = recorded.get("signature") == signature
     run_id = recorded["id"] if same_run else uuid.uuid4().hex
     if not same_run:
         _write_small_text(spark, f"{root}/_run", json.dumps({"signature": signature, "id": run_id}))
-    finished = {sl.name: f"{root}/_finished/{run_id}/{sl.name}" for sl in all_slices()}
-    resumed = {name: same_run and _fs_exists(spark, path) for name, path in finished.items()}
-    todo = [sl for sl in all_slices() if not resumed[sl.name]]
+    finished = {sl: f"{root}/_finished/{run_id}/{sl.name}" for sl in all_slices()}
+    kept = {sl: _read_small_text(spark, path) for sl, path in finished.items()} if same_run else {}
+    totals = {sl: json.loads(text) for sl, text in kept.items() if text}
+    resumed = set(totals)
+    todo = [sl for sl in all_slices() if sl not in resumed]
 
     def write(sl: Slice) -> None:
-        _write_slice(builder.frame(sl), slice_path(root, sl), ["LobName"] if (sl.product == "EP" and sl.level == "Lob") else [])
-        _write_small_text(spark, finished[sl.name], "")
+        totals[sl] = write_slice(slice_rows(spark, sl, paths[sl.perspective], root, s), slice_path(root, sl), sl)
+        _write_small_text(spark, finished[sl], json.dumps(totals[sl]))
         if on_slice:
             on_slice(sl)
 
-    try:
-        with _MillisTimestamps(spark):
-            if todo:
-                builder.materialize(())
-            if stop_after is not None or parallel_slices <= 1:
-                for i, sl in enumerate(todo):
-                    if stop_after is not None and i >= stop_after:
-                        raise ReportInterrupted(f"stopped after {i} slices")
-                    write(sl)
-            else:
-                # One task per product and level: its perspectives share one computed table.
-                groups: dict[tuple[str, str], list[Slice]] = {}
-                for sl in todo:
-                    groups.setdefault((sl.product, sl.level), []).append(sl)
-
-                def write_group(slices: list[Slice]) -> None:
-                    for sl in slices:
-                        write(sl)
-
-                with ThreadPoolExecutor(max_workers=parallel_slices) as pool:
-                    for f in [pool.submit(write_group, g) for g in groups.values()]:
-                        f.result()
-    finally:
-        builder.release()
-    return manifest(spark, root, country, resumed)
+    with _MillisTimestamps(spark):
+        if stop_after is not None:
+            for sl in todo[:stop_after]:
+                write(sl)
+            if stop_after < len(todo):
+                raise ReportInterrupted(f"stopped after {stop_after} slices")
+        else:
+            first = [sl for sl in todo if (sl.product, sl.level) == ("PLT", "Lob")]
+            with ThreadPoolExecutor(max_workers=max(1, parallel_slices)) as pool:
+                for group in (first, [sl for sl in todo if sl not in first]):
+                    list(pool.map(write, group))
+    rows = [(sl.product, sl.level, sl.perspective, totals[sl]["RowCount"], totals[sl]["TotalLoss"], country, sl in resumed) for sl in all_slices()]
+    return spark.createDataFrame(rows, MANIFEST)
 
 
 def slice_path(root: str, sl: Slice) -> str:
     return f"{root}/{sl.product}/{sl.level}/{sl.perspective}"
 
 
-def manifest(spark: SparkSession, root: str, country: str, resumed: dict[str, bool] | None = None) -> DataFrame:
-    """Rows and totals of every written slice (one job over all slices), with ``Resumed`` flags."""
-    parts = []
-    for sl in all_slices():
-        back = spark.read.parquet(slice_path(root, sl))
-        total = F.lit(None).cast("double") if sl.product == "EP" else F.sum("AAL" if sl.product == "STATS" else "Loss")
-        parts.append(back.agg(F.count("*").alias("RowCount"), total.cast("double").alias("TotalLoss")).select(
-            F.lit(sl.product).alias("Product"), F.lit(sl.level).alias("Level"), F.lit(sl.perspective).alias("Perspective"),
-            "RowCount", "TotalLoss", F.lit(country).alias("Country"),
-            F.lit(bool((resumed or {}).get(sl.name, False))).alias("Resumed"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def report_bundle(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Run the whole report into a fresh folder under the checkpoint folder; return the manifest."""
     out = work_dir(spark, f"report_bundle/{uuid.uuid4().hex}")

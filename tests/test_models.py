@@ -10,7 +10,8 @@ from perilscope.plans import tables
 from perilscope.plans.model_reports import (
     bootstrap_aal,
     fit_ratio_model,
-    gross_ratio_model,
+    estimate_missing_gross,
+    gross_ratio_accuracy,
     loss_anomaly_flags,
     predict_ratio,
     ratio_training_rows,
@@ -68,13 +69,26 @@ def test_bootstrap_matches_brute_force(spark):
 
 
 def test_ratio_model_beats_baseline_on_held_out_events(spark, small_dir):
-    out = gross_ratio_model(spark, small_dir).agg(
+    out = gross_ratio_accuracy(spark, small_dir).agg(
         (F.sum(F.col("MeanAbsError") * F.col("TestRows")) / F.sum("TestRows")).alias("m"),
         (F.sum(F.col("BaselineMeanAbsError") * F.col("TestRows")) / F.sum("TestRows")).alias("b"),
     ).first()
     assert out["m"] < out["b"]
 
 
+def test_estimates_of_removed_gross_output_beat_the_mean_ratio(spark, small_dir):
+    gu, gr, locations = (t(spark, small_dir) for t in (tables.gu, tables.gr, tables.locations))
+    removed = F.pmod(F.xxhash64("EventId"), F.lit(3)) == 0
+    found = estimate_missing_gross(spark, gu, gr.where(~removed), locations)
+    known = ratio_training_rows(gu, gr, locations)
+    mean = known.where(~removed).agg(F.avg("Ratio")).first()[0]
+    keys = ["LocationId", "EventId", "PeriodId", "EventDate", "LobName", "Peril"]
+    true = known.where(removed).select(*keys, "GU", F.coalesce("GR", F.lit(0.0)).alias("GR"), "Ratio")
+    assert found.where(removed).count() == true.count()
+    errors = true.join(found, keys).agg(F.avg(F.abs(F.col("PredictedRatio") - F.col("Ratio"))).alias("model"), F.avg(F.abs(mean - F.col("Ratio"))).alias("mean")).first()
+    assert errors["model"] < errors["mean"]
+
+
 def test_ratio_model_predictions_are_ratios(spark, small_dir):
     rows = ratio_training_rows(tables.gu(spark, small_dir), tables.gr(spark, small_dir), tables.locations(spark, small_dir))
     pred = predict_ratio(fit_ratio_model(rows), rows)

@@ -37,6 +37,20 @@ def test_resume_keeps_nothing_of_an_earlier_run_with_other_settings(spark, small
     assert slices(resumed) == slices(report.run_report(spark, gu, gr, f"{scratch_dir}/whole", s, country="NL"))
 
 
+def test_resume_with_the_line_plt_reads_no_raw_losses(spark, small_dir, scratch_dir, monkeypatch):
+    gu, gr = copy_losses(small_dir, scratch_dir)
+    with pytest.raises(report.ReportInterrupted):
+        report.run_report(spark, gu, gr, f"{scratch_dir}/out", stop_after=4)
+
+    def no_reader(*args):
+        raise AssertionError("raw losses were read")
+
+    whole = slices(report.run_report(spark, gu, gr, f"{scratch_dir}/whole"))
+    monkeypatch.setattr(report, "read_losses", no_reader)
+    monkeypatch.setattr(report, "read_perspectives", no_reader)
+    assert slices(report.run_report(spark, gu, gr, f"{scratch_dir}/out", resume=True)) == whole
+
+
 def test_resume_starts_over_when_the_input_changed(spark, small_dir, scratch_dir):
     gu, gr = copy_losses(small_dir, scratch_dir)
     out = f"{scratch_dir}/out"
