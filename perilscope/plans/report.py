@@ -134,6 +134,17 @@ def write_slice(rows: DataFrame, path: str, sl: Slice) -> dict:
     return seen.get
 
 
+def stopped_country(spark: SparkSession, folder: str, prefix: str, inputs: list) -> str | None:
+    """The country found by an earlier run on the same inputs, from the report folders below ``folder``."""
+    fs, path = _fs(spark, folder)
+    for report_folder in fs.listStatus(path) if fs.exists(path) else []:
+        run = json.loads(_read_small_text(spark, f"{report_folder.getPath().toString()}/_run") or "{}")
+        signature = json.loads(run.get("signature", "{}"))
+        if signature.get("inputs") == inputs and not run.get("country_given", True) and report_folder.getPath().getName() == prefix + signature["country"]:
+            return signature["country"]
+    return None
+
+
 def find_country(spark: SparkSession, gu_path: str, gr_path: str, strict: bool) -> str:
     """The country that most location names begin with; several countries give a warning, or an error if ``strict``."""
     named = read_perspectives(spark, gu_path, gr_path).where(F.contains("LocationName", F.lit("_")))
@@ -195,22 +206,20 @@ def run_report(
     signature matches, slices noted under the recorded id are kept; any other
     slice, also one that an earlier run finished, is rewritten in overwrite mode.
     """
-    output = f"{output_folder.rstrip('/')}/{prefix}"
+    folder = output_folder.rstrip("/")
     paths = dict(zip(PERSPECTIVES, (gu_path, gr_path)))
-    inputs = [(path, _input_state(spark, path)) for path in paths.values()]
-    if country is None:
-        noted = f"{output}_countries/{hashlib.sha256(json.dumps(inputs).encode()).hexdigest()}"
-        country = _read_small_text(spark, noted) if resume and not strict_country else None
-        if country is None:
-            country = find_country(spark, gu_path, gr_path, strict_country)
-            _write_small_text(spark, noted, country)
-    root = f"{output}{country}"
+    inputs = [[path, _input_state(spark, path)] for path in paths.values()]
+    given = country is not None
+    if resume and not given and not strict_country:
+        country = stopped_country(spark, folder, prefix, inputs)
+    country = country or find_country(spark, gu_path, gr_path, strict_country)
+    root = f"{folder}/{prefix}{country}"
     signature = json.dumps({"inputs": inputs, "country": country, "settings": repr(s)}, sort_keys=True)
     recorded = json.loads(_read_small_text(spark, f"{root}/_run") or "{}") if resume else {}
     same_run = recorded.get("signature") == signature
     run_id = recorded["id"] if same_run else uuid.uuid4().hex
     if not same_run:
-        _write_small_text(spark, f"{root}/_run", json.dumps({"signature": signature, "id": run_id}))
+        _write_small_text(spark, f"{root}/_run", json.dumps({"signature": signature, "id": run_id, "country_given": given}))
     finished = {sl: f"{root}/_finished/{run_id}/{sl.name}" for sl in all_slices()}
     kept = {sl: _read_small_text(spark, path) for sl, path in finished.items()} if same_run else {}
     totals = {sl: json.loads(text) for sl, text in kept.items() if text}
