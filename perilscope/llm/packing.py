@@ -36,7 +36,8 @@ class WordTokenizer(dict):
     """Ids of words for vocabularies that lower-case words, split off punctuation and drop white space.
 
     Each word is encoded once and remembered; a comma or full stop behind a letter is a word of its own. A word of
-    lower-case letters alone is one unit of the vocabulary's byte-level model and goes to it directly.
+    lower-case letters alone is one unit of the vocabulary's byte-level model and goes to it directly. Words share the ids
+    of their lower-case form, except around special tokens, which are matched before the text is lower-cased.
     """
 
     def __init__(self, path: str):
@@ -47,6 +48,7 @@ class WordTokenizer(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = {b: letter for letter, b in byte_letters().items()}
         self.endings = {ord(","): self.ids(","), ord("."): self.ids(".")}
 
@@ -55,7 +57,10 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         ending = self.endings.get(word[-1], b"") if word[-2:-1].isalpha() else b""
-        core = (word[:-1] if ending else word).lower()
+        core = word[:-1] if ending else word
+        lower = core.lower()
+        if not any(token in lower for token in self.special):
+            core = lower
         ids = self.get(core)
         if ids is None:
             text = core.decode()
