@@ -1,7 +1,8 @@
 """URL filter: fixed host and path rules first, gradient-boosted trees on lexical features for the rest.
 
 Features and trees are built-in Spark expressions. The trees are fitted on URLs that are already judged
-(allowed or blocked), of which the driver gets a bounded sample of features. A URL that is null or has no
+(allowed or blocked), of which the driver gets a bounded sample of features. Two features are the shares of
+blocked URLs of the suffix and of the site; they are kept as tables with every name and joined to the URLs. A URL that is null or has no
 ``://`` has an empty host and path and is judged by its features alone. Without judged URLs of both kinds
 the trees say what the judged ones say, or allow.
 """
@@ -14,7 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilscope.llm.scratch import Scratch
+
 FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "labels", "suffix_blocked", "word_blocked"]
+#: Parts of the judged URLs; a URL that trees are fitted on gets the shares of the other parts, which do not know its verdict.
+PARTS = 5
 
 
 @dataclass(frozen=True)
@@ -54,12 +59,15 @@ def entropy(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """Trees as nested (feature, threshold, below, above) with numbers as leaves; ``suffixes`` and ``words``: share blocked."""
+    """Trees as nested (feature, threshold, below, above) with numbers as leaves.
+
+    ``suffixes`` and ``words`` have a row for each name: ``name``, ``_share`` blocked, and ``_others``, the share without each part.
+    """
 
     trees: tuple
     start: float
-    suffixes: tuple[tuple[str, float], ...]
-    words: tuple[tuple[str, float], ...]
+    suffixes: DataFrame
+    words: DataFrame
 
 
 def suffix(host: Column) -> Column:
@@ -71,18 +79,31 @@ def own_word(host: Column) -> Column:
     return F.substring_index(F.substring_index(host, ".", -3), ".", 1)
 
 
-def share(column: Column, known: tuple[tuple[str, float], ...]) -> Column:
-    if not known:
-        return F.lit(0.5)
-    return F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in known for x in pair]), column), F.lit(0.5))
+def part() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(PARTS)).cast("int")
+
+
+def shares(judged: DataFrame, name: Column) -> DataFrame:
+    """``name``, ``_share`` and ``_others`` of every name; two more on each side keep rare names near one half."""
+    share = lambda blocked, n: (F.coalesce(blocked, F.lit(0)) + 2) / (n + 4)
+    others = [share(F.sum(F.when(part() != k, F.col("blocked"))), F.count(F.when(part() != k, 1))) for k in range(PARTS)]
+    return judged.groupBy(name.alias("name")).agg(share(F.sum("blocked"), F.count("*")).alias("_share"), F.array(*others).alias("_others"))
 
 
-def features(suffixes: tuple, words: tuple) -> dict[str, Column]:
+def with_shares(urls: DataFrame, suffixes: DataFrame, words: DataFrame, share: Column) -> DataFrame:
+    """``urls`` with ``_suffix`` and ``_word``: ``share`` of their names, one half for names that no judged URL has."""
+    for column, name, known in (("_suffix", suffix(F.col("host")), suffixes), ("_word", own_word(F.col("host")), words)):
+        found = urls.withColumn("_name", name).join(known.withColumnRenamed("name", "_name"), "_name", "left")
+        urls = found.withColumn(column, F.coalesce(share, F.lit(0.5))).drop("_name", "_share", "_others")
+    return urls
+
+
+def features() -> dict[str, Column]:
     url, host, path = F.coalesce(F.col("url").cast("string"), F.lit("")), F.col("host"), F.col("path")
     count = lambda text, pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
     columns = [
         F.length(url), F.length(host), count(path, "/"), count(url, "[0-9]") / F.greatest(F.length(url), F.lit(1)), entropy(url),
-        count(url, "="), count(host, "-"), count(host, r"\."), share(suffix(host), suffixes), share(own_word(host), words),
+        count(url, "="), count(host, "-"), count(host, r"\."), F.col("_suffix"), F.col("_word"),
     ]
     return {name: column.cast("double") for name, column in zip(FEATURES, columns)}
 
@@ -134,21 +155,17 @@ def boost(x: np.ndarray, blocked: np.ndarray, trees: int = 20, depth: int = 3, r
     return tuple(out), start
 
 
-def fit(judged: DataFrame, sample_rows: int = 8000, names: int = 100) -> Model:
+def fit(judged: DataFrame, sample_rows: int = 8000) -> Model:
     """Fit on at most ``sample_rows`` rows (by a hash of the url) of ``url``, ``host``, ``path`` and ``verdict``.
 
-    ``names`` bounds how many suffixes and site words, the most frequent ones, have statistics of their own; these
-    count all rows of ``judged``, with two more on each side so that rare names stay near one half.
+    The shares of suffixes and sites count all rows of ``judged``.
     """
+    scratch = Scratch(judged.sparkSession, "url-filter")
     rated = judged.select("url", "host", "path", (F.col("verdict") == "block").cast("int").alias("blocked"))
-
-    def rates(name: Column) -> tuple:
-        found = rated.groupBy(name.alias("name")).agg(F.count("*").alias("n"), F.sum("blocked").alias("k")).orderBy(F.desc("n"), "name").limit(names)
-        return tuple((r["name"], (r["k"] + 2) / (r["n"] + 4)) for r in found.collect())
-
-    suffixes, words = rates(suffix(F.col("host"))), rates(own_word(F.col("host")))
-    sample = rated.orderBy(F.xxhash64("url"), "url").limit(sample_rows)
-    rows = sample.select("blocked", *[c.alias(n) for n, c in features(suffixes, words).items()]).collect()
+    suffixes = scratch.save(shares(rated, suffix(F.col("host"))), "suffixes")
+    words = scratch.save(shares(rated, own_word(F.col("host"))), "words")
+    sample = with_shares(rated.orderBy(F.xxhash64("url"), "url").limit(sample_rows).withColumn("_part", part()), suffixes, words, F.col("_others")[F.col("_part")])
+    rows = sample.select("blocked", *[c.alias(n) for n, c in features().items()]).collect()
     if not rows:
         return Model((), -10.0, suffixes, words)
     table = np.array(sorted(map(tuple, rows)), float)
@@ -165,6 +182,7 @@ def judge_urls(urls: DataFrame, rules: list[Rule], model: Model | None = None) -
     score = F.lit(model.start)
     for tree in model.trees:
         score = score + tree_column(tree)
-    scored = parts.select("*", F.struct(*[c.alias(n) for n, c in features(model.suffixes, model.words).items()]).alias("_f")).select("*", "_f.*").withColumn("blocked_score", 1 / (1 + F.exp(-score)))
+    known = with_shares(parts, model.suffixes, model.words, F.col("_share"))
+    scored = known.select("*", F.struct(*[c.alias(n) for n, c in features().items()]).alias("_f")).select("*", "_f.*").withColumn("blocked_score", 1 / (1 + F.exp(-score)))
     verdict = F.coalesce("rule_verdict", F.when(F.col("blocked_score") >= 0.5, "block").otherwise("allow"))
-    return scored.withColumn("verdict", verdict).drop("_f", "rule_verdict", *FEATURES)
+    return scored.withColumn("verdict", verdict).drop("_f", "_suffix", "_word", "rule_verdict", *FEATURES)
