@@ -37,6 +37,8 @@ BANDS, ROWS = 32, 5
 BATCH = 32
 #: Classes in a bucket up to which its pairs are listed; and set members of one side of a block.
 SMALL, BLOCK = 64, 1_000_000
+#: Numbers in one matrix while a block is compared.
+CELLS = 8_000_000
 
 _random = np.random.default_rng(11)
 _PLACE = _random.integers(0, 2**63, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -201,31 +203,64 @@ def _packed_shingles(texts: pa.Array) -> pa.Array:
 
 
 def linked_in_block(table: pa.Table, percent: int) -> pa.Table:
-    """For each asking row of a block, one link to each other root that it reaches."""
+    """For each asking row of a block, one link to each other root that it reaches.
+
+    Asking rows are taken in slices, so that memory does not grow with the product of both sides. Runs that many of
+    the other rows have are counted by matrix products, the others one by one.
+    """
     ids, roots, asks = (table[c].to_numpy() for c in ("id", "root", "asks"))
     sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["runs"]]
     sizes = np.array([len(x) for x in sets])
-    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    row = np.repeat(np.arange(len(sets)), sizes)
-    # Runs that one row alone has add nothing to an intersection.
-    common = np.bincount(column) > 1
-    keep = common[column]
-    column, row = (np.cumsum(common) - 1)[column[keep]], row[keep]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
     left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
-    shared = np.zeros((len(left), len(right)), np.float32)
-    width = max(256, 8_000_000 // len(sets))
-    for begin in range(0, int(common.sum()), width):
-        a, b = np.searchsorted(column, (begin, begin + width))
-        part = np.zeros((len(sets), width), np.float32)
-        part[row[a:b], column[a:b] - begin] = 1
-        shared += part[left] @ part[right].T
-    union = sizes[left][:, None] + sizes[right][None, :] - shared
-    x, y = np.nonzero((100 * shared >= percent * union) & (roots[left][:, None] != roots[right][None, :]))
-    x, y = left[x], right[y]
-    _, first = np.unique(np.stack((x, roots[y])), axis=1, return_index=True)
-    a, b = ids[x[first]], ids[y[first]]
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    place = np.empty(len(sets), np.int64)
+    place[left], place[right] = np.arange(len(left)), np.arange(len(right))
+    row, asking = np.repeat(place, sizes), np.repeat(asks, sizes)
+    in_right = np.bincount(column[~asking], minlength=column.max(initial=0) + 1)
+    # The asking side stays ordered by row, the other one is ordered by run.
+    left_row, left_run = row[asking], column[asking]
+    order = np.argsort(column[~asking], kind="stable")
+    right_row, begins = row[~asking][order], np.cumsum(in_right) - in_right
+    many = np.flatnonzero(in_right > max(8, len(right) // 50))
+    rank = np.full(len(in_right), -1)
+    rank[many] = np.arange(len(many))
+    height = max(1, CELLS // max(1, len(right)))
+    width = max(1, CELLS // max(1, len(right), min(height, len(left))))
+    found = []
+    for top in range(0, len(left), height):
+        rows = left[top:top + height]
+        a, b = np.searchsorted(left_row, (top, top + len(rows)))
+        own_row, own_run = left_row[a:b] - top, left_run[a:b]
+        shared = np.zeros((len(rows), len(right)), np.float32)
+        own_rank = rank[own_run]
+        for begin in range(0, len(many), width):
+            part = many[begin:begin + width]
+            x, y = np.zeros((len(rows), len(part)), np.float32), np.zeros((len(part), len(right)), np.float32)
+            here = (own_rank >= begin) & (own_rank < begin + len(part))
+            x[own_row[here], own_rank[here] - begin] = 1
+            for k, run in enumerate(part):
+                y[k, right_row[begins[run]:begins[run] + in_right[run]]] = 1
+            shared += x @ y
+        few = (own_rank < 0) & (in_right[own_run] > 0)
+        own_row, own_run = own_row[few], own_run[few]
+        ends = np.cumsum(in_right[own_run])
+        at = 0
+        while at < len(own_run):
+            done = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, done + CELLS // 4, "right")))
+            counts = in_right[own_run[at:end]]
+            steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            np.add.at(shared.reshape(-1), np.repeat(own_row[at:end], counts) * len(right) + right_row[np.repeat(begins[own_run[at:end]], counts) + steps], np.float32(1))
+            at = end
+        # No pair reaches the threshold with fewer common runs than that share of the asking row's.
+        x, y = np.nonzero(100 * shared >= (percent * sizes[rows] * (1 - 1e-6)).astype(np.float32)[:, None])
+        both = shared[x, y].astype(np.int64)
+        x, y = rows[x], right[y]
+        near = (both > 0) & (100 * both >= percent * (sizes[x] + sizes[y] - both)) & (roots[x] != roots[y])
+        x, y = x[near], y[near]
+        _, first = np.unique(np.stack((x, roots[y])), axis=1, return_index=True)
+        found.append((ids[x[first]], ids[y[first]]))
+    a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
     return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
 
 
