@@ -163,7 +163,9 @@ class Linker:
     def texts(self, ids: DataFrame) -> DataFrame:
         """``id`` and the text that stands for the class."""
         texts = self.docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
-        return texts.join(self.classes.join(ids.distinct(), "id").select("id", "doc_id", "text_key"), ["doc_id", "text_key"]).select("id", "text").dropDuplicates(["id"])
+        wanted = self.classes.join(ids.distinct(), "id").select("id", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+        return texts.join(wanted, same).select("id", "text").dropDuplicates(["id"])
 
     def block_links(self, placed: DataFrame, large: DataFrame, name: str) -> DataFrame:
         """Links between what is not connected yet in large buckets: ``large`` has bucket, largest (root), members and apart.
@@ -272,7 +274,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4
     """For each row of ``docs``: doc_id, text_key, n_shingles, component_id (smallest doc_id reachable by links) and kept.
 
     ``kept`` marks the document whose id is its component's. Rows with a null doc_id belong to the component of their
-    set, but keep no other row's place and are never kept unless their component has no id at all.
+    set, but keep no other row's place and are never kept unless their component has no id at all; then the text with the
+    smallest key is kept.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     rows = scratch.save(sketches(docs), "sketches")
@@ -303,12 +306,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4
     links = scratch.save(links.union(linker.links(crossing, "crossing")).union(linker.block_links(placed, large, "blocks")), "links")
     roots = connected_components(links, scratch, "links")
 
-    lead = classes.join(roots, "id", "left").select("id", "doc_id", F.coalesce("root", "id").alias("root"))
-    lowest = lead.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = lead.join(lowest, "root").select(F.col("id").alias("set_key"), "component_id")
+    lead = classes.join(roots, "id", "left").select("id", "doc_id", "text_key", F.coalesce("root", "id").alias("root"))
+    lowest = lead.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("text_key").alias("lowest_key"))
+    found = lead.join(lowest, "root").select(F.col("id").alias("set_key"), "component_id", "lowest_key")
     out = rows.select("doc_id", "text_key", "n_shingles", "set_key").join(found, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
-    result = scratch.save(out.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")), "result")
+    without_id = component.isNull() & F.coalesce(F.col("text_key") == F.col("lowest_key"), F.lit(True))
+    result = scratch.save(out.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, without_id).alias("kept")), "result")
     scratch.drop("sketches", "classes", "members", "company", "placed", "open", "links", "stars-links", "crossing-links", "blocks-links")
     return result
 
