@@ -1,8 +1,9 @@
 """Personal data: exact patterns for known kinds, and contexts learned from them for identifiers they miss.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern and checked (seeds). Any other
-run that looks like an identifier is a candidate. Both stand in contexts: the words before or after them,
-with the shape of the run. Contexts and instances form a graph; Spark scores it in turns: a context is
+run that looks like an identifier is a candidate: long numbers, and addresses in another spelling, like
+``name (at) example org``. Both stand in contexts: the words before or after them, with the run's broad form,
+which a number has in common with its international spelling. Contexts and instances form a graph; Spark scores it in turns: a context is
 worth the mean of its instances, held down while it has few, and an instance the best of its contexts.
 Candidates in contexts that reach the confidence are personal data of the kind that the context's seeds have.
 
@@ -25,8 +26,12 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Runs that may identify someone: they begin and end with a digit and hold at least six.
-CANDIDATE = re.compile(r"[0-9](?:[().\x20/-]{0,2}[0-9]){5,}")
+#: Runs that may identify someone: numbers of at least six digits, of which the first may stand in brackets.
+CANDIDATE = re.compile(r"(?:\([0-9]{1,5}\)[\x20./-]{0,2})?[0-9](?:[().\x20/-]{0,2}[0-9]){5,}|\([0-9]{1,5}\)(?:[().\x20/-]{0,2}[0-9]){5,}")
+#: What follows the name in an address that is not written as usual; a last label after a space has to be a common one.
+HOST = r"[^\W_][\w-]{0,62}(?:(?:\.|\s?[(\[{]\s?(?:dot|\.)\s?[)\]}]\s?|\sdot\s)[^\W_][\w-]{0,62})*"
+AT_HOST = re.compile(rf"(?:@|\s@\s|\s?[(\[{{<]\s?(?:at|@)\s?[)\]}}>]\s?){HOST}(?:\s(?:com|org|net|edu|gov|info)\b)?|\sat\s[^\W_][\w-]{{0,62}}(?:\sdot\s[^\W_][\w-]{{0,62}})+", re.I)
+NAME = re.compile(r"[\w.%+-]{1,64}\Z")
 BEFORE, AFTER = re.compile(r"(\S{1,40})\s*\Z"), re.compile(r"\s*(\S{1,40})")
 EDGES = ".,;:!?()[]\"'#*$%&|<>"
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -71,9 +76,33 @@ def word(text: str) -> str:
     return re.sub(r"[0-9]", "9", text.lower().strip(EDGES))
 
 
+def form(run: str) -> str:
+    """``@`` for addresses, ``.`` for four numbers with points between them, ``9`` for up to 13 digits or a leading plus, else ``99``."""
+    if any(c.isalpha() or c == "@" for c in run):
+        return "@"
+    if re.fullmatch(r"[0-9]+(\.[0-9]+){3}", run):
+        return "."
+    return "9" if run[0] == "+" or sum(map(str.isdigit, run)) <= 13 else "99"
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Runs that may identify someone, by start and without overlaps."""
+    spans = [m.span() for m in CANDIDATE.finditer(text)]
+    if "@" in text or "at" in text.lower():
+        for m in AT_HOST.finditer(text):
+            name = NAME.search(text, max(0, m.start() - 64), m.start())
+            if name:
+                spans.append((name.start(), m.end()))
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if not out or start >= out[-1][1]:
+            out.append((start, end))
+    return out
+
+
 def contexts(text: str, start: int, end: int) -> list[str]:
-    """The run's shape with the word before it, and with the word after it."""
-    shape = re.sub(r"[0-9]+", lambda m: f"9{len(m[0])}", text[start:end]) if "@" not in text[start:end] else "@"
+    """The run's form with the word before it, and with the word after it."""
+    shape = form(text[start:end])
     before, after = BEFORE.search(text[max(0, start - 60):start]), AFTER.match(text, end)
     return [f"{side}{word(m[1])}{side}{shape}" for side, m in (("<", before), (">", after)) if m and word(m[1])]
 
@@ -85,11 +114,11 @@ def occurrences(text: str | None) -> dict:
     taken = sorted((s, e) for _, s, e in known)
     found = [{"kind": k, "start": s, "end": e, "value": text[s:e], "contexts": contexts(text, s, e)} for k, s, e in known]
     at = 0
-    for m in CANDIDATE.finditer(text):
-        while at < len(taken) and taken[at][1] <= m.start():
+    for start, end in candidates(text):
+        while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if at == len(taken) or taken[at][0] >= m.end():
-            found.append({"kind": None, "start": m.start(), "end": m.end(), "value": m[0], "contexts": contexts(text, *m.span())})
+        if at == len(taken) or taken[at][0] >= end:
+            found.append({"kind": None, "start": start, "end": end, "value": text[start:end], "contexts": contexts(text, start, end)})
     return {"known": [{"kind": k, "start": s, "end": e} for k, s, e in known], "found": found}
 
 
