@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.llm import bpe, language_id, main_text, near_duplicates, packing, personal_data, quality_rules, toxicity, url_filter, vector_search
+from perilscope.llm import (
+    bpe,
+    language_id,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    token_alignment,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+from perilscope.llm.scratch import Scratch
 
 
 URL_RULES = [
@@ -96,3 +109,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("known", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.written(F.col("known")), 256).alias("base_sha256"), personal_data.written(F.concat("known", "learned")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in every document, and how common their links are."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), Scratch(spark, "token-alignment"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
