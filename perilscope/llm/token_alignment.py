@@ -37,9 +37,9 @@ BLANK = re.compile(r" (?<=\S )(?=\S)")
 #: Words that enter the state vector together.
 STRETCH = 256
 #: Characters of text that are aligned at once.
-PORTION = 2_000_000
+PORTION = 1_000_000
 #: Words whose ids a worker remembers, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 64
 #: Id pairs that are broadcast with their counts; more are joined by shuffling.
 BROADCAST_PAIRS = 5_000_000
 
