@@ -38,7 +38,7 @@ def write_ingest(flagged: DataFrame, conformed_path: str, quarantine_path: str)
     flagged.where(F.col("Issue").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 
-def write_flagged(flagged: DataFrame, folder: str) -> DataFrame:
+def write_flagged(flagged: DataFrame, folder: str, flag: str = "Issue") -> DataFrame:
     """Write the rows in one pass, clean ones to ``Quarantine=false`` and the rest to ``Quarantine=true``, and read them back."""
-    flagged.withColumn("Quarantine", F.col("Issue").isNotNull()).write.partitionBy("Quarantine").parquet(folder)
+    flagged.withColumn("Quarantine", F.col(flag).isNotNull()).write.partitionBy("Quarantine").parquet(folder)
     return flagged.sparkSession.read.schema(flagged.schema).parquet(folder).select(flagged.columns)

@@ -9,11 +9,13 @@ from perilscope.operators import exposure as exp
 from perilscope.operators.accumulation import accumulate
 from perilscope.operators.quality import write_flagged
 from perilscope.plans import tables
-from perilscope.schemas import COVERAGE_COLUMNS
+from perilscope.schemas import COVERAGE_COLUMNS, LOCATION_REQUIRED, LOCATION_SCHEMA
 from perilscope.session import new_folder
 from perilscope.settings import ReportSettings
 from perilscope.sources.common import MALFORMED
+from perilscope.sources.exposure import read_locations
 from perilscope.sources.sinks import load_shards_parquet
+from perilscope.sources.text import PROBLEM, scan_text
 
 DEFAULT = ReportSettings()
 _ALL_VALUES = [*COVERAGE_COLUMNS[1], *COVERAGE_COLUMNS[2]]
@@ -50,6 +52,19 @@ def exposure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_flagged(flag_locations(tables.locations(spark, data_dir)), new_folder(spark, "exposure_ingest"))
 
 
+def ingest_location_text(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """:func:`exposure_ingest` for the tab-separated file as it is delivered; the tables are written below ``folder``."""
+    return write_flagged(flag_locations(read_locations(spark, path, "tsv")).drop(MALFORMED), folder)
+
+
+def location_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Every line of the tab-separated location file: loaded, or quarantined with its text and the reason.
+
+    Written below ``folder`` in one pass: loaded rows to ``Quarantine=false``, the others to ``Quarantine=true``.
+    """
+    return write_flagged(scan_text(spark, path, LOCATION_SCHEMA, "\t", True, LOCATION_REQUIRED), folder, PROBLEM)
+
+
 def coverage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earthquake coverage rows: three per location with loss type, mode, label and a dense id."""
     return exp.coverage_rows(tables.locations(spark, data_dir), peril=1)
