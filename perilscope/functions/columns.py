@@ -55,16 +55,33 @@ def utc_month(c: str | Column, spark: SparkSession) -> Column:
     return F.month(col)
 
 
-# Decimal type for order-independent loss sums: losses carry at most a few decimals.
+# Decimal type for sums that are compared with each other: such losses carry at most a few decimals.
 EXACT = "decimal(38,10)"
+# Decimal type that keeps 15 significant digits of any loss from a thousandth up.
+FINE = "decimal(38,18)"
 
 
-def exact(c: str | Column = "Loss") -> Column:
+def exact(c: str | Column = "Loss", kind: str = EXACT) -> Column:
     """A loss as an exact decimal (NaN as null), so sums do not depend on row order or partitioning."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.nanvl(col, F.lit(None).cast("double")).cast(EXACT)
+    return clean_loss(c).cast(kind)
 
 
-def exact_sum(c: str | Column = "Loss") -> Column:
+def exact_sum(c: str | Column = "Loss", kind: str = EXACT) -> Column:
     """Sum of losses in exact decimal arithmetic (use ``.cast("double")`` on the result for reporting)."""
-    return F.sum(exact(c))
+    return F.sum(exact(c, kind))
+
+
+def stable_sum(c: str | Column = "Loss") -> Column:
+    """Sum of losses, the same to the last bit whatever the order of the rows and their partitions.
+
+    Each value is split into whole numbers of 2^30, 1, 2^-30 and 2^-60, which are added as integers and put together
+    at the end. What lies below 2^-60 is cut off. Losses up to 10^18 may be summed over billions of rows; a sum beyond
+    the range of the integers fails. Null and NaN add nothing, and their sum alone is null.
+    """
+    rest, parts = clean_loss(c) * F.lit(2.0**-30), []
+    for _ in range(4):
+        whole = rest.cast("bigint")
+        parts.append(F.sum(whole).cast("double"))
+        rest = (rest - whole) * F.lit(2.0**30)
+    high, ones, low, lowest = parts
+    return ((lowest * F.lit(2.0**-60) + low * F.lit(2.0**-30)) + ones) + high * F.lit(2.0**30)

@@ -199,20 +199,18 @@ def emit_ep_rows(selected: DataFrame, keys: Sequence[str], extra: Sequence[str]
 def exceedance_curve_decimal(periods: DataFrame, keys: Sequence[str], n_periods: int) -> DataFrame:
     """The unrounded-rate curve in exact decimal arithmetic, TCE at rank 1 equal to the loss.
 
-    With ``c = k/N`` the tail sum telescopes to one division:
-    ``TCE[k] = L[k] + sum_{j<k} (L[j] - L[j+1]) * (2j + 1) / (2k)``, so the
-    numerator is an exact decimal running sum and only ``/ 2k`` rounds (at 18
-    places). ``RP = N/k`` is divided at 27 places. Losses keep ten decimals.
+    With ``c = k/N`` the terms of the tail sum telescope: with ``T[k]`` the sum of the ``k`` largest losses,
+    ``TCE[k] = (2 T[k] + L[1] - L[k]) / (2k)``. The running sum is exact, and only the division rounds (at 18 places).
+    ``RP = N/k`` is divided at 27 places. Losses keep 18 decimals and may add up to 10^18.
     Both are returned as decimal(38,18); ``RP`` also stays a double (``RPd``) for selection.
     """
     w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("L"), F.asc("PeriodId"))
-    df = periods.select(*keys, "PeriodId", F.col("L").cast("decimal(25,10)").alias("L"), F.row_number().over(w).alias("k"))
+    df = periods.select(*keys, "PeriodId", F.col("L").cast("decimal(36,18)").alias("L"), F.row_number().over(w).alias("k"))
     kd = F.col("k").cast("decimal(11,0)")
-    step = (F.col("L") - F.lead("L").over(w)) * (kd * F.lit(2) + F.lit(1)).cast("decimal(11,0)")
-    df = df.withColumn("step", step)
-    num = F.coalesce(F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("decimal(30,10)"))
-    df = df.withColumn("num", num.cast("decimal(30,10)"))
-    tce = F.col("L") + F.col("num") / (kd * F.lit(2)).cast("decimal(11,0)")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("total", F.sum("L").over(running).cast("decimal(36,18)")).withColumn("largest", F.first("L").over(running))
+    twice = (F.col("total") + F.col("total")) + (F.col("largest") - F.col("L"))
+    tce = twice / (kd * F.lit(2)).cast("decimal(11,0)")
     rp = F.lit(n_periods).cast("decimal(29,18)") / kd
     return df.select(
         *keys,

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perilscope.functions.columns import stable_sum
 from perilscope.settings import LOB_NAMES
 
 
@@ -33,7 +34,7 @@ def event_keys(dated: bool = True) -> list[str]:
 def event_losses(losses: DataFrame, by: Sequence[str] = (), dated: bool = True, name: str = "Loss") -> DataFrame:
     """Loss per event occurrence (and per ``by`` group); rows without a period are left out."""
     keys = [*by, *event_keys(dated)]
-    return with_periods(losses).groupBy(*keys).agg(F.sum("Loss").alias(name))
+    return with_periods(losses).groupBy(*keys).agg(stable_sum("Loss").alias(name))
 
 
 def period_losses(events: DataFrame, by: Sequence[str] = (), loss: str = "Loss") -> DataFrame:
@@ -44,7 +45,7 @@ def period_losses(events: DataFrame, by: Sequence[str] = (), loss: str = "Loss")
     """
     return events.groupBy(*by, "PeriodId").agg(
         F.max(loss).alias("OEP"),
-        F.coalesce(F.sum(loss), F.lit(0.0)).alias("AEP"),
+        F.coalesce(stable_sum(loss), F.lit(0.0)).alias("AEP"),
     )
 
 

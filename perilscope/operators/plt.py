@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perilscope.functions.columns import stable_sum
 from perilscope.schemas import ID, PLT_KEYS, PLT_PORTFOLIO_KEYS
 
 _ID_COLUMNS = ("PeriodId", "EventId", "LobId")
@@ -14,7 +15,7 @@ _ID_COLUMNS = ("PeriodId", "EventId", "LobId")
 
 def rollup(losses: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Sum of Loss per key; null keys form groups of their own; all-null losses give null."""
-    return losses.groupBy(*by, *keys).agg(F.sum("Loss").alias("Loss"))
+    return losses.groupBy(*by, *keys).agg(stable_sum("Loss").alias("Loss"))
 
 
 def typed_plt(rolled: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilscope.functions.columns import lob_id_of
+from perilscope.functions.columns import lob_id_of, stable_sum
 from perilscope.settings import LOB_NAMES
 
 
@@ -17,7 +17,7 @@ def aal(losses: DataFrame, by: Sequence[str], n_periods: int, name: str = "AAL")
     Rows with a null PeriodId still count. A group whose losses are all null
     gets 0.
     """
-    return losses.groupBy(*by).agg((F.coalesce(F.sum("Loss"), F.lit(0.0)) / F.lit(float(n_periods))).alias(name))
+    return losses.groupBy(*by).agg((F.coalesce(stable_sum("Loss"), F.lit(0.0)) / F.lit(float(n_periods))).alias(name))
 
 
 def lob_stats(losses: DataFrame, n_periods: int, by: Sequence[str] = (), lob_names: Sequence[str] = LOB_NAMES) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perilscope.functions.columns import EXACT, exact_sum, lob_id_of
+from perilscope.functions.columns import FINE, exact_sum, lob_id_of
 from perilscope.operators.curves import (
     emit_ep_rows,
     ep_type_order,
@@ -64,10 +64,10 @@ def ep_nearest_per_curve(spark: SparkSession, data_dir: str, s: ReportSettings =
 
 def ep_decimal_from(losses: DataFrame, s: ReportSettings = DEFAULT) -> DataFrame:
     """Decimal EP rows with the target position ``pos`` kept."""
-    events = with_periods(listed_lines(losses, s.lob_names)).groupBy("LobName", *event_keys(dated=False)).agg(exact_sum("Loss").alias("Loss"))
-    total = F.coalesce(F.sum("Loss"), F.lit(0).cast(EXACT))
+    events = with_periods(listed_lines(losses, s.lob_names)).groupBy("LobName", *event_keys(dated=False)).agg(exact_sum("Loss", FINE).alias("Loss"))
+    total = F.coalesce(F.sum("Loss"), F.lit(0).cast(FINE))
     periods = events.groupBy("LobName", "PeriodId").agg(F.max("Loss").alias("OEP"), total.alias("AEP"))
-    curve = exceedance_curve_decimal(stack_bases(periods, ["LobName"], kind=EXACT), ["LobName", "Basis"], s.periods)
+    curve = exceedance_curve_decimal(stack_bases(periods, ["LobName"], kind=FINE), ["LobName", "Basis"], s.periods)
     sel = nearest_rows(curve, ["LobName", "Basis"], s.return_periods, carry=("L", "TCE", "RPd"))
 
     def pick(basis: str, c: str):

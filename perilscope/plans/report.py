@@ -147,9 +147,9 @@ def stopped_country(spark: SparkSession, folder: str, prefix: str, inputs: list)
 
 def find_country(spark: SparkSession, gu_path: str, gr_path: str, strict: bool) -> str:
     """The country that most location names begin with; several countries give a warning, or an error if ``strict``."""
-    named = read_perspectives(spark, gu_path, gr_path).where(F.contains("LocationName", F.lit("_")))
+    losses = read_perspectives(spark, gu_path, gr_path)
     try:
-        return resolve_country(named.groupBy(country_of("LocationName").alias("Country")).agg(F.count("*").alias("Rows")))
+        return resolve_country(losses.groupBy(country_of("LocationName").alias("Country")).agg(F.count("*").alias("Rows")))
     except CountryFinding as finding:
         if strict or finding.largest is None:
             raise
