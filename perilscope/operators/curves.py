@@ -29,7 +29,8 @@ from perilscope.functions.columns import round_half_even
 from perilscope.settings import EP_TYPES, RETURN_PERIODS
 
 
-def _rate(k: Column, n_periods: int | str, decimals: int | None, multiply: bool = False) -> Column:
+def curve_rates(k: Column, n_periods: int | str, decimals: int | None, multiply: bool = False) -> Column:
+    """Cumulative rate of the rank ``k``."""
     n = F.col(n_periods).cast("double") if isinstance(n_periods, str) else F.lit(float(n_periods))
     c = k.cast("double") * (F.lit(1.0) / n) if multiply else k.cast("double") / n
     return round_half_even(c, decimals) if decimals is not None else c
@@ -63,11 +64,11 @@ def exceedance_curve(
         c = F.lit(None).cast("double")
         c_next = F.lit(None).cast("double")
         for basis, dec in rate_decimals.items():
-            c = F.when(F.col("Basis") == basis, _rate(F.col("k"), n_periods, dec, rate_times_rank)).otherwise(c)
-            c_next = F.when(F.col("Basis") == basis, _rate(F.col("k") + 1, n_periods, dec, rate_times_rank)).otherwise(c_next)
+            c = F.when(F.col("Basis") == basis, curve_rates(F.col("k"), n_periods, dec, rate_times_rank)).otherwise(c)
+            c_next = F.when(F.col("Basis") == basis, curve_rates(F.col("k") + 1, n_periods, dec, rate_times_rank)).otherwise(c_next)
     else:
-        c = _rate(F.col("k"), n_periods, rate_decimals, rate_times_rank)
-        c_next = _rate(F.col("k") + 1, n_periods, rate_decimals, rate_times_rank)
+        c = curve_rates(F.col("k"), n_periods, rate_decimals, rate_times_rank)
+        c_next = curve_rates(F.col("k") + 1, n_periods, rate_decimals, rate_times_rank)
     df = df.withColumn("c", c).withColumn("c_next", c_next)
     df = df.withColumn("RP", F.try_divide(F.lit(1.0), F.col("c")))
     t = (F.col("L") - F.lead("L").over(w)) * (F.col("c") + F.col("c_next")) * F.lit(0.5)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perilscope.functions.columns import FINE, exact_sum, lob_id_of
+from perilscope.functions.columns import FINE, exact_sum, lob_id_of, stable_sum, to_millis
 from perilscope.operators.curves import (
     emit_ep_rows,
     ep_type_order,
@@ -17,6 +17,7 @@ from perilscope.operators.curves import (
 )
 from perilscope.operators.ep import ep_table
 from perilscope.operators.events import event_keys, event_losses, listed_lines, period_losses, stack_bases, with_periods
+from perilscope.operators.long_curves import nearest, ranked
 from perilscope.operators.output import sort_bounded
 from perilscope.plans import tables
 from perilscope.settings import ReportSettings
@@ -345,3 +346,35 @@ def renewal_terms_report(spark: SparkSession, data_dir: str, years: tuple[int, .
     ep = nearest_rows(curve, ["TermsYear", "Basis"], s.return_periods, carry=("L",))
     ep = ep.select("TermsYear", F.col("Basis").alias("EPType"), F.col("L").alias("Loss"), F.col("RP").alias("ReturnPeriod"))
     return sort_bounded(aal.unionByName(ep), "TermsYear", F.array_position(F.array(*map(F.lit, ("AAL", "OEP", "AEP"))), F.col("EPType")), F.desc("ReturnPeriod"))
+
+
+def per_risk_loss_curve(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
+    """Gross losses to single locations, ranked, with their yearly frequency and the yearly cost above each of them.
+
+    Prices a cover for each risk: the cost of a layer is the difference of ``ExcessCost`` at its two ends.
+    """
+    losses = with_periods(tables.gr(spark, data_dir)).groupBy("LocationName", "EventId", "PeriodId", "EventDate").agg(stable_sum("Loss").alias("Loss"))
+    n = F.lit(float(s.periods))
+    ranks = ranked(losses.where("Loss > 0"), [], lambda k, loss, after: (loss - after) * k / n, ["LocationName", "EventId", "PeriodId", "EventDate"], "Loss")
+    return ranks.select(F.col("k").alias("Rank"), "LocationName", "EventId", "PeriodId", "EventDate", "Loss",
+                        (F.col("k") / n).alias("Frequency"), F.coalesce("S", F.lit(0.0)).alias("ExcessCost"))
+
+
+def _period_maxima(losses: DataFrame, s: ReportSettings) -> DataFrame:
+    """Each period's largest event loss in cents' precision, and its return period; equal maxima share one."""
+    events = losses.groupBy("EventId", "PeriodId", "EventDate").agg(F.round(exact_sum("Loss"), 2).cast("decimal(38,2)").alias("Loss"))
+    maxima = events.groupBy("PeriodId").agg(F.max("Loss").alias("Loss")).where("Loss is not null")
+    ranks = ranked(maxima, [], lambda k, loss, after: F.lit(0), ["PeriodId"], "Loss")
+    return ranks.select("PeriodId", "Loss", (F.lit(float(s.periods)) / F.min("k").over(Window.partitionBy("Loss"))).alias("ReturnPeriod"))
+
+
+def ext_curve_comparison(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
+    """The return period that the outside system and we give to each of its period maxima.
+
+    Ours is that of our period maximum nearest to it, so the rows show where the two curves part.
+    """
+    outside = tables.external(spark, data_dir).distinct().withColumn("EventDate", to_millis("EventDate"))
+    own = _period_maxima(with_periods(tables.gu(spark, data_dir)), s).select("Loss", "ReturnPeriod").distinct()
+    found = nearest(_period_maxima(outside, s), own, "Loss", ["ReturnPeriod"])
+    return found.select("PeriodId", F.col("Loss").alias("OutsideLoss"), F.col("ReturnPeriod").alias("OutsideReturnPeriod"),
+                        F.col("match.Loss").alias("OwnLoss"), F.col("match.ReturnPeriod").alias("OwnReturnPeriod"))
