@@ -80,3 +80,10 @@ def annual_loss_volatility(spark: SparkSession, data_dir: str, s: ReportSettings
         return line.unionByName(total.select(F.lit("Portfolio").alias("Level"), F.lit(None).cast("string").alias("LobName"), "AAL", "Std", "CV"))
 
     return tables.per_perspective(spark, data_dir, levels)
+
+
+def portfolio_summary(events: DataFrame, s: ReportSettings = DEFAULT) -> DataFrame:
+    """EP rows of the portfolio and one row ``AAL``, from location losses or event losses."""
+    ep = ep_portfolio_from(events, s, by=()).select("EPType", "Loss", "ReturnPeriod")
+    aal = stats_ops.portfolio_stats(events, s.periods).select(F.lit("AAL").alias("EPType"), F.col("AAL").alias("Loss"), F.lit(None).cast("double").alias("ReturnPeriod"))
+    return ep.unionByName(aal)

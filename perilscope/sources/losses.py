@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from perilscope.schemas import LOSS_REQUIRED, LOSS_SCHEMA
 from perilscope.sources.common import conform, read_table, require_columns
 
 
-def conform_losses(raw: DataFrame) -> DataFrame:
-    """Declared types, NaN losses as null, event and loss dates at millisecond precision.
+def conform_losses(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Declared types and the columns ``keep`` as they are, NaN losses as null, event and loss dates at millisecond precision.
 
     Rejects a table that lacks a required column. Ids stored as decimals are
     cast to bigint. Rows are neither dropped nor repaired.
     """
     require_columns(raw, LOSS_REQUIRED, "loss table")
-    df = conform(raw, LOSS_SCHEMA)
+    df = conform(raw, LOSS_SCHEMA, keep_extra=bool(keep))
     if "LocationId" not in df.columns:
         df = df.withColumn("LocationId", F.lit(None).cast("bigint"))
     return df.select(
@@ -33,6 +35,7 @@ def conform_losses(raw: DataFrame) -> DataFrame:
         "LobName",
         "LocationName",
         "LocationId",
+        *keep,
     )
 
 

@@ -14,13 +14,13 @@ from perilscope.operators.stats import portfolio_stats
 from perilscope.plans.curve_reports import ep_decimal_from
 from tests.test_decimal_curves import brute_force_decimal_ep
 
-LOSSES = "PeriodId bigint, EventId bigint, EventDate timestamp, LossDate timestamp, Loss double, Region string, Peril string, Weight double, LobId bigint, LobName string"
+LOSSES = "PeriodId bigint, EventId bigint, EventDate timestamp, LossDate timestamp, Loss double, Region string, Peril string, Weight double, LobId bigint, LobName string, LocationName string"
 
 
 def losses(spark, n=4000):
     """Losses with 15 significant digits over nine orders of magnitude."""
     r = random.Random(2)
-    rows = [(r.randint(1, 300), r.randint(1, 900), None, None, float(f"{r.randint(10**14, 10**15 - 1)}e{r.randint(-17, -6)}"), "EU", "WS", 1.0, 1, r.choice(["AGR", "COM"])) for _ in range(n)]
+    rows = [(r.randint(1, 300), r.randint(1, 900), None, None, float(f"{r.randint(10**14, 10**15 - 1)}e{r.randint(-17, -6)}"), "EU", "WS", 1.0, 1, r.choice(["AGR", "COM"]), "NL_1") for _ in range(n)]
     return spark.createDataFrame(rows, LOSSES)
 
 
