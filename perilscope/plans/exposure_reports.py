@@ -80,22 +80,39 @@ def target_column_rules(spark: SparkSession, data_dir: str, s: ReportSettings =
     return exp.target_column_rules(tables.load_columns(spark, data_dir), peril=1, currency=s.currency)
 
 
-def _loaded(rows: DataFrame, folder: str) -> DataFrame:
-    """The rows after one job has replaced every shard's target below ``folder``; folders take nulls as they are."""
-    load_shards_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+#: Columns in which the load targets hold a null although the catalog marks them as not null: a value may be unknown.
+UNKNOWN_VALUES = ("VALUEAMT",)
+#: Rows of each load table that one target takes.
+SHARD_ROWS = {"loccvg": 30000, "eqdet": 10000}
 
 
-def loccvg_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
-    """Earthquake coverage rows loaded into the ``loccvg`` columns, a target for every 30,000 rows."""
-    rows = exp.loccvg_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), 1, 30000, s.currency)
-    return _loaded(rows, new_folder(spark, "loccvg_load"))
+def load_rows(locations: DataFrame, load_columns: DataFrame, table: str, currency: str = "USD") -> tuple[DataFrame, list[str]]:
+    """Rows of the load table ``loccvg`` or ``eqdet`` with their ``Shard``, and its columns that take no null."""
+    build = exp.loccvg_rows if table == "loccvg" else exp.eqdet_rows
+    rejecting = exp.not_null_columns(exp.resolve_rules(load_columns, table, 1, currency))
+    rows = build(locations, load_columns, 1, SHARD_ROWS[table], currency)
+    return rows, [c for c in rejecting if c in rows.columns and c not in UNKNOWN_VALUES]
 
 
-def eqdet_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, table: str, currency: str, targets: int) -> DataFrame:
+    """The rows after one job has replaced the rows of every target in a new folder."""
+    rows, not_null = load_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), table, currency)
+    folder = new_folder(spark, f"{table}_load")
+    load_shards_parquet(rows, folder, not_null, targets)
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
+def loccvg_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT, targets: int = 100_000) -> DataFrame:
+    """Earthquake coverage rows loaded into the ``loccvg`` columns, a target for every 30,000 rows.
+
+    Nothing is written when there are fewer than that of ``targets``, or when a target would reject a row.
+    """
+    return _loaded(spark, data_dir, "loccvg", s.currency, targets)
+
+
+def eqdet_load(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT, targets: int = 100_000) -> DataFrame:
     """One defaulted earthquake-detail row per location loaded into ``eqdet``, a target for every 10,000 rows."""
-    rows = exp.eqdet_rows(tables.locations(spark, data_dir), tables.load_columns(spark, data_dir), 1, 10000, s.currency)
-    return _loaded(rows, new_folder(spark, "eqdet_load"))
+    return _loaded(spark, data_dir, "eqdet", s.currency, targets)
 
 
 def _unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:

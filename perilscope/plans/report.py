@@ -26,7 +26,7 @@ import json
 import uuid
 import warnings
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +40,7 @@ from perilscope.plans.event_reports import CountryFinding, resolve_country
 from perilscope.session import work_dir
 from perilscope.settings import ReportSettings
 from perilscope.sources import read_losses, read_perspectives
+from perilscope.sources.releases import Releases, file_system, read_small_text, write_small_text
 
 DEFAULT = ReportSettings()
 #: The PLT comes first: the other products of a perspective are derived from its line PLT.
@@ -69,38 +70,9 @@ def all_slices() -> list[Slice]:
     return [Slice(p, l, v) for l in LEVELS for v in PERSPECTIVES for p in PRODUCTS]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _read_small_text(spark: SparkSession, path: str) -> str | None:
-    """Contents of a small text file on the shared file system, or None when absent."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one line to a small file on the shared file system (no Spark job), replacing it."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def _input_state(spark: SparkSession, path: str) -> str:
     """Digest of the names, sizes and times of an input's files, so that changed data is another run."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     files, found = fs.listFiles(p, True), []
     while files.hasNext():
         f = files.next()
@@ -136,9 +108,9 @@ def write_slice(rows: DataFrame, path: str, sl: Slice) -> dict:
 
 def stopped_country(spark: SparkSession, folder: str, prefix: str, inputs: list) -> str | None:
     """The country found by an earlier run on the same inputs, from the report folders below ``folder``."""
-    fs, path = _fs(spark, folder)
+    fs, path = file_system(spark, folder)
     for report_folder in fs.listStatus(path) if fs.exists(path) else []:
-        run = json.loads(_read_small_text(spark, f"{report_folder.getPath().toString()}/_run") or "{}")
+        run = json.loads(read_small_text(spark, f"{report_folder.getPath().toString()}/_run") or "{}")
         signature = json.loads(run.get("signature", "{}"))
         if signature.get("inputs") == inputs and not run.get("country_given", True) and report_folder.getPath().getName() == prefix + signature["country"]:
             return signature["country"]
@@ -189,6 +161,7 @@ def run_report(
     on_slice: Callable[[Slice], None] | None = None,
     parallel_slices: int = 6,
     resume: bool = False,
+    order: Sequence[Slice] | None = None,
 ) -> DataFrame:
     """Run (or resume) the report and return its manifest with a ``Resumed`` column.
 
@@ -196,7 +169,8 @@ def run_report(
     one country is reported as a warning (or an error with ``strict_country``).
     ``stop_after`` stops the run after that many newly written slices (used to
     exercise resumption); slices are then written one at a time, otherwise
-    up to ``parallel_slices`` slice jobs run at once.
+    up to ``parallel_slices`` slice jobs run at once. ``order`` changes the order of
+    the slices; a perspective's line PLT must come before its others.
 
     By default every slice is written in overwrite mode, replacing earlier
     output of the report. With ``resume`` a stopped run is continued: a fresh
@@ -215,20 +189,20 @@ def run_report(
     country = country or find_country(spark, gu_path, gr_path, strict_country)
     root = f"{folder}/{prefix}{country}"
     signature = json.dumps({"inputs": inputs, "country": country, "settings": repr(s)}, sort_keys=True)
-    recorded = json.loads(_read_small_text(spark, f"{root}/_run") or "{}") if resume else {}
+    recorded = json.loads(read_small_text(spark, f"{root}/_run") or "{}") if resume else {}
     same_run = recorded.get("signature") == signature
     run_id = recorded["id"] if same_run else uuid.uuid4().hex
     if not same_run:
-        _write_small_text(spark, f"{root}/_run", json.dumps({"signature": signature, "id": run_id, "country_given": given}))
+        write_small_text(spark, f"{root}/_run", json.dumps({"signature": signature, "id": run_id, "country_given": given}))
     finished = {sl: f"{root}/_finished/{run_id}/{sl.name}" for sl in all_slices()}
-    kept = {sl: _read_small_text(spark, path) for sl, path in finished.items()} if same_run else {}
+    kept = {sl: read_small_text(spark, path) for sl, path in finished.items()} if same_run else {}
     totals = {sl: json.loads(text) for sl, text in kept.items() if text}
     resumed = set(totals)
-    todo = [sl for sl in all_slices() if sl not in resumed]
+    todo = [sl for sl in order or all_slices() if sl not in resumed]
 
     def write(sl: Slice) -> None:
         totals[sl] = write_slice(slice_rows(spark, sl, paths[sl.perspective], root, s), slice_path(root, sl), sl)
-        _write_small_text(spark, finished[sl], json.dumps(totals[sl]))
+        write_small_text(spark, finished[sl], json.dumps(totals[sl]))
         if on_slice:
             on_slice(sl)
 
@@ -251,6 +225,31 @@ def slice_path(root: str, sl: Slice) -> str:
     return f"{root}/{sl.product}/{sl.level}/{sl.perspective}"
 
 
+def publish_report(spark: SparkSession, gu_path: str, gr_path: str, address: str, s: ReportSettings = DEFAULT, **options) -> DataFrame:
+    """Run the report and show it at ``address`` once all its slices are complete; return its manifest.
+
+    ``options`` go to :func:`run_report`. Each run has a folder of its own below ``address``, and one small record, which
+    appears last, names the one that is shown. Earlier reports stay for readers that have them open, until their owner
+    clears them. A run that fails changes nothing for readers.
+    """
+    folder = f"{address.rstrip('/')}/runs/{uuid.uuid4().hex}"
+    manifest = run_report(spark, gu_path, gr_path, folder, s, **options)
+    root = f"{folder}/{options.get('prefix', '')}{manifest.first()['Country']}"
+    Releases(spark, f"{address.rstrip('/')}/shown").add(root)
+    return manifest
+
+
+def open_report(spark: SparkSession, address: str) -> str:
+    """The folder of the report shown at ``address``; a reader that keeps to it sees that report to the end.
+
+    Its slices are found with :func:`slice_path`.
+    """
+    root = next(Releases(spark, f"{address.rstrip('/')}/shown").newest_first(), None)
+    if root is None:
+        raise FileNotFoundError(f"no report has been published at {address}")
+    return root
+
+
 def report_bundle(spark: SparkSession, data_dir: str, s: ReportSettings = DEFAULT) -> DataFrame:
     """Run the whole report into a fresh folder under the checkpoint folder; return the manifest."""
     out = work_dir(spark, f"report_bundle/{uuid.uuid4().hex}")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perilscope.operators.events import event_losses
+
 
 class TargetCountError(ValueError):
     """Fewer load targets than shards."""
@@ -38,12 +40,14 @@ def shard_count(rows: DataFrame) -> int:
     return 0 if n is None else int(n) + 1
 
 
-def load_shards_parquet(rows: DataFrame, root: str, not_null: Sequence[str] = ()) -> None:
+def load_shards_parquet(rows: DataFrame, root: str, not_null: Sequence[str] = (), targets: int | None = None) -> None:
     """Replace-load every shard into its own folder ``root/Shard=i`` in one partitioned write.
 
     Overwrite mode deletes the earlier rows of every target before loading.
-    Rows with a null in a ``not_null`` column fail the load before anything is written.
+    Rows with a null in a ``not_null`` column, and more shards than ``targets``, fail the load before anything is written.
     """
+    if targets is not None and shard_count(rows) > targets:
+        raise TargetCountError(f"{shard_count(rows)} shards but only {targets} targets")
     check_not_null(rows, not_null)
     rows.write.mode("overwrite").partitionBy("Shard").parquet(root)
 
@@ -86,6 +90,18 @@ def load_shards_to_folders(rows: DataFrame, targets: Sequence[str], not_null: Se
     return n
 
 
+def save_event_table(losses: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Keep the event losses by line as the catalog table ``table``, stored at ``path``, and return it.
+
+    The table is bucketed by period, which every event, period and curve report groups by, so these read it without a
+    shuffle. It can stand for the location losses in such reports. Choose ``buckets`` so that one fits into a task's
+    memory; an existing table of this name is an error.
+    """
+    events = event_losses(losses, ["LobName"]).repartition(buckets, "PeriodId")
+    events.write.bucketBy(buckets, "PeriodId").sortBy("PeriodId").option("path", path).saveAsTable(table)
+    return losses.sparkSession.table(table)
+
+
 def write_csv(df: DataFrame, path: str, with_index: bool = False, index_order=None) -> None:
     """CSV export with a header (curves, event tables, EP tables).
 

@@ -12,6 +12,7 @@ from perilscope.plans import exposure_reports, loss_reports, reconcile_reports,
 from perilscope.plans.curve_reports import ep_decimal_from
 from perilscope.settings import ReportSettings
 from perilscope.sources import read_locations
+from tests.test_exact_sums import losses
 
 ORDER = ["Product", "Level", "Perspective"]
 
@@ -118,3 +119,10 @@ def test_decimal_curve_keeps_six_decimals(spark, periods):
     # The smallest target is nearest to the last rank: L3 + sum((L[j] - L[j+1]) * (2j + 1)) / (2 * 3).
     expected = losses[2] + ((losses[0] - losses[1]) * 3 + (losses[1] - losses[2]) * 5) / 6
     assert abs(got["Loss"] - expected) <= expected * Decimal("1e-12")
+
+
+def test_a_report_finds_the_country_of_names_without_a_number(spark, scratch_dir):
+    """The same country as the share of names before the first underscore, whether or not there is one."""
+    path = f"{scratch_dir}/losses"
+    losses(spark, 50).withColumn("LocationName", F.lit("Netherlands")).write.parquet(path)
+    assert report.find_country(spark, path, path, strict=True) == "Netherlands"
