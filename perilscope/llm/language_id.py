@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 #: Letters share this many vectors, by code point; no two letters of one alphabet meet.
 LETTERS = 191
+#: Letter groups whose vectors a worker keeps (4 KB each); the texts of a few languages in one script hold fewer.
+KEPT_GROUPS = 32_768
+#: Characters of a text that are read at once.
+SLICE = 1 << 20
 UNKNOWN = "und"
 
 
 class BoundLetters:
-    """Vectors of the three-letter groups seen so far; grows with the groups, at most to all of them."""
+    """Vectors of three-letter groups. The first ``KEPT_GROUPS`` seen are kept; others are bound for each text anew."""
 
     def __init__(self, dimensions: int):
         signs = np.random.default_rng(7).integers(0, 2, (LETTERS + 1, dimensions), dtype=np.int8) * 2 - 1
@@ -36,37 +40,49 @@ class BoundLetters:
             if unicodedata.category(chr(point))[0] == "L":
                 self.slot[point] = point % LETTERS + 1
         self.row = np.full((LETTERS + 1) ** 3, -1, np.int32)
-        self.vectors = np.empty((4096, dimensions), np.float32)
+        self.vectors = np.empty((KEPT_GROUPS, dimensions), np.float32)
         self.rows = 0
 
-    def groups(self, text: str) -> np.ndarray:
-        """Row numbers in ``vectors`` of the text's groups, blanks at both ends included."""
-        letters = self.slot[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
-        if not letters.any():
-            return np.empty(0, np.int32)
-        letters = np.concatenate(([0], letters, [0]))
-        letters = letters[np.concatenate(([True], (letters[1:] != 0) | (letters[:-1] != 0)))].astype(np.int32)
-        keys = (letters[:-2] * (LETTERS + 1) + letters[1:-1]) * (LETTERS + 1) + letters[2:]
-        rows = self.row[keys]
-        if (rows < 0).any():
-            new = np.unique(keys[rows < 0])
-            while self.rows + len(new) > len(self.vectors):
-                self.vectors = np.concatenate((self.vectors, np.empty_like(self.vectors)))
-            a, rest = np.divmod(new, (LETTERS + 1) ** 2)
-            b, c = np.divmod(rest, LETTERS + 1)
-            self.vectors[self.rows:self.rows + len(new)] = self.first[a] * self.second[b] * self.third[c]
+    def groups(self, text: str) -> Iterator[np.ndarray]:
+        """Numbers of the text's letter groups, blanks at both ends included, a slice of the text at a time."""
+        letters = np.zeros(1, np.int32)
+        for begin in range(0, len(text), SLICE):
+            part = self.slot[np.frombuffer(text[begin:begin + SLICE].lower().encode("utf-32-le", "replace"), np.uint32)]
+            end = [0] if begin + SLICE >= len(text) else []
+            letters = np.concatenate((letters[-2:], part, end)).astype(np.int32)
+            letters = letters[np.concatenate(([True], (letters[1:] != 0) | (letters[:-1] != 0)))]
+            yield (letters[:-2] * (LETTERS + 1) + letters[1:-1]) * (LETTERS + 1) + letters[2:]
+
+    def bound(self, groups: np.ndarray) -> np.ndarray:
+        a, rest = np.divmod(groups, (LETTERS + 1) ** 2)
+        b, c = np.divmod(rest, LETTERS + 1)
+        return self.first[a] * self.second[b] * self.third[c]
+
+    def kept(self, groups: np.ndarray) -> np.ndarray:
+        """Rows of the groups in ``vectors``, -1 for those that found no room."""
+        rows = self.row[groups]
+        if self.rows < KEPT_GROUPS and (rows < 0).any():
+            new = np.unique(groups[rows < 0])[:KEPT_GROUPS - self.rows]
+            self.vectors[self.rows:self.rows + len(new)] = self.bound(new)
             self.row[new] = np.arange(self.rows, self.rows + len(new))
             self.rows += len(new)
-            rows = self.row[keys]
+            rows = self.row[groups]
         return rows
 
     def bundles(self, texts: list[str | None]) -> np.ndarray:
         """A direction for each text; zeros for those without letters."""
-        groups = [self.groups(t or "") for t in texts]
         out = np.zeros((len(texts), self.vectors.shape[1]), np.float32)
         for begin in range(0, len(texts), 64):
-            counts = np.stack([np.bincount(g, minlength=self.rows) for g in groups[begin:begin + 64]]).astype(np.float32)
-            out[begin:begin + 64] = counts @ self.vectors[:self.rows]
+            part = texts[begin:begin + 64]
+            counts = np.zeros((len(part), KEPT_GROUPS), np.float32)
+            for at, text in enumerate(part):
+                for groups in self.groups(text or ""):
+                    rows = self.kept(groups)
+                    counts[at] += np.bincount(rows[rows >= 0], minlength=KEPT_GROUPS)
+                    others, times = np.unique(groups[rows < 0], return_counts=True)
+                    for k in range(0, len(others), 2048):
+                        out[begin + at] += times[k:k + 2048].astype(np.float32) @ self.bound(others[k:k + 2048]).astype(np.float32)
+            out[begin:begin + 64] += counts[:, :self.rows] @ self.vectors[:self.rows]
         size = np.linalg.norm(out, axis=1, keepdims=True)
         return np.divide(out, size, out=np.zeros_like(out), where=size > 0)
 
