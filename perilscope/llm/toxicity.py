@@ -14,6 +14,8 @@ label only, or none, give a classifier that scores every text with 0.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +33,7 @@ PARTS = (None, 6, 4)
 WIDTHS = (1, 2, 3)
 #: Embedded words that a worker remembers.
 REMEMBERED_WORDS = 300_000
+SPACE = re.compile(rb"\s")
 EDGES = b"\"'.,;:!?()[]#*$%&|<>"
 
 
@@ -59,26 +62,46 @@ class Classifier:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "known"}
 
-    def score(self, text: str | None) -> float:
-        """Probability of the toxic label, with the language's threshold at 0.5."""
-        words = (text or "").encode().lower().split()
-        if not words or not self.weights.any():
+    def score(self, text: str | None, size: int = 1 << 18) -> float:
+        """Probability of the toxic label, with the language's threshold at 0.5. The text is read in slices of about ``size`` bytes."""
+        data = (text or "").encode().lower()
+        if not data.strip() or not self.weights.any():
             return 0.0
-        if len(self.known) > REMEMBERED_WORDS:
-            del self.known
-        parts = self.known.of(words)
-        count, column, pooled = len(self.biases[0]), 0, []
-        for width, bias in zip(WIDTHS, self.biases):
-            if len(parts) < width:
-                parts = np.concatenate((parts, np.zeros((width - len(parts), parts.shape[1]), np.float32)))
-            total = parts[:len(parts) - width + 1, column:column + count]
-            for k in range(1, width):
-                column += count
-                total = total + parts[k:len(parts) - width + 1 + k, column:column + count]
-            column += count
-            pooled.append(np.maximum(total.max(axis=0) + bias, 0))
-        language = int(parts[:, column:].sum(axis=0).argmax())
-        return float(sigmoid(np.concatenate(pooled) @ self.weights + self.bias - self.thresholds[language]))
+        count = len(self.biases[0])
+        strongest = np.full((len(WIDTHS), count), -np.inf, np.float32)
+        languages, parts = 0, None
+        for words, last in word_slices(data, size):
+            if len(self.known) > REMEMBERED_WORDS:
+                del self.known
+            new = self.known.of(words)
+            languages = languages + new[:, count * sum(WIDTHS):].sum(axis=0)
+            parts = new if parts is None else np.concatenate((parts[1 - max(WIDTHS):], new))
+            column = 0
+            for at, width in enumerate(WIDTHS):
+                if len(parts) < width and last:
+                    parts = np.concatenate((parts, np.zeros((width - len(parts), parts.shape[1]), np.float32)))
+                if len(parts) >= width:
+                    total = sum(parts[k:len(parts) - width + 1 + k, column + k * count:column + (k + 1) * count] for k in range(width))
+                    strongest[at] = np.maximum(strongest[at], total.max(axis=0))
+                column += width * count
+        pooled = np.maximum(strongest + np.stack(self.biases), 0).ravel()
+        return float(sigmoid(pooled @ self.weights + self.bias - self.thresholds[int(languages.argmax())]))
+
+
+def word_slices(data: bytes, size: int) -> Iterator[tuple[list[bytes], bool]]:
+    """The words of ``data`` in lists from about ``size`` bytes each, and whether the list is the last. No list is empty."""
+    begin, held = 0, None
+    while begin < len(data):
+        space = SPACE.search(data, begin + size)
+        end = space.start() if space else len(data)
+        words = data[begin:end].split()
+        if words:
+            if held:
+                yield held, False
+            held = words
+        begin = end
+    if held:
+        yield held, True
 
 
 class EmbeddedWords(dict):
