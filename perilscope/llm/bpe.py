@@ -178,29 +178,17 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
-def encoded(text: Column, path: str) -> Column:
-    """``text`` as binary: one little-endian unsigned 32-bit integer for each token."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        own = codec(path)
-        return pa.array([own.encode(t.as_py()) for t in texts], pa.binary())
-
-    return F.arrow_udf(encode, "binary")(text)
-
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with its columns, ``ids`` and ``decoded`` (the text that the ids give back).
 
-def decoded(ids: Column, path: str) -> Column:
-    """The text of ids written by :func:`encoded`."""
+    ``ids`` is binary: one little-endian unsigned 32-bit integer for each token. Columns of ``docs`` with these names
+    are replaced.
+    """
 
-    def decode(rows: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         own = codec(path)
-        return pa.array([own.decode(r.as_py()) for r in rows], pa.string())
-
-    return F.arrow_udf(decode, "string")(ids)
-
+        ids = [own.encode(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], ["ids", "decoded"])
 
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with its columns, ``ids`` (binary) and ``decoded`` (the text that the ids give back).
-
-    Columns of ``docs`` with these names are replaced.
-    """
-    return docs.withColumn("ids", encoded(F.col("text"), path)).withColumn("decoded", decoded(F.col("ids"), path))
+    both = F.arrow_udf(encode, "ids binary, decoded string")(F.col("text"))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
