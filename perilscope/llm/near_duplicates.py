@@ -319,7 +319,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4) -> DataFrame:
     """``docs`` with one document of each group: the one that ``kept`` marks, and of rows that repeat it a single one."""
-    kept = group_near_duplicates(docs, percent, miss).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text_key", text_key())
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = group_near_duplicates(docs, percent, miss).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), text_key().alias("key"))
+    same = F.col("id").cast("long").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "key"]).select("doc.*")
