@@ -91,10 +91,10 @@ def shares(judged: DataFrame, name: Column) -> DataFrame:
 
 
 def with_shares(urls: DataFrame, suffixes: DataFrame, words: DataFrame, share: Column) -> DataFrame:
-    """``urls`` with ``_suffix`` and ``_word``: ``share`` of their names, one half for names that no judged URL has."""
+    """``urls`` with ``_suffix`` and ``_word``: ``share`` of their names, -1 for names that no judged URL has."""
     for column, name, known in (("_suffix", suffix(F.col("host")), suffixes), ("_word", own_word(F.col("host")), words)):
         found = urls.withColumn("_name", name).join(known.withColumnRenamed("name", "_name"), "_name", "left")
-        urls = found.withColumn(column, F.coalesce(share, F.lit(0.5))).drop("_name", "_share", "_others")
+        urls = found.withColumn(column, F.coalesce(share, F.lit(-1.0))).drop("_name", "_share", "_others")
     return urls
 
 
@@ -140,7 +140,7 @@ def tree_column(tree) -> Column:
     if isinstance(tree, float):
         return F.lit(tree)
     at, cut, low, high = tree
-    return F.when(F.col(FEATURES[at]) < cut, tree_column(low)).otherwise(tree_column(high))
+    return F.when(F.col("_f")[FEATURES[at]] < cut, tree_column(low)).otherwise(tree_column(high))
 
 
 def boost(x: np.ndarray, blocked: np.ndarray, trees: int = 20, depth: int = 3, rate: float = 0.3) -> tuple[tuple, float]:
@@ -158,7 +158,8 @@ def boost(x: np.ndarray, blocked: np.ndarray, trees: int = 20, depth: int = 3, r
 def fit(judged: DataFrame, sample_rows: int = 8000) -> Model:
     """Fit on at most ``sample_rows`` rows (by a hash of the url) of ``url``, ``host``, ``path`` and ``verdict``.
 
-    The shares of suffixes and sites count all rows of ``judged``.
+    The shares of suffixes and sites count all rows of ``judged``. Each URL is learned twice, once with its shares and
+    once without, so that URLs of unknown sites are judged by their other features alone.
     """
     scratch = Scratch(judged.sparkSession, "url-filter")
     rated = judged.select("url", "host", "path", (F.col("verdict") == "block").cast("int").alias("blocked"))
@@ -169,6 +170,9 @@ def fit(judged: DataFrame, sample_rows: int = 8000) -> Model:
     if not rows:
         return Model((), -10.0, suffixes, words)
     table = np.array(sorted(map(tuple, rows)), float)
+    unknown = table.copy()
+    unknown[:, -2:] = -1
+    table = np.concatenate((table, unknown))
     return Model(*boost(table[:, 1:], table[:, 0]), suffixes, words)
 
 
@@ -183,6 +187,6 @@ def judge_urls(urls: DataFrame, rules: list[Rule], model: Model | None = None) -
     for tree in model.trees:
         score = score + tree_column(tree)
     known = with_shares(parts, model.suffixes, model.words, F.col("_share"))
-    scored = known.select("*", F.struct(*[c.alias(n) for n, c in features().items()]).alias("_f")).select("*", "_f.*").withColumn("blocked_score", 1 / (1 + F.exp(-score)))
+    scored = known.select("*", F.struct(*[c.alias(n) for n, c in features().items()]).alias("_f")).withColumn("blocked_score", 1 / (1 + F.exp(-score)))
     verdict = F.coalesce("rule_verdict", F.when(F.col("blocked_score") >= 0.5, "block").otherwise("allow"))
-    return scored.withColumn("verdict", verdict).drop("_f", "_suffix", "_word", "rule_verdict", *FEATURES)
+    return scored.withColumn("verdict", verdict).drop("_f", "_suffix", "_word", "rule_verdict")
