@@ -129,19 +129,24 @@ def scanned(text: Column) -> Column:
     return F.arrow_udf(lambda texts: pa.array([occurrences(t.as_py()) for t in texts], form), kind)(text)
 
 
-def confident_contexts(found: DataFrame, scratch: Scratch, turns: int = 3, confidence: float = 0.8, doubt: float = 1.0) -> DataFrame:
+def confident_contexts(found: DataFrame, scratch: Scratch, turns: int = 4, confidence: float = 0.8, doubt: float = 1.0) -> DataFrame:
     """``context`` and ``kind`` of the contexts that reach ``confidence``.
 
     ``found`` has a row for each occurrence (``kind``, null for candidates; ``value``; ``context``). ``doubt`` counts as so
-    many instances that are none, so that contexts with few instances stay low.
+    many instances that are none, so that contexts with few instances stay low. A candidate in a confident context takes
+    its kind, and from the next turn on gives it to the other contexts in which it stands.
     """
-    edges = found.groupBy("context", "value").agg(F.max("kind").alias("kind"))
-    edges = scratch.save(edges, "edges")
-    values = edges.select("value", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("worth")).groupBy("value").agg(F.max("worth").alias("worth"))
+    edges = scratch.save(found.groupBy("context", "value").agg(F.max("kind").alias("seed")), "edges")
+    seed = F.max("seed")
+    values = edges.groupBy("value").agg(seed.alias("kind"), F.when(seed.isNotNull(), 1.0).otherwise(0.0).alias("worth"))
     for turn in range(turns):
-        scored = edges.join(values, "value").groupBy("context").agg((F.sum("worth") / (F.count("*") + doubt)).alias("score"), F.max("kind").alias("kind"))
+        best = F.max(F.when(F.col("kind").isNotNull(), F.struct("worth", "kind")))["kind"]
+        scored = edges.join(values, "value").groupBy("context").agg((F.sum("worth") / (F.count("*") + doubt)).alias("score"), best.alias("kind"))
         scored = scratch.save(scored, f"contexts-{turn}")
-        values = edges.join(scored.select("context", "score"), "context").groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("score"))).alias("worth"))
+        top = edges.join(scored, "context").groupBy("value").agg(seed.alias("seed"), F.max(F.struct("score", "kind")).alias("top"))
+        learned = F.when(F.col("top.score") >= confidence, F.col("top.kind"))
+        values = top.select("value", F.coalesce("seed", learned).alias("kind"), F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.col("top.score")).alias("worth"))
+    scratch.drop("edges", *(f"contexts-{turn}" for turn in range(turns - 1)))
     return scored.where((F.col("score") >= confidence) & F.col("kind").isNotNull()).select("context", "kind")
 
 
@@ -151,14 +156,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Columns of ``docs`` with these names are replaced. ``known`` are the checked patterns, ``learned`` what contexts add.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
-    others = [c for c in docs.columns if c not in ("text", "known", "learned")]
-    rows = docs.select(*others, F.monotonically_increasing_id().alias("_row"), scanned(F.col("text").cast("string")).alias("_scan"))
-    rows = scratch.save(rows.select(*others, "_row", "_scan.known", "_scan.found"), "rows")
-    found = rows.select("_row", F.explode("found").alias("f")).select("_row", "f.*")
+    # The caller's columns are numbered meanwhile, so that none has the name of a working column.
+    names = {f"column_{k}": c for k, c in enumerate(c for c in docs.columns if c not in ("text", "known", "learned"))}
+    rows = docs.select(*[F.col(c).alias(k) for k, c in names.items()], F.monotonically_increasing_id().alias("row"), scanned(F.col("text").cast("string")).alias("scan"))
+    rows = scratch.save(rows.select(*names, "row", "scan.known", "scan.found"), "rows")
+    found = rows.select("row", F.explode("found").alias("f")).select("row", "f.*")
     contexts = confident_contexts(found.select("kind", "value", F.explode("contexts").alias("context")), scratch)
-    unseen = found.where("kind is null").select("_row", "start", "end", F.explode("contexts").alias("context")).join(contexts, "context")
-    spans = unseen.groupBy("_row", "start", "end").agg(F.min("kind").alias("kind")).groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("learned"))
-    return rows.drop("found").join(spans, "_row", "left").select(*others, "known", F.coalesce("learned", F.array().cast(f"array<{SPAN}>")).alias("learned"))
+    unseen = found.where("kind is null").select("row", "start", "end", F.explode("contexts").alias("context")).join(contexts, "context")
+    spans = unseen.groupBy("row", "start", "end").agg(F.min("kind").alias("kind")).groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("learned"))
+    learned = F.coalesce("learned", F.array().cast(f"array<{SPAN}>")).alias("learned")
+    return rows.drop("found").join(spans, "row", "left").select(*[F.col(k).alias(c) for k, c in names.items()], "known", learned)
 
 
 def written(spans: Column) -> Column:
@@ -188,8 +195,9 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data in ``text`` masked; null texts stay null."""
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    found = find_personal_data(keyed.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_text"), "text")).where(F.size("known") + F.size("learned") > 0)
-    found = found.select("_id", "_text", F.concat("known", "learned").alias("_spans")).dropDuplicates(["_id", "_text"])
-    joined = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
-    return joined.withColumn("text", masked(F.col("text"), F.col("_spans"))).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    found = find_personal_data(keyed.select("id", "key", F.col("doc.text").alias("text"))).where(F.size("known") + F.size("learned") > 0)
+    found = found.select(F.col("id").alias("found_id"), F.col("key").alias("found_key"), F.concat("known", "learned").alias("spans")).dropDuplicates(["found_id", "found_key"])
+    joined = keyed.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key")), "left")
+    text = masked(F.col("doc.text"), F.col("spans")).alias("text")
+    return joined.select(*[text if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
