@@ -158,8 +158,9 @@ def boost(x: np.ndarray, blocked: np.ndarray, trees: int = 20, depth: int = 3, r
 def fit(judged: DataFrame, sample_rows: int = 8000) -> Model:
     """Fit on at most ``sample_rows`` rows (by a hash of the url) of ``url``, ``host``, ``path`` and ``verdict``.
 
-    The shares of suffixes and sites count all rows of ``judged``. Each URL is learned twice, once with its shares and
-    once without, so that URLs of unknown sites are judged by their other features alone.
+    The shares of suffixes and sites count all rows of ``judged``. Each URL is learned with its shares, without that
+    of its site, and without both. Blocked and allowed URLs without shares count alike, so that URLs of unknown sites and
+    suffixes are judged by their other features alone and not by how many URLs are blocked elsewhere.
     """
     scratch = Scratch(judged.sparkSession, "url-filter")
     rated = judged.select("url", "host", "path", (F.col("verdict") == "block").cast("int").alias("blocked"))
@@ -170,9 +171,11 @@ def fit(judged: DataFrame, sample_rows: int = 8000) -> Model:
     if not rows:
         return Model((), -10.0, suffixes, words)
     table = np.array(sorted(map(tuple, rows)), float)
-    unknown = table.copy()
-    unknown[:, -2:] = -1
-    table = np.concatenate((table, unknown))
+    known_suffix, unknown = table.copy(), table.copy()
+    known_suffix[:, -1] = unknown[:, -2:] = -1
+    sides = [side for side in (unknown[unknown[:, 0] == 0], unknown[unknown[:, 0] == 1]) if len(side)]
+    longest = max(map(len, sides))
+    table = np.concatenate((table, known_suffix, *(np.resize(side, (longest, side.shape[1])) for side in sides)))
     return Model(*boost(table[:, 1:], table[:, 0]), suffixes, words)
 
 
