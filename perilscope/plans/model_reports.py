@@ -101,7 +101,7 @@ def ratio_training_rows(gu: DataFrame, gr: DataFrame, locations: DataFrame) -> D
     ratio = F.coalesce(F.col("GR"), F.lit(0.0)) / F.col("GU")
     out = kv.withColumn("Ratio", ratio).join(_location_values(locations), "LocationId", "left")
     return out.withColumn("LossBand", _decade(F.col("GU"))).withColumn(
-        "DamageBand", F.coalesce(_decade(F.col("GU") / _peril_value(F.col("Peril")) * F.lit(1000.0)), F.lit(-99))
+        "DamageBand", F.coalesce(_decade(F.try_divide(F.col("GU"), _peril_value(F.col("Peril"))) * F.lit(1000.0)), F.lit(-99))
     )
 
 

@@ -17,6 +17,7 @@ from perilscope.plans.model_reports import (
     ratio_training_rows,
     uniform_hash,
 )
+from perilscope.schemas import COVERAGE_COLUMNS
 
 MASK = (1 << 64) - 1
 
@@ -89,6 +90,21 @@ def test_estimates_of_removed_gross_output_beat_the_mean_ratio(spark, small_dir)
     assert errors["model"] < errors["mean"]
 
 
+def uninsured_folder(spark, small_dir, folder):
+    """The small tables, made up so that no location is insured against any peril."""
+    values = [c for columns in COVERAGE_COLUMNS.values() for c in columns]
+    tables.locations(spark, small_dir).withColumns({c: F.lit(0.0) for c in values}).write.parquet(f"{folder}/locations.parquet")
+    tables.gu(spark, small_dir).write.parquet(f"{folder}/gu_losses.parquet")
+    gr = tables.gr(spark, small_dir)
+    gr.where(F.pmod(F.xxhash64("EventId"), F.lit(3)) != 0).write.parquet(f"{folder}/gr_losses.parquet")
+    return str(folder)
+
+
+def test_accuracy_covers_losses_at_locations_without_insured_value(spark, small_dir, tmp_path):
+    found = gross_ratio_accuracy(spark, uninsured_folder(spark, small_dir, tmp_path)).agg(F.sum("TestRows")).first()[0]
+    assert found == gross_ratio_accuracy(spark, small_dir).agg(F.sum("TestRows")).first()[0] > 0
+
+
 def test_ratio_model_predictions_are_ratios(spark, small_dir):
     rows = ratio_training_rows(tables.gu(spark, small_dir), tables.gr(spark, small_dir), tables.locations(spark, small_dir))
     pred = predict_ratio(fit_ratio_model(rows), rows)
