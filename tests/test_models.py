@@ -12,6 +12,7 @@ from perilscope.plans.model_reports import (
     fit_ratio_model,
     estimate_missing_gross,
     gross_ratio_accuracy,
+    gross_ratio_model,
     loss_anomaly_flags,
     predict_ratio,
     ratio_training_rows,
@@ -105,6 +106,11 @@ def test_accuracy_covers_losses_at_locations_without_insured_value(spark, small_
     assert found == gross_ratio_accuracy(spark, small_dir).agg(F.sum("TestRows")).first()[0] > 0
 
 
+def test_losses_at_locations_without_insured_value_get_estimates(spark, small_dir, tmp_path):
+    found = gross_ratio_model(spark, uninsured_folder(spark, small_dir, tmp_path))
+    assert found.count() > 0 == found.where("PredictedRatio is null or EstimatedGrossLoss is null").count()
+
+
 def test_ratio_model_predictions_are_ratios(spark, small_dir):
     rows = ratio_training_rows(tables.gu(spark, small_dir), tables.gr(spark, small_dir), tables.locations(spark, small_dir))
     pred = predict_ratio(fit_ratio_model(rows), rows)
