@@ -67,12 +67,12 @@ def nearest(rows: DataFrame, candidates: DataFrame, on: str, carry: Sequence[str
         candidates.where(F.col(on).isNotNull()).select(F.col(on).alias("_x"), found.alias("own")), allowMissingColumns=True)
     placed = number_rows(both, [F.asc("_x"), F.col("own").isNull()], "_at").withColumn("_block", F.expr(f"_at div {block}"))
     ends = placed.groupBy("_block").agg(F.max("own").alias("high"), F.min("own").alias("low"))
-    blocks = Window.orderBy("_block")
-    ends = ends.select("_block", F.max("high").over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_below"),
-                       F.min("low").over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("_above"))
-    own = Window.partitionBy("_block").orderBy("_at")
-    below = F.coalesce(F.max("own").over(own.rowsBetween(Window.unboundedPreceding, 0)), "_below")
-    above = F.coalesce(F.min("own").over(own.rowsBetween(0, Window.unboundedFollowing)), "_above")
+    # What lies above is read from the end: frames that grow are folded once, frames that shrink anew for each row.
+    ends = ends.select("_block", F.max("high").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_below"),
+                       F.min("low").over(Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)).alias("_above"))
+    own = Window.partitionBy("_block")
+    below = F.coalesce(F.max("own").over(own.orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)), "_below")
+    above = F.coalesce(F.min("own").over(own.orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)), "_above")
     sided = placed.join(ends, "_block").select("row", "_x", below.alias("below"), above.alias("above")).where("row is not null")
     upper = F.col("below").isNull() | (F.col(f"above.{on}") - F.col("_x") <= F.col("_x") - F.col(f"below.{on}"))
     match = F.when(F.col("_x").isNotNull(), F.when(upper & F.col("above").isNotNull(), F.col("above")).otherwise(F.col("below")))

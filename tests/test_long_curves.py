@@ -31,3 +31,9 @@ def test_nearest_equals_a_search_of_all_candidates(spark, block):
     best = {i: None if t is None else min(values, key=lambda v: (abs(v - t), -v)) for i, t in enumerate(targets)}
     assert got == {i: None if v is None else (v, f"n{v}") for i, v in best.items()}
     assert nearest(rows, candidates.limit(0), "x", ["name"]).where(F.col("match").isNotNull()).count() == 0
+
+
+def test_nearest_folds_each_row_once(spark):
+    rows = spark.range(50).withColumn("x", F.col("id"))
+    plan = nearest(rows, rows.select("x"), "x", [])._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
