@@ -1,9 +1,9 @@
 """Insured value near every location, by great-circle distance.
 
 Positions become points in space, where a distance along the sphere is a straight one, so poles and the 180th
-meridian need no care. Points are summed by position and put into cubes so small that all points of a cube are
-near each other. Two cubes are compared by the boxes around their points: if these lie wholly within reach, their
-totals are added; if partly, their points are compared; the rest is skipped.
+meridian need no care. Points are summed by position and put into cubes several times as wide as the reach. Each
+point also goes to the cubes next to its own that it can reach, so that every point finds all others near it in its
+own cube: few copies are shuffled, however densely the points lie.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS = 6371008.8
 AXES = ("x", "y", "z")
+#: Side of a cube as a multiple of the reach: wider ones take fewer copies of points, but more comparisons.
+CUBE = 4
 
 
 def _squares(of) -> Column:
@@ -24,35 +26,29 @@ def _squares(of) -> Column:
     return total
 
 
+def in_reached_cubes(points: DataFrame, reach: float) -> DataFrame:
+    """``points`` once for each cube that lies within ``reach`` of them, numbered along the axes."""
+    for a in AXES:
+        # A little more than the reach, so that rounding loses no point at its very edge.
+        low, high = (F.floor((F.col(a) + end * reach * 1.000001) / (CUBE * reach)) for end in (-1, 1))
+        points = points.withColumn(f"cube_{a}", F.explode(F.sequence(low, high)))
+    return points
+
+
 def accumulate(locations: DataFrame, metres: float = 500.0) -> DataFrame:
     """LOCNUM, TIV, Neighbours (other locations within ``metres``) and AccumulatedTIV (with the location's own).
 
     ``locations`` has LOCNUM, TIV, LATITUDE and LONGITUDE. Rows without a valid position, or at 0/0, are left out.
     """
     reach = 2 * EARTH_RADIUS * math.sin(metres / 2 / EARTH_RADIUS)
-    side = reach / math.sqrt(3)
     rows = locations.where(F.col("LATITUDE").between(-90, 90) & F.col("LONGITUDE").between(-180, 180) & ((F.col("LATITUDE") != 0) | (F.col("LONGITUDE") != 0)))
     lat, lon = F.radians("LATITUDE"), F.radians("LONGITUDE")
     place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     points = rows.groupBy("LATITUDE", "LONGITUDE").agg(F.count("*").alias("n"), F.sum("TIV").alias("v"))
     points = points.withColumns({a: c * EARTH_RADIUS for a, c in place.items()})
-    points = points.withColumn("cell", F.struct(*[F.floor(F.col(a) / side).alias(a) for a in AXES]))
 
-    boxes = points.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("v").alias("v"), *[f(a).alias(f"{a}_{end}") for a in AXES for end, f in (("low", F.min), ("high", F.max))])
-    steps = F.array(*[F.lit(i).cast("long") for i in range(-2, 3)])
-    around = boxes.select("cell", *[c for c in boxes.columns if c[1:] in ("_low", "_high")])
-    for a in AXES:
-        around = around.withColumn(f"step_{a}", F.explode(steps))
-    around = around.withColumn("other", F.struct(*[(F.col(f"cell.{a}") + F.col(f"step_{a}")).alias(a) for a in AXES]))
-    others = boxes.select(*[F.col(c).alias("other" if c == "cell" else f"o_{c}") for c in boxes.columns])
-    gap = _squares(lambda a: F.greatest(F.lit(0.0), F.col(f"{a}_low") - F.col(f"o_{a}_high"), F.col(f"o_{a}_low") - F.col(f"{a}_high")))
-    span = _squares(lambda a: F.greatest(F.col(f"{a}_high") - F.col(f"o_{a}_low"), F.col(f"o_{a}_high") - F.col(f"{a}_low")))
-    same = F.col("cell") == F.col("other")
-    pairs = around.join(others, "other").where(gap <= reach * reach).select("cell", "other", "o_n", "o_v", (same | (span <= reach * reach)).alias("whole"))
-
-    whole = points.join(pairs.where("whole").groupBy("cell").agg(F.sum("o_n").alias("n_near"), F.sum("o_v").alias("v_near")), "cell").select("LATITUDE", "LONGITUDE", "n_near", "v_near")
-    ends = points.select(F.col("cell").alias("other"), F.col("n").alias("n_near"), F.col("v").alias("v_near"), *[F.col(a).alias(f"o_{a}") for a in AXES])
-    partly = points.drop("n", "v").join(pairs.where("not whole").select("cell", "other"), "cell").join(ends, "other")
-    partly = partly.where(_squares(lambda a: F.col(a) - F.col(f"o_{a}")) <= reach * reach).select(whole.columns)
-    near = whole.unionByName(partly).groupBy("LATITUDE", "LONGITUDE").agg(F.sum("n_near").alias("n_near"), F.sum("v_near").alias("v_near"))
+    own = points.select("LATITUDE", "LONGITUDE", *AXES, *[F.floor(F.col(a) / (CUBE * reach)).alias(f"cube_{a}") for a in AXES])
+    others = in_reached_cubes(points, reach).select("n", "v", *[F.col(a).alias(f"o_{a}") for a in AXES], *[f"cube_{a}" for a in AXES])
+    pairs = own.join(others, [f"cube_{a}" for a in AXES]).where(_squares(lambda a: F.col(a) - F.col(f"o_{a}")) <= reach * reach)
+    near = pairs.groupBy("LATITUDE", "LONGITUDE").agg(F.sum("n").alias("n_near"), F.sum("v").alias("v_near"))
     return rows.join(near, ["LATITUDE", "LONGITUDE"]).select("LOCNUM", "TIV", (F.col("n_near") - 1).alias("Neighbours"), F.col("v_near").alias("AccumulatedTIV"))

@@ -1,11 +1,13 @@
 """Loads by a caller's rules, merged deliveries and accumulated values on small rows made up for the tests."""
 
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from perilscope.operators.accumulation import accumulate
+from perilscope.operators.accumulation import accumulate, in_reached_cubes
 from perilscope.operators.deliveries import current_losses, merge_deliveries
 from perilscope.operators.exposure import load_target
 from perilscope.operators.stats import annual_volatility
@@ -84,6 +86,26 @@ def test_accumulation_crosses_the_meridian_and_the_pole(spark):
     assert found == {1: (1, 30.0), 2: (1, 30.0), 3: (1, 11.0), 4: (1, 11.0), 8: (2, 9.0), 9: (2, 9.0), 10: (3, 13.0), 11: (1, 8.0)}
 
 
+def test_accumulation_equals_a_comparison_of_all_pairs(spark):
+    r = random.Random(4)
+    rows = [(i, float(r.randint(0, 9)), 52 + r.random() / 20, 5 + r.random() / 15) for i in range(700)]
+    rows += [(1000 + i, 1.0, *rows[i][2:]) for i in range(40)]
+
+    def near(a, b):
+        (p, q), (s, t) = (map(math.radians, x[2:]) for x in (a, b))
+        return 2 * 6371008.8 * math.asin(math.sqrt(math.sin((s - p) / 2) ** 2 + math.cos(p) * math.cos(s) * math.sin((t - q) / 2) ** 2)) <= 500
+
+    got = accumulate(spark.createDataFrame(rows, "LOCNUM long, TIV double, LATITUDE double, LONGITUDE double"))
+    found = {x[0]: (x[2], x[3]) for x in got.collect()}
+    assert found == {a[0]: (sum(near(a, b) for b in rows) - 1, sum(b[1] for b in rows if near(a, b))) for a in rows}
+
+
+def test_points_go_to_few_cubes(spark):
+    r = random.Random(4)
+    points = spark.createDataFrame([tuple(r.uniform(-1e5, 1e5) for _ in range(3)) for _ in range(2000)], "x double, y double, z double")
+    assert 2000 < in_reached_cubes(points, 500.0).count() < 4 * 2000
+
+
 def test_volatility_counts_years_without_loss(spark):
     got = annual_volatility(spark.createDataFrame([("a", 4.0), ("a", 8.0), ("b", 0.0)], "line string, L double"), ["line"], 4)
     assert {r["line"]: (r["AAL"], round(r["Std"] ** 2, 9), r["CV"] is None) for r in got.collect()} == {"a": (3.0, 11.0, False), "b": (0.0, 0.0, True)}
