@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,40 @@ def load_all_or_none(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], targ
     Releases(spark, f"{journal}/loads").add(json.dumps({"load": load, "targets": loaded}))
 
 
-def read_target(spark: SparkSession, target: Target, table: str, journal: str) -> DataFrame:
-    """The rows of a table in one target, from the last load that took effect there."""
+def _last_loads(spark: SparkSession, targets: Sequence[Target], table: str, journal: str) -> dict[str, list[str]]:
+    """For each load that holds in one of ``targets``, the folders of the targets whose rows it gave."""
+    left, found = {target.folder for target in targets}, {}
     for line in Releases(spark, f"{journal}/loads").newest_first():
         record = json.loads(line)
-        if target.folder in record["targets"].get(table, ()):
-            return spark.read.parquet(f"{target.folder}/{table}/{record['load']}")
-    raise FileNotFoundError(f"nothing has been loaded into {table} of {target.folder}")
+        if own := left.intersection(record["targets"].get(table, ())):
+            found[record["load"]] = sorted(own)
+            left -= own
+        if not left:
+            return found
+    if left:
+        raise FileNotFoundError(f"nothing has been loaded into {table} of {min(left)}")
+    return found
+
+
+def read_target(spark: SparkSession, target: Target, table: str, journal: str) -> DataFrame:
+    """The rows of a table in one target, from the last load that took effect there."""
+    [load] = _last_loads(spark, [target], table, journal)
+    return spark.read.parquet(f"{target.folder}/{table}/{load}")
+
+
+def read_targets(spark: SparkSession, targets: Sequence[Target], table: str, journal: str) -> DataFrame:
+    """The rows that :func:`read_target` gives for each of ``targets``, with the place of their ``Target`` in the list.
+
+    All targets that hold the same load are read together, so a long list adds files but no jobs.
+    """
+    places, parts = {target.folder: i for i, target in enumerate(targets)}, []
+    for load, folders in _last_loads(spark, targets, table, journal).items():
+        paths = [f"{folder}/{table}/{load}" for folder in folders]
+        # Files name their folder in full, as the file system does; without a host, it may begin with one slash or with three.
+        named = [(fs.makeQualified(path).toUri().toString().replace(":///", ":/", 1), places[folder]) for folder, (fs, path) in zip(folders, (file_system(spark, p) for p in paths))]
+        known = F.broadcast(spark.createDataFrame(named, "_folder string, Target int"))
+        rows = spark.read.parquet(*paths)
+        rows = rows.select("*", F.regexp_extract(F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")), "^(.*)/", 1).alias("_folder")).join(known, "_folder", "left")
+        unknown = F.raise_error(F.concat(F.lit("no target has the folder "), F.col("_folder"))).cast("int")
+        parts.append(rows.withColumn("Target", F.coalesce("Target", unknown)).drop("_folder"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilscope.plans.report import open_report, publish_report, slice_path, Slice, ReportInterrupted
 from perilscope.sources.releases import Releases
 from perilscope.sources.sinks import RejectedRowsError, TargetCountError
-from perilscope.sources.target_lists import Target, load_all_or_none, read_target
+from perilscope.sources.target_lists import Target, load_all_or_none, read_target, read_targets
 from tests.test_exact_sums import losses
 
 
@@ -44,6 +44,18 @@ def test_loads_take_effect_in_all_targets_or_none(spark, scratch_dir):
     assert held() == first | {(0, "a"): [20], (1, "a"): [21], (0, "b"): [30]}
 
 
+def test_targets_are_read_together(spark, scratch_dir):
+    targets = [Target(f"{scratch_dir}/target {i}") for i in range(4)]
+    for start, n in ((0, 4), (10, 2)):
+        rows = spark.range(start, start + n).select((F.col("id") - start).cast("int").alias("Shard"), F.col("id").alias("x"))
+        load_all_or_none({"a": (rows, [])}, targets, scratch_dir)
+    found = read_targets(spark, targets[::-1], "a", scratch_dir)
+    assert sorted((r["Target"], r["x"]) for r in found.collect()) == [(0, 3), (1, 2), (2, 11), (3, 10)]
+    assert len(found.inputFiles()) == 4
+    with pytest.raises(FileNotFoundError):
+        read_targets(spark, [*targets, Target(f"{scratch_dir}/other")], "a", scratch_dir)
+
+
 def test_a_stopped_report_is_not_shown(spark, scratch_dir):
     rows = losses(spark, 200)
     for name, df in (("old", rows), ("new", rows.limit(20))):
