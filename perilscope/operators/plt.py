@@ -34,6 +34,21 @@ def plt_by_lob(losses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return typed_plt(rollup(losses, PLT_KEYS, by), PLT_KEYS, by)
 
 
+def plt_by_lob_in_order(losses: DataFrame, often: float = 0.01) -> DataFrame:
+    """:func:`plt_by_lob` with the rows of a period together and in order, for tables that are written and aggregated further.
+
+    Losses are sorted before the shuffle, since neighbours that are alike take less room there and in files, and
+    later sums over events and periods find most of their rows in one file. Periods with more than the share ``often``
+    of all rows, and rows without a period, are summed before the shuffle instead, so a large storm burdens no single task.
+    """
+    found = losses.freqItems(["PeriodId"], often).first()
+    large = F.coalesce(F.col("PeriodId").isin([p for p in found[0] or [] if p is not None]), F.lit(True))
+    order = ["PeriodId", "EventId", "EventDate", "LossDate", "LobName"]
+    # Without the observation the optimizer drops the order, as it does not matter to sums.
+    small = losses.where(~large).select(*PLT_KEYS, "Loss").sortWithinPartitions(*order).observe("sorted losses", F.count(F.lit(1)).alias("rows"))
+    return plt_by_lob(small.repartition("PeriodId")).unionByName(plt_by_lob(losses.where(large))).sortWithinPartitions(*order)
+
+
 def plt_portfolio(losses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Seven-key rollup over every line, unknown and null lines included."""
     return typed_plt(rollup(losses, PLT_PORTFOLIO_KEYS, by), PLT_PORTFOLIO_KEYS, by)
